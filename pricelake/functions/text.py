@@ -32,9 +32,14 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed from both ends of a field: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+EDGE_SPACE_CHARS = " \t\n\r\f\x0b"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing spaces, tabs and line breaks."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def blank_to_null(c) -> Column:

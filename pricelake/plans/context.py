@@ -9,14 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelake.operators import imputation
 from pricelake.plans import analytics, marts as marts_mod, silver
 from pricelake.sources import config, listings as listings_src
-from pricelake.sources.tables import read_table
+from pricelake.sources.tables import read_table, spread
 
 # Country whose holidays mark the calendar.
 HOLIDAY_COUNTRY = "EG"
 
 
+_CONTEXTS: dict = {}
+
+
 class ListingContext:
-    """Lazily built frames of one tables folder; nothing runs until an action."""
+    """Lazily built frames of one tables folder; nothing runs until an action.
+
+    ``ListingContext.of`` shares one context per session and folder, so the
+    plans (and the bounded configuration they fold in) are built once and every
+    query of a session reuses them.  Data is still read by each action.
+    """
+
+    @classmethod
+    def of(cls, spark: SparkSession, tables_dir: str, as_of=None) -> "ListingContext":
+        key = (id(spark), tables_dir.rstrip("/"), str(as_of))
+        ctx = _CONTEXTS.get(key)
+        if ctx is None or ctx.spark is not spark:
+            ctx = cls(spark, tables_dir, as_of)
+            _CONTEXTS[key] = ctx
+        return ctx
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=None):
         self.spark = spark
@@ -28,7 +45,7 @@ class ListingContext:
 
     @cached_property
     def listings(self) -> DataFrame:
-        return self.table("listings")
+        return spread(self.table("listings"))
 
     @cached_property
     def profiles(self) -> DataFrame:

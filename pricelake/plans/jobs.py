@@ -20,28 +20,28 @@ from pricelake.sources import config, listings as listings_src
 
 def conform_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing rows projected onto the 18-field contract, stripped, blanks as null."""
-    return listings_src.conform_contract(ListingContext(spark, tables_dir).listings)
+    return listings_src.conform_contract(ListingContext.of(spark, tables_dir).listings)
 
 
 def validate_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: rows, rows lacking URL or current price, and whether it passes."""
-    return listings_src.validate_listing_files(ListingContext(spark, tables_dir).listings)
+    return listings_src.validate_listing_files(ListingContext.of(spark, tables_dir).listings)
 
 
 def seller_profile_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listed seller's cleaning strategies: its profile overlaid on the defaults."""
-    ctx = ListingContext(spark, tables_dir)
+    ctx = ListingContext.of(spark, tables_dir)
     return config.seller_profile_resolution(ctx.listings, ctx.profiles)
 
 
 def taxonomy_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The taxonomy registry as clean alias maps, ordered rules and brand-noise keys."""
-    return config.taxonomy_tables(ListingContext(spark, tables_dir).table("taxonomy_rules"))
+    return config.taxonomy_tables(ListingContext.of(spark, tables_dir).table("taxonomy_rules"))
 
 
 def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored holiday payloads flattened to one row per country and date."""
-    return config.holiday_calendar(ListingContext(spark, tables_dir).table("holiday_payloads"))
+    return config.holiday_calendar(ListingContext.of(spark, tables_dir).table("holiday_payloads"))
 
 
 # ---------------------------------------------------------------- row-level cleaning
@@ -49,7 +49,7 @@ def holiday_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matching form of every distinct raw category, subcategory and brand label."""
-    l = ListingContext(spark, tables_dir).listings
+    l = ListingContext.of(spark, tables_dir).listings
     labels = l.select(F.explode(F.array("product_category", "product_subcategory", "product_brand"))
                       .alias("label")).filter(F.col("label").isNotNull()).distinct()
     return labels.select("label", normalize_label(F.col("label")).alias("normalized"))
@@ -57,7 +57,7 @@ def label_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repaired current and old prices and the discount amount, percentage and flag per row."""
-    e = ListingContext(spark, tables_dir).enriched(conformed=False)
+    e = ListingContext.of(spark, tables_dir).enriched(conformed=False)
     return e.select("seller_slug", "product_url",
                     F.col("cur_price").alias("product_current_price"),
                     F.col("old_price").alias("product_old_price"),
@@ -68,7 +68,7 @@ def price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def availability_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """0/1 availability of every row by its seller's availability strategy."""
-    e = ListingContext(spark, tables_dir).enriched(conformed=False)
+    e = ListingContext.of(spark, tables_dir).enriched(conformed=False)
     return e.select("seller_slug", "product_url",
                     F.col("product_availability").alias("product_availability_text"),
                     F.col("availability_flag").alias("product_availability"))
@@ -76,7 +76,7 @@ def availability_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unit_weight_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measuring unit, weight and item count of every row."""
-    e = ListingContext(spark, tables_dir).enriched(conformed=False)
+    e = ListingContext.of(spark, tables_dir).enriched(conformed=False)
     return e.select("title", F.col("product_weight").alias("product_weight_text"),
                     F.col("measuring_unit").alias("product_measuring_unit"),
                     F.col("weight_value").alias("product_weight"),
@@ -85,7 +85,7 @@ def unit_weight_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical category and subcategory of each distinct (category, subcategory, title)."""
-    ctx = ListingContext(spark, tables_dir)
+    ctx = ListingContext.of(spark, tables_dir)
     from pricelake.operators import taxonomy
     reg = ctx.registry
     combos = ctx.listings.select(F.col("product_category").alias("product_category_raw"),
@@ -100,14 +100,14 @@ def normalize_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand of every row and the source that gave it."""
-    e = ListingContext(spark, tables_dir).enriched(conformed=False)
+    e = ListingContext.of(spark, tables_dir).enriched(conformed=False)
     return e.select("seller_slug", "title", F.col("brand").alias("product_brand"),
                     F.col("brand_source").alias("product_brand_source"))
 
 
 def image_spec_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned image URL and image, RAM and storage presence flags of every row."""
-    e = ListingContext(spark, tables_dir).enriched(conformed=False)
+    e = ListingContext.of(spark, tables_dir).enriched(conformed=False)
     return e.select("seller_slug", F.col("image_url").alias("product_image_url"),
                     F.col("has_image").alias("product_has_image_url"),
                     F.col("ram").alias("product_ram"), F.col("has_ram").alias("product_has_ram"),
@@ -117,13 +117,13 @@ def image_spec_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_keys(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Local Cairo time, date key and time key of every row's scrape time."""
-    l = ListingContext(spark, tables_dir).listings.select("scraping_time")
+    l = ListingContext.of(spark, tables_dir).listings.select("scraping_time")
     return temporal.add_time_keys(l, "scraping_time", as_of)
 
 
 def dedup_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One listing per seller and de-duplication key, the latest observation winning."""
-    ctx = ListingContext(spark, tables_dir)
+    ctx = ListingContext.of(spark, tables_dir)
     e = ctx.keyed(conformed=False)
     return silver.dedup_survivors(e, payload=[]).select(
         "seller_slug", "dedup_value", "title", "source_file", "local_time", "kept")
@@ -131,7 +131,7 @@ def dedup_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar columns and holiday flags of every row's local date."""
-    ctx = ListingContext(spark, tables_dir)
+    ctx = ListingContext.of(spark, tables_dir)
     rows = temporal.add_time_keys(ctx.listings.select("source_file", "product_url", "scraping_time"))
     rows = rows.withColumn("date", F.to_date("local_time"))
     from pricelake.plans.context import HOLIDAY_COUNTRY
@@ -140,14 +140,14 @@ def date_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clock columns of every row's local time."""
-    ctx = ListingContext(spark, tables_dir)
+    ctx = ListingContext.of(spark, tables_dir)
     rows = temporal.add_time_keys(ctx.listings.select("source_file", "product_url", "scraping_time"))
     return temporal.add_time_features(rows)
 
 
 def batch_silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch cleaning job: every listing into the 71-column staging table."""
-    return silver.published_staging(ListingContext(spark, tables_dir).staging)
+    return silver.published_staging(ListingContext.of(spark, tables_dir).staging)
 
 
 # ---------------------------------------------------------------- imputation
@@ -155,7 +155,7 @@ def batch_silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classification_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name key and classification key of each distinct trimmed title."""
-    l = ListingContext(spark, tables_dir).listings
+    l = ListingContext.of(spark, tables_dir).listings
     titles = l.select(strip_ws(F.col("title")).alias("title")).distinct()
     return titles.select("title", name_key(F.col("title")).alias("name_key")).withColumn(
         "class_key", class_key(F.col("name_key")))
@@ -163,7 +163,7 @@ def classification_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cache_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One usable cached prediction per target and lookup key."""
-    return ListingContext(spark, tables_dir).cache_lookup
+    return ListingContext.of(spark, tables_dir).cache_lookup
 
 
 def _row_attributes(ctx: ListingContext) -> DataFrame:
@@ -173,13 +173,13 @@ def _row_attributes(ctx: ListingContext) -> DataFrame:
 
 def unseen_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(target, key) work list of unresolved attributes the cache cannot answer."""
-    ctx = ListingContext(spark, tables_dir)
+    ctx = ListingContext.of(spark, tables_dir)
     return imputation.unseen_keys(_row_attributes(ctx), ctx.cache_lookup)
 
 
 def impute_fallbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row's attributes with fixed fallback words where unresolved."""
-    ctx = ListingContext(spark, tables_dir)
+    ctx = ListingContext.of(spark, tables_dir)
     out = imputation.apply_fallbacks(_row_attributes(ctx))
     return out.select("title", F.col("brand").alias("product_brand"),
                       F.col("brand_source").alias("product_brand_source"),
@@ -189,7 +189,7 @@ def impute_fallbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_from_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row's attributes filled from cached predictions, then fallbacks."""
-    ctx = ListingContext(spark, tables_dir)
+    ctx = ListingContext.of(spark, tables_dir)
     out = imputation.fill_from_cache(_row_attributes(ctx), ctx.cache_lookup)
     return out.select("title", F.col("brand").alias("product_brand"),
                       F.col("category").alias("product_category"),
@@ -200,112 +200,112 @@ def impute_from_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ListingContext(spark, tables_dir).marts.fact
+    return ListingContext.of(spark, tables_dir).marts.fact
 
 
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ListingContext(spark, tables_dir).marts.product
+    return ListingContext.of(spark, tables_dir).marts.product
 
 
 def dim_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ListingContext(spark, tables_dir).marts.seller
+    return ListingContext.of(spark, tables_dir).marts.seller
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ListingContext(spark, tables_dir).marts.date
+    return ListingContext.of(spark, tables_dir).marts.date
 
 
 def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ListingContext(spark, tables_dir).marts.time
+    return ListingContext.of(spark, tables_dir).marts.time
 
 
 def time_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ListingContext(spark, tables_dir).marts.spine()
+    return ListingContext.of(spark, tables_dir).marts.spine()
 
 
 # ---------------------------------------------------------------- reports
 
 
 def listing_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.listing_view(ListingContext(spark, tables_dir).marts)
+    return analytics.listing_view(ListingContext.of(spark, tables_dir).marts)
 
 
 def summary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.summary_metrics(ListingContext(spark, tables_dir).report_facts)
+    return analytics.summary_metrics(ListingContext.of(spark, tables_dir).report_facts)
 
 
 def by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.by_category(ListingContext(spark, tables_dir).report_facts)
+    return analytics.by_category(ListingContext.of(spark, tables_dir).report_facts)
 
 
 def by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.by_seller(ListingContext(spark, tables_dir).report_facts)
+    return analytics.by_seller(ListingContext.of(spark, tables_dir).report_facts)
 
 
 def top_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.top_brands(ListingContext(spark, tables_dir).report_facts)
+    return analytics.top_brands(ListingContext.of(spark, tables_dir).report_facts)
 
 
 def price_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.price_distribution(ListingContext(spark, tables_dir).marts.fact)
+    return analytics.price_distribution(ListingContext.of(spark, tables_dir).marts.fact)
 
 
 def discount_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.discount_distribution(ListingContext(spark, tables_dir).marts.fact)
+    return analytics.discount_distribution(ListingContext.of(spark, tables_dir).marts.fact)
 
 
 def seller_source_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.seller_source_split(ListingContext(spark, tables_dir).report_facts)
+    return analytics.seller_source_split(ListingContext.of(spark, tables_dir).report_facts)
 
 
 def facet_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.facet_options(ListingContext(spark, tables_dir).report_facts)
+    return analytics.facet_options(ListingContext.of(spark, tables_dir).report_facts)
 
 
 def platform_counts(spark: SparkSession, tables_dir: str, filters=None) -> DataFrame:
-    return analytics.platform_counts(ListingContext(spark, tables_dir).report_facts, filters)
+    return analytics.platform_counts(ListingContext.of(spark, tables_dir).report_facts, filters)
 
 
 def filter_listings(spark: SparkSession, tables_dir: str, filters=None) -> DataFrame:
-    return analytics.filter_listings(ListingContext(spark, tables_dir).report_facts, filters)
+    return analytics.filter_listings(ListingContext.of(spark, tables_dir).report_facts, filters)
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.date_bounds(ListingContext(spark, tables_dir).marts.fact)
+    return analytics.date_bounds(ListingContext.of(spark, tables_dir).marts.fact)
 
 
 def category_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.category_rankings(analytics.by_category(ListingContext(spark, tables_dir).report_facts))
+    return analytics.category_rankings(analytics.by_category(ListingContext.of(spark, tables_dir).report_facts))
 
 
 def seller_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.seller_rankings(analytics.by_seller(ListingContext(spark, tables_dir).report_facts))
+    return analytics.seller_rankings(analytics.by_seller(ListingContext.of(spark, tables_dir).report_facts))
 
 
 def seller_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rf = ListingContext(spark, tables_dir).report_facts
+    rf = ListingContext.of(spark, tables_dir).report_facts
     return analytics.seller_kpis(analytics.by_seller(rf), rf)
 
 
 def seller_positioning(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.seller_positioning(analytics.by_seller(ListingContext(spark, tables_dir).report_facts))
+    return analytics.seller_positioning(analytics.by_seller(ListingContext.of(spark, tables_dir).report_facts))
 
 
 def daily_metrics(spark: SparkSession, tables_dir: str, grain: str = "day") -> DataFrame:
-    return analytics.daily_metrics(ListingContext(spark, tables_dir).marts.fact, grain)
+    return analytics.daily_metrics(ListingContext.of(spark, tables_dir).marts.fact, grain)
 
 
 def metrics_by_dimension(spark: SparkSession, tables_dir: str, dims=None) -> DataFrame:
-    return analytics.metrics_by_dimension(ListingContext(spark, tables_dir).marts, dims)
+    return analytics.metrics_by_dimension(ListingContext.of(spark, tables_dir).marts, dims)
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_price_quantiles(ListingContext(spark, tables_dir).report_facts)
+    return analytics.approx_price_quantiles(ListingContext.of(spark, tables_dir).report_facts)
 
 
 def approx_distinct_products(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct product URLs per seller and local day (HyperLogLog++)."""
-    l = ListingContext(spark, tables_dir).listings
+    l = ListingContext.of(spark, tables_dir).listings
     rows = l.select("seller_slug", strip_ws(F.col("product_url")).alias("url"),
                     temporal.localize(F.col("scraping_time")).alias("local_time"))
     rows = rows.filter(F.col("url").isNotNull() & (F.col("url") != ""))
@@ -315,7 +315,7 @@ def approx_distinct_products(spark: SparkSession, tables_dir: str, rsd: float =
 
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild every mart; returns one row per mart with its row count expression."""
-    m = ListingContext(spark, tables_dir).marts
+    m = ListingContext.of(spark, tables_dir).marts
     parts = [("fact_product", m.fact), ("dim_product", m.product), ("dim_seller", m.seller),
              ("dim_date", m.date), ("dim_time", m.time), ("metricflow_time_spine", m.spine())]
     out = None
@@ -323,3 +323,85 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
         one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def column_tests(spark: SparkSession, tables_dir: str, table: str = "fact_product",
+                 column: str = "fact_id", test: str = "unique", **args) -> DataFrame:
+    """Violating rows of one generic column test on a table this project builds."""
+    from pricelake.plans import quality
+    m = ListingContext.of(spark, tables_dir).marts
+    tables = {"fact_product": (m.fact, ["fact_id"]), "dim_product": (m.product, ["product_sk"]),
+              "dim_seller": (m.seller, ["seller_sk"]), "dim_date": (m.date, ["date_id"]),
+              "dim_time": (m.time, ["time_id"]),
+              "staging": (m.staging, ["seller_slug", "dedup_value"])}
+    df, key = tables[table]
+    return quality.column_test(df, key, column, test, **args)
+
+
+def check_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.plans import quality
+    return quality.check_discounts(ListingContext.of(spark, tables_dir).staging)
+
+
+def check_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.plans import quality
+    m = ListingContext.of(spark, tables_dir).marts
+    return quality.check_calendar(m.date, m.time)
+
+
+def check_orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.plans import quality
+    return quality.check_orphan_facts(ListingContext.of(spark, tables_dir).marts)
+
+
+def check_fact_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.plans import quality
+    return quality.check_fact_grain(ListingContext.of(spark, tables_dir).marts.fact)
+
+
+def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.plans import quality
+    m = ListingContext.of(spark, tables_dir).marts
+    return quality.check_row_counts(m.staging, m.fact)
+
+
+def check_freshness(spark: SparkSession, tables_dir: str, as_of="2027-01-01") -> DataFrame:
+    from pricelake.plans import quality
+    l = ListingContext.of(spark, tables_dir).listings.select("scraping_time")
+    return quality.check_freshness(temporal.add_local_time(l, "scraping_time", as_of), as_of)
+
+
+def feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.plans import quality
+    return quality.feed_report(ListingContext.of(spark, tables_dir).listings)
+
+
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.plans import quality
+    return quality.quality_report(ListingContext.of(spark, tables_dir).marts)
+
+
+def step_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts after each step of the cleaning chain, observed during a single run of it."""
+    from pricelake.plans import quality
+    ctx = ListingContext.of(spark, tables_dir)
+    steps = []
+    raw, o = quality.step_row_counts(ctx.listings, "read")
+    steps.append(("read", o))
+    conformed, o = quality.step_row_counts(listings_src.conform_contract(raw), "conform")
+    steps.append(("conform", o))
+    keyed, o = quality.step_row_counts(silver.keyed_rows(conformed, ctx.profiles, ctx.as_of), "profile_and_time")
+    steps.append(("profile_and_time", o))
+    kept, o = quality.step_row_counts(silver.dedup_survivors(keyed), "dedup")
+    steps.append(("dedup", o))
+    enriched, o = quality.step_row_counts(silver.enrich_rows(kept, ctx.registry, ctx.marketplace), "clean")
+    steps.append(("clean", o))
+    staged, o = quality.step_row_counts(
+        silver.staging_table(enriched, ctx.cache_lookup, ctx.holidays, "EG"), "staging")
+    steps.append(("staging", o))
+    staged.write.format("noop").mode("overwrite").save()
+    rows = [(i, name, int(obs.get.get("rows", 0))) for i, (name, obs) in enumerate(steps)]
+    return spark.createDataFrame(rows, "step_order int, step string, rows bigint")

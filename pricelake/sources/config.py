@@ -73,6 +73,27 @@ def seller_profile_resolution(listings: DataFrame, profiles: DataFrame) -> DataF
                       "is_marketplace")
 
 
+# Reference SQL (DuckDB dialect) of the resolved strategies per listed seller.
+SELLER_PROFILE_RESOLUTION_SQL = """
+WITH sellers AS (SELECT DISTINCT seller_slug FROM listings),
+prof AS (
+  SELECT lower(regexp_replace(seller_slug, '^\\s+|\\s+$', '', 'g')) AS k, *
+  FROM seller_profiles
+)
+SELECT s.seller_slug,
+       p.k IS NOT NULL AS has_profile,
+       coalesce(p.price_strategy, 'swap_fix') AS price_strategy,
+       coalesce(p.availability_strategy, 'price_fillna') AS availability_strategy,
+       coalesce(p.image_strategy, 'basic') AS image_strategy,
+       coalesce(p.brand_strategy, 'combine_first') AS brand_strategy,
+       coalesce(p.dedup_key, 'product_url') AS dedup_key,
+       coalesce(p.keep_row_seller, false) AS keep_row_seller,
+       coalesce(p.is_marketplace, false) AS is_marketplace
+FROM sellers s
+LEFT JOIN prof p ON p.k = lower(regexp_replace(s.seller_slug, '^\\s+|\\s+$', '', 'g'))
+"""
+
+
 def marketplace_names(profiles: DataFrame) -> list[str]:
     """Lower-cased slugs and display names of marketplace sellers."""
     rows = collect_bounded(
@@ -114,6 +135,20 @@ def taxonomy_tables(rules: DataFrame) -> DataFrame:
     return alias.unionByName(rule).unionByName(noise)
 
 
+# Reference SQL (DuckDB dialect) of the cleaned registry, for alias and rule sets.
+TAXONOMY_ALIASES_AND_RULES_SQL = """
+SELECT rule_set, match_key, position, target FROM (
+  SELECT rule_set, lower(regexp_replace(match, '^\\s+|\\s+$', '', 'g')) AS match_key, position, target,
+         row_number() OVER (PARTITION BY rule_set, lower(regexp_replace(match, '^\\s+|\\s+$', '', 'g'))
+                            ORDER BY position DESC) AS rn
+  FROM taxonomy_rules WHERE rule_set IN ('category_alias', 'subcategory_alias')
+) WHERE rn = 1
+UNION ALL
+SELECT rule_set, match AS match_key, position, target
+FROM taxonomy_rules WHERE rule_set IN ('category_rule', 'subcategory_rule')
+"""
+
+
 @dataclass(frozen=True)
 class TaxonomyRegistry:
     """The registry as driver-side values used to build Spark expressions."""
@@ -168,6 +203,26 @@ HOLIDAY_PAYLOAD_SCHEMA = T.StructType([
 ])
 
 
+# Reference SQL (DuckDB dialect) of the flattened holiday calendar.
+HOLIDAY_CALENDAR_SQL = """
+WITH entries AS (
+  SELECT country, year, e.pos, e.h
+  FROM holiday_payloads,
+       unnest(list_transform(
+         from_json(payload, '{"response": {"holidays": [{"name": "VARCHAR", "date": {"iso": "VARCHAR"}, "type": ["VARCHAR"]}]}}').response.holidays,
+         lambda h, i: {'pos': i, 'h': h})) AS t(e)
+), dated AS (
+  SELECT country, year, pos, TRY_CAST(substr(h.date.iso, 1, 10) AS DATE) AS date, h.name AS holiday_name,
+         coalesce(h.type[1], 'observance') AS holiday_type
+  FROM entries
+)
+SELECT country, date, arg_min(holiday_name, (year, pos)) AS holiday_name,
+       arg_min(holiday_type, (year, pos)) AS holiday_type
+FROM dated WHERE date IS NOT NULL
+GROUP BY country, date
+"""
+
+
 def holiday_calendar(payloads: DataFrame) -> DataFrame:
     """One row per (country, date): the first holiday entry of that date in array order."""
     entries = (payloads

@@ -71,6 +71,24 @@ def validate_listing_files(listings: DataFrame) -> DataFrame:
             .withColumn("passed", (F.col("rows") > 0) & (F.col("invalid_rows") == 0)))
 
 
+# Reference SQL (DuckDB dialect) of the per-file validation report.
+VALIDATE_LISTING_FILES_SQL = """
+SELECT source_file,
+       min(seller_slug) AS seller_slug,
+       count(*) AS rows,
+       count(*) FILTER (WHERE product_url IS NULL
+                          OR regexp_replace(product_url, '^\\s+|\\s+$', '', 'g') = ''
+                          OR product_current_price IS NULL
+                          OR regexp_replace(product_current_price, '^\\s+|\\s+$', '', 'g') = '') AS invalid_rows,
+       count(*) > 0 AND count(*) FILTER (WHERE product_url IS NULL
+                          OR regexp_replace(product_url, '^\\s+|\\s+$', '', 'g') = ''
+                          OR product_current_price IS NULL
+                          OR regexp_replace(product_current_price, '^\\s+|\\s+$', '', 'g') = '') = 0 AS passed
+FROM listings
+GROUP BY source_file
+"""
+
+
 def assert_files_valid(report: DataFrame, max_named: int = 50) -> None:
     """Fail the run, naming files with invalid rows (up to ``max_named`` of them)."""
     bad = report.filter(~F.col("passed")).select("source_file", "invalid_rows")

@@ -23,3 +23,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large unsplittable files scans in a few tasks,
+    which serialises the per-row cleaning work.  Such scans are redistributed
+    round-robin; scans that are already wide are left alone, so large inputs
+    pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
