@@ -405,3 +405,104 @@ def step_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged.write.format("noop").mode("overwrite").save()
     rows = [(i, name, int(obs.get.get("rows", 0))) for i, (name, obs) in enumerate(steps)]
     return spark.createDataFrame(rows, "step_order int, step string, rows bigint")
+
+
+# ---------------------------------------------------------------- message log and streams
+
+
+def _log_path(tables_dir: str) -> str:
+    from pricelake.sources.tables import table_path
+    return table_path(tables_dir, "listing_messages")
+
+
+def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract rows of every decodable message with seller key and broker time."""
+    from pricelake.streaming import messages
+    return messages.decode_messages(messages.read_message_log(spark, _log_path(tables_dir)))
+
+
+def publish_listing_messages(spark: SparkSession, tables_dir: str, sink: str | None = None,
+                             fmt: str = "parquet") -> DataFrame:
+    """Encode every row of the valid seller files as a message and publish it; count per file.
+
+    Files failing validation publish nothing.  ``fmt`` names the sink format
+    (``kafka`` on a cluster with the connector; Parquet files otherwise).
+    """
+    from pricelake.session import state_dir
+    from pricelake.streaming import messages
+    ctx = ListingContext.of(spark, tables_dir)
+    report = listings_src.validate_listing_files(ctx.listings)
+    good = report.filter(F.col("passed")).select("source_file")
+    rows = listings_src.conform_contract(ctx.listings).join(F.broadcast(good) if False else good,
+                                                             "source_file", "left_semi")
+    encoded = messages.encode_messages(rows)
+    target = sink or state_dir(spark, "published-messages")
+    encoded.select("key", "value", "source_file").write.format(fmt).mode("append").save(target)
+    published = spark.read.format(fmt).load(target)
+    return published.groupBy("source_file").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def stream_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.session import state_dir
+    from pricelake.streaming import messages
+    return messages.stream_bronze(spark, _log_path(tables_dir), state_dir(spark, "bronze"))
+
+
+def stream_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.session import state_dir
+    from pricelake.streaming import messages
+    return messages.stream_seller_counts(spark, _log_path(tables_dir), state_dir(spark, "seller-counts"))
+
+
+def stream_hourly_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.session import state_dir
+    from pricelake.streaming import messages
+    return messages.stream_hourly_seller_counts(spark, _log_path(tables_dir), state_dir(spark, "hourly-counts"))
+
+
+def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.session import state_dir
+    from pricelake.streaming import messages
+    return messages.stream_dedup_messages(spark, _log_path(tables_dir), state_dir(spark, "dedup-messages"))
+
+
+def stream_product_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.session import state_dir
+    from pricelake.streaming import messages
+    return messages.stream_product_state(spark, _log_path(tables_dir), state_dir(spark, "product-state"))
+
+
+def _stream_cleaner(ctx: ListingContext):
+    """The batch cleaning chain applied to one micro-batch of decoded messages."""
+    def clean(batch: DataFrame) -> DataFrame:
+        rows = batch.withColumns({
+            "seller_slug": F.lower(F.regexp_replace(F.coalesce(F.col("seller"), F.lit("unknown_seller")), r"\s+", "")),
+            "source_file": F.concat(F.lit("message:"), F.col("partition").cast("string"), F.lit(":"),
+                                    F.col("offset").cast("string")),
+        })
+        rows = listings_src.conform_contract(rows)
+        keyed = silver.keyed_rows(rows, ctx.profiles, ctx.as_of)
+        kept = silver.enrich_rows(silver.dedup_survivors(keyed), ctx.registry, ctx.marketplace)
+        return silver.published_staging(silver.staging_table(kept, ctx.cache_lookup, ctx.holidays, "EG"))
+    return clean
+
+
+def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages through the seller-profile cleaning chain into silver, per micro-batch."""
+    from pricelake.session import state_dir
+    from pricelake.streaming import messages
+    ctx = ListingContext.of(spark, tables_dir)
+    return messages.stream_silver(spark, _log_path(tables_dir), state_dir(spark, "silver"), _stream_cleaner(ctx))
+
+
+def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the log twice from one checkpoint: the first run takes everything, the second nothing."""
+    from pricelake.session import state_dir
+    from pricelake.streaming import messages
+    out = state_dir(spark, "drain")
+    counts = []
+    for run in (1, 2):
+        table = messages.stream_bronze(spark, _log_path(tables_dir), out)
+        counts.append((run, table))
+    first = counts[0][1].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(1).alias("run"), "rows")
+    return first.unionByName(counts[1][1].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(2).alias("run"), "rows"))

@@ -66,3 +66,20 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; it is configuration, not data")
     return rows
+
+
+def state_root(spark: SparkSession) -> str:
+    """Shared folder for job state: ``spark.checkpoint.dir``, else the warehouse folder.
+
+    Both name cluster-shared storage on a real deployment; nothing here uses a
+    machine-local temporary folder.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_pricelake_state"
+    return path.rstrip("/")
+
+
+def state_dir(spark: SparkSession, label: str) -> str:
+    """A fresh, never reused folder for one run's state and output."""
+    return f"{state_root(spark)}/{label}-{uuid.uuid4().hex}"
