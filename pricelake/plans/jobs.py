@@ -506,3 +506,178 @@ def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts.append((run, table))
     first = counts[0][1].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(1).alias("run"), "rows")
     return first.unionByName(counts[1][1].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(2).alias("run"), "rows"))
+
+
+# ---------------------------------------------------------------- listing normalisation
+
+
+def _titles(ctx: ListingContext) -> DataFrame:
+    return ctx.listings.select("title").distinct()
+
+
+def parse_price_text(spark: SparkSession, tables_dir: str, minor_units: bool = False) -> DataFrame:
+    """First number of each distinct price text, to two places; zero is missing."""
+    from pricelake.functions.text import parse_price_text as parse
+    l = ListingContext.of(spark, tables_dir).listings
+    texts = l.select(F.col("product_current_price").alias("text")).filter(F.col("text").isNotNull()).distinct()
+    return texts.select("text", parse(F.col("text"), minor_units).alias("price"))
+
+
+def discount_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stated or computed discount percentage of each listing row."""
+    from pricelake.functions.titles import discount_percent
+    l = ListingContext.of(spark, tables_dir).listings
+    return l.select("product_url", "product_discount",
+                    discount_percent(F.col("product_discount"), F.col("product_current_price"),
+                                     F.col("product_old_price")).alias("percent"))
+
+
+def canonical_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical form of each distinct listing URL."""
+    from pricelake.functions.titles import canonical_url as canon
+    l = ListingContext.of(spark, tables_dir).listings
+    urls = l.select(strip_ws(F.col("product_url")).alias("url")).filter(
+        F.col("url").isNotNull() & (F.col("url") != "")).distinct()
+    return urls.select("url", canon(F.col("url")).alias("canonical"))
+
+
+def slug_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Handle and readable title of each distinct listing URL."""
+    from pricelake.functions import titles
+    l = ListingContext.of(spark, tables_dir).listings
+    urls = l.select(F.col("product_url").alias("url")).filter(F.col("url").isNotNull()).distinct()
+    out = urls.withColumn("handle", titles.url_handle(F.col("url")))
+    return out.withColumn("slug_title", titles.slug_title(F.col("handle")))
+
+
+def stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """in_stock, out_of_stock or null for each distinct availability text."""
+    from pricelake.operators.pricing import stock_status as status
+    l = ListingContext.of(spark, tables_dir).listings
+    texts = l.select(F.col("product_availability").alias("text")).distinct()
+    return texts.select("text", status(F.col("text")).alias("status"))
+
+
+def extract_ram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.functions.titles import ram_gb
+    return _titles(ListingContext.of(spark, tables_dir)).select("title", ram_gb(F.col("title")).alias("ram_gb"))
+
+
+def extract_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.functions.titles import storage_gb, storage_kind
+    t = _titles(ListingContext.of(spark, tables_dir)).withColumn("storage_gb", storage_gb(F.col("title")))
+    return t.withColumn("kind", F.when(F.col("storage_gb").isNotNull(), storage_kind(F.col("title"))))
+
+
+def extract_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.functions.titles import quantity_text
+    return _titles(ListingContext.of(spark, tables_dir)).select(
+        "title", quantity_text(F.col("title")).alias("quantity"))
+
+
+def extract_color(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.functions.titles import colour
+    return _titles(ListingContext.of(spark, tables_dir)).select("title", colour(F.col("title")).alias("color"))
+
+
+def split_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.functions.titles import split_title as split
+    l = ListingContext.of(spark, tables_dir).listings
+    t = l.select(strip_ws(F.col("title")).alias("title")).filter(F.col("title").isNotNull()).distinct()
+    name, specs, color = split(F.col("title"))
+    return t.select("title", name.alias("name"), specs.alias("specs"), color.alias("color"))
+
+
+def script_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.functions.titles import arabic_count, english_only
+    t = _titles(ListingContext.of(spark, tables_dir)).withColumn("arabic_chars", arabic_count(F.col("title")))
+    heavy = F.col("arabic_chars") > F.greatest(F.lit(5.0), F.length(F.coalesce("title", F.lit(""))) / 3)
+    return t.select("title", "arabic_chars", heavy.alias("arabic_heavy"), english_only(F.col("title")).alias("english"))
+
+
+def short_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortened listing names: no brand prefix, colour, sizes or trailing specs; at most 120 characters."""
+    from pricelake.functions.titles import short_name as shorten
+    e = ListingContext.of(spark, tables_dir).enriched(conformed=False)
+    pairs = e.select("title", "brand").distinct()
+    return pairs.select("title", "brand", shorten(F.col("title"), F.col("brand")).alias("short_name"))
+
+
+def _with_family(e: DataFrame) -> DataFrame:
+    from pricelake.functions import titles
+    name, _, _ = titles.split_title(F.col("title"))
+    parts = [titles.slugify(F.col("brand")), titles.slugify(F.col("category")), titles.slugify(name),
+             F.coalesce(titles.ram_gb(F.col("title")).cast("string"), F.lit("")),
+             F.coalesce(titles.storage_gb(F.col("title")).cast("string"), F.lit(""))]
+    return e.withColumn("family_id", F.substring(F.sha1(F.concat_ws("|", *parts)), 1, 12))
+
+
+def product_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 12-hex-digit family id of every listing row from brand, category, name, RAM and storage."""
+    e = ListingContext.of(spark, tables_dir).enriched(conformed=False)
+    return _with_family(e).select("title", "seller_slug", "family_id")
+
+
+def cheapest_offer_per_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product family sold by two or more sellers: cheapest offer, its seller and the price spread."""
+    ctx = ListingContext.of(spark, tables_dir)
+    kept = silver.enrich_rows(silver.dedup_survivors(ctx.keyed(False)), ctx.registry, ctx.marketplace)
+    offers = _with_family(kept).filter(F.col("cur_price") > 0)
+    fam = offers.groupBy("family_id").agg(
+        F.count_distinct("seller_slug").alias("sellers"),
+        F.min("cur_price").alias("min_price"), F.max("cur_price").alias("max_price"),
+        F.min(F.struct("cur_price", "seller_slug")).alias("cheapest"))
+    return fam.filter(F.col("sellers") >= 2).select(
+        "family_id", "sellers", "min_price", "max_price", F.col("cheapest.seller_slug").alias("cheapest_seller"),
+        ((F.col("max_price") - F.col("min_price")) / F.col("min_price") * 100).alias("spread_pct"))
+
+
+def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a product's current price at a seller between consecutive observations."""
+    from pricelake.operators.history import price_changes
+    e = ListingContext.of(spark, tables_dir).enriched(conformed=False)
+    obs = e.select("seller_slug", strip_ws(F.col("product_url")).alias("product_url"), "local_time",
+                   F.col("cur_price").alias("price")).filter(F.col("product_url").isNotNull())
+    return price_changes(obs)
+
+
+VALID_REASONS = ("no_title", "no_url", "no_price", "no_image", "test_product", "logo_image")
+
+
+def valid_listings(spark: SparkSession, tables_dir: str, rejected_path: str | None = None) -> DataFrame:
+    """Every listing row with its rejection reasons and whether it is kept."""
+    from pricelake.functions.text import is_null_like, parse_price_text as parse
+    l = ListingContext.of(spark, tables_dir).listings
+    img = F.col("product_image_url")
+    checks = [
+        ("no_title", is_null_like(F.col("title"))),
+        ("no_url", F.col("product_url").isNull() | (strip_ws(F.col("product_url")) == "")),
+        ("no_price", parse(F.col("product_current_price")).isNull()),
+        ("no_image", is_null_like(img)),
+        ("test_product", F.coalesce(F.col("title").rlike(r"(?i)(?<![\p{L}\p{N}])test(?![\p{L}\p{N}])"), F.lit(False))),
+        ("logo_image", F.coalesce(F.lower(img).contains("logo"), F.lit(False))),
+    ]
+    reasons = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
+    out = l.select("source_file", "title", reasons.alias("reasons")).withColumn("kept", F.size("reasons") == 0)
+    if rejected_path:
+        out.filter(~F.col("kept")).write.mode("overwrite").parquet(rejected_path)
+    return out
+
+
+def dedup_by_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row flagged kept or removed: one kept row per seller and best identity.
+
+    Built from per-identity counts (partially aggregated before the shuffle),
+    so an identity that holds a large share of the rows never lands whole in
+    one task.
+    """
+    from pricelake.functions.titles import canonical_url as canon
+    l = ListingContext.of(spark, tables_dir).listings
+    url = canon(F.col("product_url"))
+    fallback = F.concat_ws("|", F.coalesce(strip_ws(F.col("title")), F.lit("")),
+                           F.coalesce(strip_ws(F.col("product_current_price")), F.lit("")),
+                           F.coalesce(strip_ws(F.col("product_image_url")), F.lit("")))
+    ident = F.coalesce(url, fallback)
+    counts = l.groupBy("seller_slug", ident.alias("identity")).agg(F.count(F.lit(1)).alias("n"))
+    flags = F.concat(F.array(F.lit(True)), F.array_repeat(F.lit(False), (F.col("n") - 1).cast("int")))
+    return counts.select("seller_slug", "identity", F.explode(flags).alias("kept"))
