@@ -681,3 +681,97 @@ def dedup_by_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = l.groupBy("seller_slug", ident.alias("identity")).agg(F.count(F.lit(1)).alias("n"))
     flags = F.concat(F.array(F.lit(True)), F.array_repeat(F.lit(False), (F.col("n") - 1).cast("int")))
     return counts.select("seller_slug", "identity", F.explode(flags).alias("kept"))
+
+
+# ---------------------------------------------------------------- extraction from stored documents
+
+
+def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.sources.tables import spread
+    return spread(ListingContext.of(spark, tables_dir).table("fetched_docs"))
+
+
+def clean_markup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.clean_markup(_docs(spark, tables_dir))
+
+
+def sitemap_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.sitemap_urls(_docs(spark, tables_dir))
+
+
+def page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.page_links(_docs(spark, tables_dir))
+
+
+def jsonld_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.jsonld_products(_docs(spark, tables_dir))
+
+
+def listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.listing_cards(_docs(spark, tables_dir))
+
+
+def spec_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.spec_tables(_docs(spark, tables_dir))
+
+
+def breadcrumb_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.breadcrumb_path(_docs(spark, tables_dir))
+
+
+def explode_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.explode_variants(_docs(spark, tables_dir))
+
+
+def price_range_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.price_range_items(_docs(spark, tables_dir))
+
+
+def embedded_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.embedded_products(_docs(spark, tables_dir))
+
+
+def menu_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.menu_items(_docs(spark, tables_dir))
+
+
+def category_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.category_tree(_docs(spark, tables_dir))
+
+
+def collection_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.collection_memberships(_docs(spark, tables_dir))
+
+
+def primary_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.primary_collection(_docs(spark, tables_dir))
+
+
+def coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.coverage_audit(_docs(spark, tables_dir))
+
+
+def merge_crawl_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import crawl
+    return crawl.merge_crawl_state(ListingContext.of(spark, tables_dir).table("crawl_frontier"))
+
+
+def pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import crawl
+    state = crawl.merge_crawl_state(ListingContext.of(spark, tables_dir).table("crawl_frontier"))
+    return crawl.pending_counts(state)
