@@ -103,7 +103,8 @@ def storage_gb(title) -> Column:
     """Largest storage capacity in GB (TB x 1024, 32 to 65536) named in a title, RAM figures excluded."""
     t = F.lower(F.coalesce(col_of(title), F.lit("")))
     caps = F.regexp_extract_all(
-        t, F.lit(r"(?<!ram\s)(?<!ram)(?<![\d.x/]\s?)(\d+(?:\.\d+)?\s*(?:gb|tb))(?!\s*(?:ddr\w*\s*)?(?:ram|memory))"), 1)
+        t, F.lit(r"(?:(?<!ram)(?<!ram\s)|(?=[\d.]+\s*(?:gb|tb)\s*(?:ssd|hdd|nvme|storage|rom)))"
+                 r"(?<![\d.x]\s?)(\d+(?:\.\d+)?\s*(?:gb|tb))(?!\s*(?:ddr\w*\s*)?(?:ram|memory))"), 1)
     sizes = F.transform(caps, lambda c: F.when(
         c.endswith("tb"), F.regexp_extract(c, r"([\d.]+)", 1).try_cast("double") * 1024)
         .otherwise(F.regexp_extract(c, r"([\d.]+)", 1).try_cast("double")))
