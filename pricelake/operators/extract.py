@@ -451,3 +451,48 @@ def embedded_state(docs: DataFrame) -> DataFrame:
 def embedded_products(docs: DataFrame) -> DataFrame:
     """Product-shaped objects at any depth of embedded page state."""
     return embedded_state(docs).mapInPandas(_product_objects, EMBEDDED_SCHEMA)
+
+
+# ---------------------------------------------------------------- product pages and whole extraction
+
+
+def _meta(prop: str) -> Column:
+    return F.regexp_extract("body", r"""(?i)<meta[^>]*(?:property|name)\s*=\s*["']""" + prop
+                            + r"""["'][^>]*content\s*=\s*["']([^"']*)["']""", 1)
+
+
+def _blank_null(c: Column) -> Column:
+    return F.when(c != "", c)
+
+
+def product_pages(docs: DataFrame) -> DataFrame:
+    """One listing per product page, each field from the first source that has it.
+
+    Title: JSON-LD, Open Graph, heading, URL slug.  Price: JSON-LD offer,
+    price meta tag, price markup.  Old price: markup.  Image: Open Graph,
+    first image.
+    """
+    from pricelake.functions.titles import slug_title, url_handle
+    pages = docs_of(docs, "product_page")
+    ld = jsonld_products(docs).groupBy("doc_id").agg(F.first("name", True).alias("ld_name"),
+                                                     F.first("price", True).alias("ld_price"),
+                                                     F.first("brand", True).alias("ld_brand"),
+                                                     F.first("availability", True).alias("ld_availability"))
+    base = pages.select(
+        "doc_id", "site", "url", "fetched_at",
+        _blank_null(unescape_entities(_meta("og:title"))).alias("og_title"),
+        _blank_null(_inner_text(F.regexp_extract("body", r"(?is)<h1[^>]*>(.*?)</h1>", 1))).alias("h1"),
+        _blank_null(_meta("product:price:amount")).alias("meta_price"),
+        _blank_null(_inner_text(F.regexp_extract("body", r"(?is)class\s*=\s*[\"']price--now[\"'][^>]*>(.*?)</", 1))).alias("now"),
+        _blank_null(_inner_text(F.regexp_extract("body", r"(?is)class\s*=\s*[\"']price--old[\"'][^>]*>(.*?)</", 1))).alias("was"),
+        _blank_null(_meta("og:image")).alias("og_image"),
+        _blank_null(F.regexp_extract("body", r"""<img[^>]*src\s*=\s*["']([^"']*)["']""", 1)).alias("img"))
+    j = base.join(ld, "doc_id", "left")
+    return j.select(
+        "doc_id", "site", "url", "fetched_at",
+        F.coalesce("ld_name", "og_title", "h1", slug_title(url_handle(F.col("url")))).alias("title"),
+        F.coalesce("ld_price", "meta_price", "now").alias("price"),
+        F.col("was").alias("old_price"),
+        F.coalesce("og_image", "img").alias("image"),
+        F.col("ld_brand").alias("brand"),
+        F.col("ld_availability").alias("availability"))

@@ -166,3 +166,18 @@ def parse_predictions(text: Column) -> Column:
     wrapped = F.from_json(body, "map<string," + schema + ">")
     arr = F.coalesce(as_array, F.element_at(F.map_values(wrapped), 1))
     return F.filter(arr, lambda x: x["input_key"].isNotNull())
+
+
+def compact_cache(cache: DataFrame) -> DataFrame:
+    """One row per (target, input_key): the latest answer, ties by the smallest value (nulls last)."""
+    order = F.struct((-F.unix_micros("cached_at")).alias("t"), F.col("predicted_value").isNull().alias("n"),
+                     F.col("predicted_value").alias("v"), F.col("cached_at").alias("at"))
+    return (cache.groupBy("target", "input_key").agg(F.min(order).alias("w"))
+            .select("target", "input_key", F.col("w.v").alias("predicted_value"), F.col("w.at").alias("cached_at")))
+
+
+def write_compacted(cache: DataFrame, out_path: str, rows_per_file: int = 100_000) -> DataFrame:
+    """Write the compacted cache as a new version (never over the one being read)."""
+    compacted = compact_cache(cache)
+    compacted.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(out_path)
+    return compacted.sparkSession.read.parquet(out_path)

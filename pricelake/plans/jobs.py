@@ -775,3 +775,147 @@ def pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelake.operators import crawl
     state = crawl.merge_crawl_state(ListingContext.of(spark, tables_dir).table("crawl_frontier"))
     return crawl.pending_counts(state)
+
+
+# ---------------------------------------------------------------- cache upkeep and model-assisted filling
+
+
+def compact_cache(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Rewrite the prediction cache as a new version with one answer per target and key."""
+    from pricelake.session import state_dir
+    ctx = ListingContext.of(spark, tables_dir)
+    return imputation.write_compacted(ctx.table("prediction_cache"), out_path or state_dir(spark, "cache"))
+
+
+def impute_attributes(spark: SparkSession, tables_dir: str, predictors=(), batch_size: int = 50) -> DataFrame:
+    """Fill category, subcategory and brand from the cache, new predictions, then fallbacks.
+
+    Unseen keys go to the ``predictors`` (callables ``(target, keys) -> {key: value}``)
+    on the executors; answers are written as a new cache version first and
+    the lookup reads the stored result, so recomputation never asks twice.
+    """
+    from pricelake.session import state_dir
+    ctx = ListingContext.of(spark, tables_dir)
+    rows = _row_attributes(ctx)
+    lookup = ctx.cache_lookup
+    if predictors:
+        unseen = imputation.unseen_keys(rows, lookup)
+        answers = imputation.predict_keys(unseen, predictors, batch_size)
+        path = state_dir(spark, "predictions")
+        answers.withColumn("cached_at", F.current_timestamp()).write.parquet(path)
+        stored = spark.read.parquet(path)
+        cache = ctx.table("prediction_cache").unionByName(stored.select("target", "input_key", "predicted_value",
+                                                                        "cached_at"))
+        lookup = imputation.cache_lookup(cache)
+    out = imputation.fill_from_cache(rows, lookup)
+    return out.select("title", F.col("brand").alias("product_brand"), F.col("brand_source").alias("product_brand_source"),
+                      F.col("category").alias("product_category"), F.col("subcategory").alias("product_subcategory"))
+
+
+def product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelake.operators import extract
+    return extract.product_pages(_docs(spark, tables_dir))
+
+
+def keyword_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 'parent > child' category path per product payload from ordered keyword rules."""
+    from pricelake.operators import extract, taxonomy
+    ctx = ListingContext.of(spark, tables_dir)
+    p = extract.product_payloads(_docs(spark, tables_dir))
+    text = F.lower(F.concat_ws(" ", F.col("p.product_type"), F.array_join(F.col("p.tags"), " "), F.col("p.title")))
+    rows = p.select("doc_id", "site", F.col("p.id").alias("product_id"), F.col("p.title").alias("title"),
+                    text.alias("_kw"))
+    parent = taxonomy.first_rule_match(ctx.registry.category_rules, "_kw")
+    child = taxonomy.first_rule_match(ctx.registry.subcategory_rules, "_kw")
+    rows = rows.withColumns({"parent": F.coalesce(parent, F.lit("general")), "child": child})
+    return rows.select("doc_id", "site", "product_id", "title",
+                       F.when(F.col("child").isNotNull(), F.concat_ws(" > ", "parent", "child"))
+                       .otherwise(F.col("parent")).alias("category_path"))
+
+
+def dictionary_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brand per distinct (title, vendor): vendor unless generic, else the longest known brand in the title,
+    else the title's first token.
+
+    Known brands are the matching forms of the brand column and the registry's
+    brand names.  Titles are cut into word n-grams (up to three words) and
+    equi-joined to that dictionary, so no pair of rows is compared.
+    """
+    from pricelake.functions.text import is_null_like, normalize_label
+    from pricelake.operators.taxonomy import first_token_brand
+    ctx = ListingContext.of(spark, tables_dir)
+    l = ctx.listings
+    generic = ("generic", "default vendor", "no brand", "brand", "vendor")
+    known = (l.select(normalize_label(F.col("product_brand")).alias("b")).filter(F.col("b").isNotNull())
+             .unionByName(spark.createDataFrame([(b,) for b in ctx.registry.brand_noise] or [("",)], "b string"))
+             .filter((F.col("b") != "") & ~F.col("b").isin(*generic)).distinct())
+    pairs = l.select("title", F.col("product_brand").alias("vendor")).distinct()
+    titles_df = pairs.select("title").distinct().filter(F.col("title").isNotNull())
+    words = titles_df.select("title", F.split(F.coalesce(normalize_label(F.col("title")), F.lit("")), " ").alias("w"))
+    grams = words.select("title", F.explode(F.array_distinct(F.flatten(F.array(
+        F.col("w"),
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size("w") - 2, F.lit(0))),
+                    lambda i: F.concat_ws(" ", F.slice("w", i + 1, 2))),
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size("w") - 3, F.lit(0))),
+                    lambda i: F.concat_ws(" ", F.slice("w", i + 1, 3))))))).alias("b"))
+    hits = grams.join(known, "b").groupBy("title").agg(
+        F.max_by("b", F.struct(F.length("b"), F.col("b"))).alias("dict_brand"))
+    v = normalize_label(F.col("vendor"))
+    from_vendor = F.when(~is_null_like(F.col("vendor")) & ~v.isin(*generic), F.trim(F.col("vendor")))
+    out = pairs.join(hits, "title", "left")
+    brand = F.coalesce(from_vendor, F.initcap(F.col("dict_brand")), first_token_brand(F.col("title")))
+    return out.select("title", "vendor", brand.alias("brand"))
+
+
+def extract_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole extraction job: every stored page and payload to contract listings, validated and exported."""
+    from pricelake.operators import extract
+    from pricelake.schemas import CONTRACT_FIELDS
+    from pricelake.session import state_dir
+    docs = _docs(spark, tables_dir)
+    site_of = docs.select("doc_id", "site", F.col("fetched_at"))
+    none = F.lit(None).cast("string")
+
+    def contract(df, **cols):
+        base = {c: none for c in CONTRACT_FIELDS}
+        base.update(cols)
+        return df.select("doc_id", *[F.coalesce(v.cast("string"), none).alias(k) for k, v in base.items()])
+
+    parts = [
+        contract(extract.product_pages(docs), title=F.col("title"), product_current_price=F.col("price"),
+                 product_old_price=F.col("old_price"), product_url=F.col("url"), product_image_url=F.col("image"),
+                 product_brand=F.col("brand"), product_availability=F.col("availability")),
+        contract(extract.listing_cards(docs), title=F.col("name"), product_current_price=F.col("price"),
+                 product_old_price=F.col("old_price"), product_discount=F.col("badge"), product_url=F.col("url"),
+                 product_image_url=F.col("image")),
+        contract(extract.explode_variants(docs), title=F.col("title"), product_current_price=F.col("price"),
+                 product_old_price=F.col("old_price"), product_url=F.col("url"), product_image_url=F.col("image"),
+                 product_availability=F.when(F.col("in_stock"), "in_stock").when(~F.col("in_stock"), "out_of_stock"),
+                 product_brand=F.col("vendor"), product_category=F.col("product_type"),
+                 product_weight=F.when(F.col("weight_grams").isNotNull(),
+                                       F.concat(F.col("weight_grams").cast("bigint").cast("string"), F.lit("g")))),
+        contract(extract.price_range_items(docs), title=F.col("name"), product_current_price=F.col("price"),
+                 product_old_price=F.col("old_price"),
+                 product_discount=F.when(F.col("percent_off") > 0, F.concat(F.col("percent_off").cast("string"), F.lit("%"))),
+                 product_availability=F.when(F.col("in_stock"), "in_stock").otherwise("out_of_stock")),
+        contract(extract.embedded_products(docs), title=F.col("title"), product_current_price=F.col("price"),
+                 product_old_price=F.col("old_price"), product_image_url=F.col("image")),
+        contract(extract.menu_items(docs), title=F.col("name"), product_current_price=F.col("price"),
+                 product_old_price=F.col("old_price"), product_discount=F.col("discount"),
+                 product_image_url=F.col("image"), product_seller=F.col("store_name"),
+                 product_category=F.col("path")),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    rows = rows.join(site_of, "doc_id").withColumns({
+        "seller_slug": F.col("site"),
+        "product_seller": F.coalesce(F.col("product_seller"), F.col("site")),
+        "scraping_time": F.date_format(F.col("fetched_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "timestamp_timezone": F.lit("UTC"),
+    })
+    listings_out = rows.select("doc_id", "seller_slug", *CONTRACT_FIELDS)
+    target = out_dir or state_dir(spark, "extracted")
+    checked = listings_out.withColumn("kept", F.col("title").isNotNull() & F.col("product_current_price").isNotNull())
+    listings_src.export_listings(checked.filter("kept"), csv_path=f"{target}/csv", json_path=f"{target}/json")
+    return checked
