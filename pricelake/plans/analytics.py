@@ -209,21 +209,24 @@ def date_bounds(fact: DataFrame) -> DataFrame:
 
 
 def _rank_lists(df: DataFrame, label_cols: list[str], specs) -> DataFrame:
-    """Stack (ranking, value, ascending, limit, filter) lists of a small aggregate and rank each."""
-    parts = []
+    """Rank a small aggregate by several metrics in one pass and stack the top rows of each list.
+
+    ``specs`` are (ranking, value column, ascending, limit, filter).  The input
+    is one row per category or seller, so every window runs over a bounded set.
+    """
+    ranked = df
     for name, value_col, ascending, limit, cond in specs:
-        p = df if cond is None else df.filter(cond)
-        p = p.select(F.lit(name).alias("ranking"), *label_cols, F.col(value_col).cast("double").alias("value"),
-                     F.lit(limit).alias("lim"),
-                     (F.col(value_col) if ascending else -F.col(value_col)).cast("double").alias("sort_v"))
-        parts.append(p)
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    order = [F.asc_nulls_last("sort_v")] + [F.asc(c) for c in label_cols]
-    w = Window.partitionBy("ranking").orderBy(*order)
-    return (stacked.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= F.col("lim")).drop("lim", "sort_v"))
+        v = F.col(value_col) if ascending else -F.col(value_col)
+        order = [v.asc_nulls_last()] + [F.asc(c) for c in label_cols]
+        keep = F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
+        w = Window.partitionBy(keep.alias("_k")).orderBy(*order)
+        ranked = ranked.withColumn(f"_r_{name}", F.when(keep, F.row_number().over(w)))
+    entries = F.array(*[F.struct(F.lit(name).alias("ranking"), F.col(f"_r_{name}").alias("rank"),
+                                 F.col(value_col).cast("double").alias("value"), F.lit(limit).alias("lim"))
+                        for name, value_col, _, limit, _ in specs])
+    out = ranked.select(*label_cols, F.explode(entries).alias("e")).select("e.ranking", "e.rank", *label_cols,
+                                                                           "e.value", "e.lim")
+    return out.filter(F.col("rank").isNotNull() & (F.col("rank") <= F.col("lim"))).drop("lim")
 
 
 def category_rankings(cats: DataFrame) -> DataFrame:
