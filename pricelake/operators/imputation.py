@@ -181,3 +181,24 @@ def write_compacted(cache: DataFrame, out_path: str, rows_per_file: int = 100_00
     compacted = compact_cache(cache)
     compacted.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(out_path)
     return compacted.sparkSession.read.parquet(out_path)
+
+
+def train_category_model(labelled: DataFrame, key_col: str = "key", label_col: str = "category",
+                         num_features: int = 1 << 18):
+    """Fit a multinomial naive Bayes model from classification keys to categories (one distributed pass)."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, Tokenizer
+    indexer = StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="keep")
+    stages = [Tokenizer(inputCol=key_col, outputCol="_words"),
+              HashingTF(inputCol="_words", outputCol="_tf", numFeatures=num_features),
+              indexer,
+              NaiveBayes(featuresCol="_tf", labelCol="_label", predictionCol="_pred", modelType="multinomial")]
+    model = Pipeline(stages=stages).fit(labelled)
+    labels = model.stages[2].labels
+    return model, IndexToString(inputCol="_pred", outputCol="predicted_category", labels=labels)
+
+
+def predict_categories(model, to_label, keys: DataFrame, key_col: str = "key") -> DataFrame:
+    scored = to_label.transform(model.transform(keys.withColumn("category", F.lit(None).cast("string"))))
+    return scored.select(key_col, "predicted_category")

@@ -919,3 +919,23 @@ def extract_listings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     checked = listings_out.withColumn("kept", F.col("title").isNotNull() & F.col("product_current_price").isNotNull())
     listings_src.export_listings(checked.filter("kept"), csv_path=f"{target}/csv", json_path=f"{target}/json")
     return checked
+
+
+def learned_category_imputation(spark: SparkSession, tables_dir: str,
+                                catch_all: tuple = ("general",)) -> DataFrame:
+    """Learn categories from listings the taxonomy resolves and predict them for unresolved keys.
+
+    Training rows are the distinct (classification key, category) pairs of
+    resolved listings; the model is a multinomial naive Bayes over hashed key
+    words, fitted in one distributed pass.  Categories in ``catch_all`` (the
+    target of a match-anything rule) count as unresolved.  Returned: one row
+    per unresolved classification key with its predicted category.
+    """
+    ctx = ListingContext.of(spark, tables_dir)
+    rows = _row_attributes(ctx).withColumn("key", imputation.lookup_key_for("category", F.col("title")))
+    rows = rows.filter(F.col("key") != "")
+    resolved = F.col("category").isNotNull() & ~F.col("category").isin(*catch_all)
+    labelled = rows.filter(resolved).select("key", "category").distinct()
+    unresolved = rows.filter(~resolved).select("key").distinct()
+    model, to_label = imputation.train_category_model(labelled)
+    return imputation.predict_categories(model, to_label, unresolved)
