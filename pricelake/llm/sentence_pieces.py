@@ -174,7 +174,9 @@ class PieceCodec:
     def decode(self, ids: np.ndarray, first: np.ndarray) -> list[str]:
         """The text of each range of ids."""
         start, end = self.text_starts[ids], self.text_ends[ids]
-        heads = first[:-1][first[:-1] < first[1:]]
+        spelled = np.flatnonzero(start < end)  # control pieces have no text
+        heads = np.append(spelled, len(ids))[np.searchsorted(spelled, first[:-1])]
+        heads = heads[heads < first[1:]]
         heads = heads[self.starts_word[ids[heads]]]
         start[heads] += 1  # the space that encoding put in front
         raw = self.texts[take_ranges(start, end)].tobytes()
@@ -227,7 +229,7 @@ def round_trip_digests(docs: DataFrame, model: bytes) -> DataFrame:
         codec = PieceCodec(shared.value)
         for batch in tb.blocks(batches):
             ids, first = codec.encode(batch["text"])
-            lists = pa.LargeListArray.from_arrays(pa.array(first, pa.int64()), pc.cast(pa.array(ids), pa.large_string()))
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pc.cast(pa.array(ids), pa.string()))
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(np.diff(first), pa.int64()),
                 pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in pc.binary_join(lists, ",")]),

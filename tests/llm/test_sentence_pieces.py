@@ -1,5 +1,6 @@
 """Ids and texts against the sentencepiece library."""
 
+import hashlib
 import random
 
 import pyarrow as pa
@@ -49,6 +50,17 @@ def test_columns(spark):
     assert sentence_pieces.round_trip_digests(docs.limit(0), MODEL).count() == 0
 
 
+def test_digests(spark):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    texts = ["Hello  wörld \U0001f600", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in sentence_pieces.round_trip_digests(docs, MODEL).collect():
+        ids = LIBRARY.encode(texts[row.doc_id] or "")
+        assert row[1:] == (len(ids), digest(",".join(map(str, ids))), digest(LIBRARY.decode(ids)))
+
+
 def test_other_models_are_refused():
     with pytest.raises(ValueError):
         sentence_pieces.PieceCodec(b"")
