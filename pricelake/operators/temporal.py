@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.text import col_of, strip_ws
+from pricelake.functions.text import strip_ws
 from pricelake.schemas import LOCAL_ZONE
 
 DEFAULT_AS_OF = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -32,33 +32,6 @@ def as_of_literal(as_of: dt.datetime | str | None) -> Column:
     return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-def parse_utc(text) -> Column:
-    """UTC wall-clock TIMESTAMP_NTZ of ISO text; text without an offset is UTC; else null."""
-    s = strip_ws(col_of(text))
-    date_part = F.regexp_extract(s, _ISO, 1)
-    hm = F.regexp_extract(s, _ISO, 2)
-    sec = F.regexp_extract(s, _ISO, 3)
-    zone = F.upper(F.regexp_extract(s, _ISO, 4))
-    clock = F.when(hm == "", F.lit("00:00:00")).otherwise(
-        F.concat(hm, F.when(sec == "", F.lit(":00")).otherwise(sec)))
-    local = F.concat(date_part, F.lit(" "), clock).try_cast("timestamp_ntz")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(zone, r"[^0-9]", "")
-    off_h = F.when(F.length(digits) >= 2, F.substring(digits, 1, 2).cast("int")).otherwise(F.lit(0))
-    off_m = F.when(F.length(digits) >= 4, F.substring(digits, 3, 2).cast("int")).otherwise(F.lit(0))
-    offset_min = sign * (off_h * 60 + off_m)
-    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_min, F.lit(0))
-    return F.when(s.rlike(_ISO), utc)
-
-
-def localize(text, as_of=None, zone: str = LOCAL_ZONE) -> Column:
-    """Local wall-clock time of the scrape; null, unparsable or future times become ``as_of``."""
-    limit = as_of_literal(as_of)
-    utc = parse_utc(text)
-    utc = F.when(utc.isNull() | (utc > limit), limit).otherwise(utc)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
-
-
 def date_id_of(local: Column) -> Column:
     return (F.year(local) * 10000 + F.month(local) * 100 + F.dayofmonth(local)).cast("bigint")
 
@@ -69,32 +42,31 @@ def time_id_of(local: Column) -> Column:
 
 def add_local_time(df: DataFrame, text_col: str = "scraping_time", as_of=None,
                    out: str = "local_time", zone: str = LOCAL_ZONE) -> DataFrame:
-    """Add the local wall-clock scrape time, parsing the text in staged projections."""
+    """Add the local wall-clock scrape time; null, unparsable or future times become ``as_of``.
+
+    Text without an offset is local wall-clock time, or UTC in rows whose ``time_is_utc`` (from the
+    seller's profile) is true.  A wall-clock time that a clock change skips moves forward by the
+    gap; of a repeated one the first occurrence counts.  Parsing is staged in projections.
+    """
+    is_utc = F.col("time_is_utc") if "time_is_utc" in df.columns else F.lit(False)
     df = df.withColumn("_ts", strip_ws(F.col(text_col)))
+    df = df.withColumns({f"_ts_{part}": F.regexp_extract("_ts", _ISO, i)
+                         for i, part in enumerate(("date", "clock", "seconds", "zone"), 1)})
+    clock, seconds, offset = F.col("_ts_clock"), F.col("_ts_seconds"), F.col("_ts_zone")
+    text = F.concat_ws(" ", "_ts_date", F.concat(F.when(clock == "", "00:00").otherwise(clock),
+                                                 F.when(seconds == "", ":00").otherwise(seconds)))
+    digits = F.rpad(F.regexp_replace(offset, r"[^0-9]", ""), 4, "0")
+    minutes = F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")
     df = df.withColumns({
-        "_ts_ok": F.col("_ts").rlike(_ISO),
-        "_ts_d": F.regexp_extract("_ts", _ISO, 1),
-        "_ts_hm": F.regexp_extract("_ts", _ISO, 2),
-        "_ts_s": F.regexp_extract("_ts", _ISO, 3),
-        "_ts_z": F.regexp_replace(F.regexp_extract("_ts", _ISO, 4), r"[^0-9+-]", ""),
-    })
-    hm, sec, zone_txt = F.col("_ts_hm"), F.col("_ts_s"), F.col("_ts_z")
-    clock = F.when(hm == "", F.lit("00:00:00")).otherwise(
-        F.concat(hm, F.when(sec == "", F.lit(":00")).otherwise(sec)))
-    digits = F.regexp_replace(zone_txt, r"[^0-9]", "")
-    sign = F.when(F.substring(zone_txt, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(F.length(digits) >= 2, F.substring(digits, 1, 2).cast("int")).otherwise(F.lit(0))
-    off_m = F.when(F.length(digits) >= 4, F.substring(digits, 3, 2).cast("int")).otherwise(F.lit(0))
-    df = df.withColumns({
-        "_ts_local": F.when(F.col("_ts_ok"), F.concat(F.col("_ts_d"), F.lit(" "), clock).try_cast("timestamp_ntz")),
-        "_ts_off": sign * (off_h * 60 + off_m),
+        "_ts_wall": F.when(F.col("_ts_date") != "", text.try_cast("timestamp_ntz")),
+        "_ts_minutes": F.when(offset.startswith("-"), -minutes).otherwise(minutes),
     })
-    limit = as_of_literal(as_of)
-    utc = F.col("_ts_local") - F.make_dt_interval(F.lit(0), F.lit(0), F.col("_ts_off"), F.lit(0))
-    df = df.withColumn("_ts_utc", utc)
-    utc = F.when(F.col("_ts_utc").isNull() | (F.col("_ts_utc") > limit), limit).otherwise(F.col("_ts_utc"))
+    wall, limit = F.col("_ts_wall"), as_of_literal(as_of)
+    df = df.withColumn("_ts_utc", F.when(offset != "", wall - F.make_dt_interval(mins=F.col("_ts_minutes")))
+                       .when(is_utc, wall).otherwise(F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)))
+    utc = F.when(F.col("_ts_utc") <= limit, F.col("_ts_utc")).otherwise(limit)
     return (df.withColumn(out, F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
-            .drop("_ts", "_ts_ok", "_ts_d", "_ts_hm", "_ts_s", "_ts_z", "_ts_local", "_ts_off", "_ts_utc"))
+            .drop("_ts", *(f"_ts_{x}" for x in ("date", "clock", "seconds", "zone", "wall", "minutes", "utc"))))
 
 
 def add_time_keys(df: DataFrame, text_col: str = "scraping_time", as_of=None) -> DataFrame:

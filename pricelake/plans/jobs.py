@@ -115,10 +115,16 @@ def image_spec_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("has_storage").alias("product_has_storage"))
 
 
+def _with_profile(ctx: ListingContext, *columns: str) -> DataFrame:
+    """Columns of the listings with what their sellers' profiles say about scrape times."""
+    rows = config.attach_profiles(ctx.listings.select("seller_slug", *columns), ctx.profiles)
+    return rows.select("seller_slug", *columns, "time_is_utc")
+
+
 def time_keys(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Local Cairo time, date key and time key of every row's scrape time."""
-    l = ListingContext.of(spark, tables_dir).listings.select("scraping_time")
-    return temporal.add_time_keys(l, "scraping_time", as_of)
+    keyed = temporal.add_time_keys(_with_profile(ListingContext.of(spark, tables_dir), "scraping_time"), as_of=as_of)
+    return keyed.select("scraping_time", "local_time", "date_id", "time_id")
 
 
 def dedup_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +138,8 @@ def dedup_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def date_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar columns and holiday flags of every row's local date."""
     ctx = ListingContext.of(spark, tables_dir)
-    rows = temporal.add_time_keys(ctx.listings.select("source_file", "product_url", "scraping_time"))
+    rows = temporal.add_time_keys(_with_profile(ctx, "source_file", "product_url", "scraping_time")).drop(
+        "seller_slug", "time_is_utc")
     rows = rows.withColumn("date", F.to_date("local_time"))
     from pricelake.plans.context import HOLIDAY_COUNTRY
     return temporal.add_date_features(rows, ctx.holidays, "date", HOLIDAY_COUNTRY)
@@ -141,7 +148,8 @@ def date_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clock columns of every row's local time."""
     ctx = ListingContext.of(spark, tables_dir)
-    rows = temporal.add_time_keys(ctx.listings.select("source_file", "product_url", "scraping_time"))
+    rows = temporal.add_time_keys(_with_profile(ctx, "source_file", "product_url", "scraping_time")).drop(
+        "seller_slug", "time_is_utc")
     return temporal.add_time_features(rows)
 
 
@@ -305,9 +313,8 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_products(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct product URLs per seller and local day (HyperLogLog++)."""
-    l = ListingContext.of(spark, tables_dir).listings
-    rows = l.select("seller_slug", strip_ws(F.col("product_url")).alias("url"),
-                    temporal.localize(F.col("scraping_time")).alias("local_time"))
+    rows = _with_profile(ListingContext.of(spark, tables_dir), "product_url", "scraping_time")
+    rows = temporal.add_local_time(rows.withColumn("url", strip_ws(F.col("product_url"))))
     rows = rows.filter(F.col("url").isNotNull() & (F.col("url") != ""))
     return rows.groupBy("seller_slug", F.to_date("local_time").alias("date")).agg(
         F.approx_count_distinct("url", rsd).alias("approx_products"))
@@ -370,8 +377,8 @@ def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_freshness(spark: SparkSession, tables_dir: str, as_of="2027-01-01") -> DataFrame:
     from pricelake.plans import quality
-    l = ListingContext.of(spark, tables_dir).listings.select("scraping_time")
-    return quality.check_freshness(temporal.add_local_time(l, "scraping_time", as_of), as_of)
+    rows = _with_profile(ListingContext.of(spark, tables_dir), "scraping_time")
+    return quality.check_freshness(temporal.add_local_time(rows, "scraping_time", as_of), as_of)
 
 
 def feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:

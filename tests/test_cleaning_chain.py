@@ -48,8 +48,18 @@ def test_units(spark):
                    ("Liter", 1.5, 1.0), ("Piece", 0.0, 400.0)]
 
 
+def test_scrape_times_follow_zone_and_profile(spark):
+    cases = [("2026-06-13 22:30:00", False, "2026-06-13 22:30:00"), ("2026-06-13 22:30:00", True, "2026-06-14 01:30:00"),
+             ("2026-01-13 22:30", True, "2026-01-14 00:30:00"), ("2026-06-13T22:30:00Z", False, "2026-06-14 01:30:00"),
+             ("2026-06-13T22:30:00-0130", True, "2026-06-14 03:00:00"), ("2026-06-13", False, "2026-06-13 00:00:00"),
+             ("2026-04-24 00:30:00", False, "2026-04-24 01:30:00"),  # skipped when summer time begins
+             ("2026-10-29 23:30:00", False, "2026-10-29 23:30:00"), ("2026-02-30 10:00:00", False, "2027-01-01 02:00:00")]
+    df = spark.createDataFrame(cases, "scraping_time string, time_is_utc boolean, wanted string")
+    assert [str(r.local_time) for r in temporal.add_local_time(df).collect()] == [c[2] for c in cases]
+
+
 def test_time_keys_and_calendar(spark):
-    df = spark.createDataFrame([("2026-06-13 22:30:00",), ("2026-06-13T23:30:00+03:00",), ("junk",),
+    df = spark.createDataFrame([("2026-06-13 22:30:00Z",), ("2026-06-13T23:30:00+03:00",), ("junk",),
                                 ("2099-01-01 00:00:00",), (None,)], "scraping_time string")
     out = temporal.add_time_keys(df).collect()
     assert (out[0].date_id, out[0].time_id) == (20260614, 13000)
