@@ -111,20 +111,26 @@ def name_key(c) -> Column:
     return F.trim(F.regexp_replace(s, r" +", " "))
 
 
-# Sizes, pack counts and bare numbers removed from a name key so that the
-# size and pack variants of one product share a classification key.
-_SIZE_TOKEN = WORD_START + r"\d+(?:\.\d+)?\s*(?:kg|g|gm|ml|l|m|cm|mm|inch|oz)" + WORD_END
-_PACK_TOKEN = WORD_START + r"(?:pack|set|bundle|box)\s*(?:of)?\s*\d+" + WORD_END
-_BARE_NUMBER = WORD_START + r"\d+(?:\.\d+)?" + WORD_END
+# Words behind a number that make it a size, and words that announce a pack count.
+SIZE_UNITS = ("kg", "g", "gm", "ml", "l", "m", "cm", "mm", "inch", "oz")
+PACK_WORDS = ("pack", "set", "bundle", "box")
+
+
+def _without(text: Column, phrase: str) -> Column:
+    """The text with each whole-word match of a phrase turned into a space."""
+    return F.regexp_replace(text, WORD_START + phrase + WORD_END, " ")
 
 
 def class_key(key: Column) -> Column:
-    """Classification key of a name key; the name key itself if nothing remains."""
-    s = F.regexp_replace(key, _SIZE_TOKEN, " ")
-    s = F.regexp_replace(s, _PACK_TOKEN, " ")
-    s = F.regexp_replace(s, _BARE_NUMBER, " ")
-    s = F.trim(F.regexp_replace(s, r" +", " "))
-    return F.when(s == "", key).otherwise(s)
+    """Classification key of a name key: without sizes, pack counts and numbers, in this order.
+
+    A name key has no decimal points left, so whole numbers are all there is.  Size and pack
+    variants of a product share the result; the name key itself stays where nothing would remain.
+    """
+    sizes, packs = "|".join(SIZE_UNITS), "|".join(PACK_WORDS)
+    bare = _without(_without(_without(key, rf"\d+ *(?:{sizes})"), rf"(?:{packs}) *(?:of *)?\d+"), r"\d+")
+    short = F.trim(F.regexp_replace(bare, " +", " "))
+    return F.coalesce(F.nullif(short, F.lit("")), key)
 
 
 def first_number(c, whole: bool = False) -> Column:
@@ -147,8 +153,3 @@ def parse_price_text(c, minor_units: bool = False) -> Column:
         dec = F.when(~raw.contains(".") & (dec >= 10000), dec / 100).otherwise(dec)
     value = F.round(dec, 2).cast("double")
     return F.when(value != 0, value)
-
-
-def title_case_words(c) -> Column:
-    """Each space-separated word with its first letter upper-cased and the rest lower-cased."""
-    return F.initcap(col_of(c))

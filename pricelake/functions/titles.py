@@ -79,6 +79,8 @@ def discount_percent(discount_text, current_text, old_text) -> Column:
 # ---------------------------------------------------------------- memory and storage
 
 _NOT_STORAGE = r"(?!\s*(?:ssd|hdd|nvme|storage|rom))"
+# A figure starts where no digit touches it and no "2 x" multiplies it.
+_FIGURE = r"(?<![\d.])(?<!\d\s?x\s?)"
 _NOT_GRAPHICS = r"(?<!gpu\s)(?<!gpu)(?<!vram\s)(?<!vram)(?<!graphics\s)(?<!graphics)"
 
 
@@ -92,7 +94,7 @@ def ram_gb(title) -> Column:
     kits = F.transform(
         F.regexp_extract_all(t, F.lit(_NOT_GRAPHICS + r"(\d+\s*x\s*\d+)\s*gb" + _NOT_STORAGE), 1),
         lambda k: F.split(k, r"\s*x\s*")[0].try_cast("int") * F.split(k, r"\s*x\s*")[1].try_cast("int"))
-    before = _numbers(t, _NOT_GRAPHICS + r"(?<![\dx]\s?)(\d+)\s*gb\s*(?:ddr\d\w*\s*)?(?:ram|memory)")
+    before = _numbers(t, _NOT_GRAPHICS + _FIGURE + r"(\d+)\s*gb\s*(?:ddr\d\w*\s*)?(?:ram|memory)")
     after = _numbers(t, r"(?:ram|memory)\s*:?\s*(\d+)\s*gb" + _NOT_STORAGE)
     pair = _numbers(t, _NOT_GRAPHICS + r"(?<![\d/])(\d+)\s*/\s*\d+(?:\s*gb)?" + _NOT_STORAGE)
     allc = F.filter(F.concat(kits, before, after, pair), lambda x: x.between(2, 256))
@@ -103,8 +105,8 @@ def storage_gb(title) -> Column:
     """Largest storage capacity in GB (TB x 1024, 32 to 65536) named in a title, RAM figures excluded."""
     t = F.lower(F.coalesce(col_of(title), F.lit("")))
     caps = F.regexp_extract_all(
-        t, F.lit(r"(?:(?<!ram)(?<!ram\s)|(?=[\d.]+\s*(?:gb|tb)\s*(?:ssd|hdd|nvme|storage|rom)))"
-                 r"(?<![\d.x]\s?)(\d+(?:\.\d+)?\s*(?:gb|tb))(?!\s*(?:ddr\w*\s*)?(?:ram|memory))"), 1)
+        t, F.lit(r"(?:(?<!ram)(?<!ram\s)|(?=[\d.]+\s*(?:gb|tb)\s*(?:ssd|hdd|nvme|storage|rom)))" + _FIGURE
+                 + r"(\d+(?:\.\d+)?\s*(?:gb|tb))(?!\s*(?:ddr\w*\s*)?(?:ram|memory))"), 1)
     sizes = F.transform(caps, lambda c: F.when(
         c.endswith("tb"), F.regexp_extract(c, r"([\d.]+)", 1).try_cast("double") * 1024)
         .otherwise(F.regexp_extract(c, r"([\d.]+)", 1).try_cast("double")))

@@ -49,7 +49,7 @@ def plain_text(c: Column) -> Column:
     """Tags, scripts and styles removed, marks dropped, entities decoded, spaces collapsed."""
     s = F.regexp_replace(strip_tags(c), DIRECTION_MARKS, "")
     s = unescape_entities(s)
-    return F.trim(F.regexp_replace(s, r"\s+", " "))
+    return F.trim(F.regexp_replace(s, r"(?U)\s+", " "))
 
 
 def clean_markup(docs: DataFrame) -> DataFrame:
@@ -72,16 +72,32 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#:]*)", 1))
 
 
+def without_dot_segments(path: Column) -> Column:
+    """A rooted path with its ``.`` and ``..`` segments applied."""
+    parts = F.split(path, "/")
+    walked = F.aggregate(
+        F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.array_append(done, part)))
+    folder = F.when(path.rlike(r"/\.\.?$") & (F.size(walked) > 0), "/").otherwise("")
+    return F.when(path.contains("/."), F.concat(F.lit("/"), F.array_join(walked, "/"), folder)).otherwise(path)
+
+
 def resolve_url(href: Column, base: Column) -> Column:
-    """Resolve a link against the page address (absolute, protocol-relative, rooted or relative)."""
+    """Resolve a link against the page address as browsers do; an empty link or a bare fragment is the page itself."""
     h = F.trim(href)
-    scheme = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.\-]*):", 1)
-    base_dir = F.regexp_extract(base, r"^([^?#]*/)", 1)
-    return (F.when(h.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), h)
-            .when(h.startswith("//"), F.concat(scheme, F.lit(":"), h))
+    page = F.regexp_extract(base, r"^([^?#]*)", 1)
+    full = (F.when(h.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), h)
+            .when(h.startswith("//"), F.concat(F.regexp_extract(base, r"^([^:/]*:)", 1), h))
             .when(h.startswith("/"), F.concat(origin_of(base), h))
-            .when(h.startswith("?"), F.concat(F.regexp_extract(base, r"^([^?#]*)", 1), h))
-            .otherwise(F.concat(base_dir, h)))
+            .when((h == "") | h.startswith("#"), F.concat(F.regexp_extract(base, r"^([^#]*)", 1), h))
+            .when(h.startswith("?"), F.concat(page, h))
+            .otherwise(F.concat(origin_of(base), F.coalesce(
+                F.nullif(F.regexp_extract(F.substr(page, F.length(origin_of(base)) + 1), r"^(.*/)", 1), F.lit("")), F.lit("/")), h)))
+    origin = origin_of(full)
+    path = F.regexp_extract(F.substr(full, F.length(origin) + 1), r"^([^?#]*)", 1)
+    rest = F.substr(full, F.length(origin) + F.length(path) + 1)
+    return F.when(origin == "", full).otherwise(F.concat(origin, without_dot_segments(path), rest))
 
 
 def drop_fragment_and_utm(url: Column) -> Column:
