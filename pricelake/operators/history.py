@@ -10,18 +10,22 @@ from pyspark.sql.window import Window
 def price_changes(obs: DataFrame) -> DataFrame:
     """One row per observation whose price differs from the previous one.
 
-    ``obs`` holds (seller_slug, product_url, local_time, price).  Exact
-    repeats and same-time observations collapse first (smallest price wins),
-    in a partial aggregation, so repeated rows of a hot product never reach
-    the window.
+    ``obs`` holds (seller_slug, product_url, local_time, price).  Same-time observations collapse
+    first (smallest price wins), in a partial aggregation.  Each day of a product is compared by
+    itself; only the last price of each day is carried on to the next, so a product with very many
+    observations is spread over as many tasks as it has days.
     """
-    points = obs.groupBy("seller_slug", "product_url", "local_time").agg(F.min("price").alias("price"))
-    w = Window.partitionBy("seller_slug", "product_url").orderBy("local_time")
-    prev = points.withColumn("previous_price", F.lag("price").over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1)
-    changed = prev.filter(~F.col("_first") & ~F.col("price").eqNullSafe(F.col("previous_price")))
+    product = ["seller_slug", "product_url"]
+    points = obs.groupBy(*product, "local_time").agg(F.min("price").alias("price")).withColumn("day", F.to_date("local_time"))
+    earlier_days = Window.partitionBy(*product).orderBy("day")
+    last_of_day = F.max_by(F.struct("price"), F.col("local_time"))
+    days = points.groupBy(*product, "day").agg(last_of_day.alias("last")).select(
+        *product, "day", F.lag("last").over(earlier_days).alias("carried"))
+    within_day = Window.partitionBy(*product, "day").orderBy("local_time")
+    before = F.coalesce(F.lag(F.struct("price")).over(within_day), F.col("carried"))
+    changed = points.join(days, [*product, "day"]).withColumn("before", before).where(
+        F.col("before").isNotNull() & ~F.col("price").eqNullSafe(F.col("before.price")))
     change = F.col("price") - F.col("previous_price")
-    return changed.select("seller_slug", "product_url", "local_time", "previous_price", "price",
-                          change.alias("change"),
-                          F.when(F.col("previous_price") != 0, change / F.col("previous_price") * 100)
-                          .alias("pct_change"))
+    return changed.withColumn("previous_price", F.col("before.price")).select(
+        *product, "local_time", "previous_price", "price", change.alias("change"),
+        F.when(F.col("previous_price") != 0, change / F.col("previous_price") * 100).alias("pct_change"))

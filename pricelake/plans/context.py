@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.operators import imputation
 from pricelake.plans import analytics, marts as marts_mod, silver
+from pricelake.session import materialize, new_shared_path, stored_version
 from pricelake.sources import config, listings as listings_src
-from pricelake.sources.tables import read_table, spread
+from pricelake.sources.tables import INPUT_TABLES, read_table, spread, table_path
 
 # Country whose holidays mark the calendar.
 HOLIDAY_COUNTRY = "EG"
@@ -19,26 +20,27 @@ _CONTEXTS: dict = {}
 
 
 class ListingContext:
-    """Lazily built frames of one tables folder; nothing runs until an action.
+    """What the jobs of one tables folder share: inputs, the stored staging table and the stored marts.
 
-    ``ListingContext.of`` shares one context per session and folder, so the
-    plans (and the bounded configuration they fold in) are built once and every
-    query of a session reuses them.  Data is still read by each action.
+    Staging and marts are built and written once, by the first job that needs them, and read from
+    there by all others.  ``ListingContext.of`` starts anew when an input table has changed.
     """
 
     @classmethod
     def of(cls, spark: SparkSession, tables_dir: str, as_of=None) -> "ListingContext":
-        key = (id(spark), tables_dir.rstrip("/"), str(as_of))
+        key = (tables_dir.rstrip("/"), str(as_of))
+        version = [stored_version(spark, table_path(tables_dir, name)) for name in INPUT_TABLES]
         ctx = _CONTEXTS.get(key)
-        if ctx is None or ctx.spark is not spark:
-            ctx = cls(spark, tables_dir, as_of)
-            _CONTEXTS[key] = ctx
+        if ctx is None or ctx.spark is not spark or ctx.version != version:
+            ctx = _CONTEXTS[key] = cls(spark, tables_dir, as_of)
+            ctx.version = version
         return ctx
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_of
+        self.version: list | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -84,11 +86,15 @@ class ListingContext:
 
     @cached_property
     def staging(self) -> DataFrame:
-        return silver.staging_table(self.survivors, self.cache_lookup, self.holidays, HOLIDAY_COUNTRY)
+        """The staging table, stored by delivery of the whole folder."""
+        return materialize(
+            silver.staging_table(self.survivors, self.cache_lookup, self.holidays, HOLIDAY_COUNTRY), "staging")
 
     @cached_property
     def marts(self) -> marts_mod.Marts:
-        return marts_mod.build_marts(self.staging, self.holidays, self.marketplace, HOLIDAY_COUNTRY)
+        """The star schema, written from the stored staging table and read back."""
+        built = marts_mod.build_marts(self.staging, self.holidays, self.marketplace, HOLIDAY_COUNTRY)
+        return marts_mod.store_marts(built, new_shared_path(self.spark, "marts"))
 
     @cached_property
     def report_facts(self) -> DataFrame:

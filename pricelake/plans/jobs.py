@@ -6,6 +6,8 @@ from the stored tables; nothing is collected except bounded configuration.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -321,15 +323,17 @@ def approx_distinct_products(spark: SparkSession, tables_dir: str, rsd: float =
 
 
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild every mart; returns one row per mart with its row count expression."""
-    m = ListingContext.of(spark, tables_dir).marts
-    parts = [("fact_product", m.fact), ("dim_product", m.product), ("dim_seller", m.seller),
-             ("dim_date", m.date), ("dim_time", m.time), ("metricflow_time_spine", m.spine())]
-    out = None
-    for name, df in parts:
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows")
-        out = one if out is None else out.unionByName(one)
-    return out
+    """Rebuild every mart from the stored staging table; later reports read this build.
+
+    Returned: one row per mart with its number of rows."""
+    ctx = ListingContext.of(spark, tables_dir)
+    vars(ctx).pop("marts", None)
+    vars(ctx).pop("report_facts", None)
+    m = ctx.marts
+    parts = {"fact_product": m.fact, "dim_product": m.product, "dim_seller": m.seller,
+             "dim_date": m.date, "dim_time": m.time, "time_spine": m.spine()}
+    counts = [df.agg(F.lit(name).alias("mart"), F.count(F.lit(1)).alias("rows")) for name, df in parts.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- data quality
@@ -432,51 +436,50 @@ def publish_listing_messages(spark: SparkSession, tables_dir: str, sink: str | N
                              fmt: str = "parquet") -> DataFrame:
     """Encode every row of the valid seller files as a message and publish it; count per file.
 
-    Files failing validation publish nothing.  ``fmt`` names the sink format
+    Files failing validation publish nothing and are reported with 0 messages.  ``fmt`` names the sink format
     (``kafka`` on a cluster with the connector; Parquet files otherwise).
     """
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
     ctx = ListingContext.of(spark, tables_dir)
     report = listings_src.validate_listing_files(ctx.listings)
     good = report.filter(F.col("passed")).select("source_file")
-    rows = listings_src.conform_contract(ctx.listings).join(F.broadcast(good) if False else good,
-                                                             "source_file", "left_semi")
+    rows = listings_src.conform_contract(ctx.listings).join(good, "source_file", "left_semi")
     encoded = messages.encode_messages(rows)
-    target = sink or state_dir(spark, "published-messages")
+    target = sink or new_shared_path(spark, "published-messages")
     encoded.select("key", "value", "source_file").write.format(fmt).mode("append").save(target)
-    published = spark.read.format(fmt).load(target)
-    return published.groupBy("source_file").agg(F.count(F.lit(1)).alias("messages"))
+    published = spark.read.format(fmt).load(target).groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+    return report.join(published, "source_file", "left").select("source_file", F.coalesce("n", F.lit(0)).alias("messages"))
 
 
 def stream_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
-    return messages.stream_bronze(spark, _log_path(tables_dir), state_dir(spark, "bronze"))
+    return messages.stream_bronze(spark, _log_path(tables_dir), new_shared_path(spark, "bronze"))
 
 
 def stream_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
-    return messages.stream_seller_counts(spark, _log_path(tables_dir), state_dir(spark, "seller-counts"))
+    return messages.stream_seller_counts(spark, _log_path(tables_dir), new_shared_path(spark, "seller-counts"))
 
 
 def stream_hourly_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
-    return messages.stream_hourly_seller_counts(spark, _log_path(tables_dir), state_dir(spark, "hourly-counts"))
+    return messages.stream_hourly_seller_counts(spark, _log_path(tables_dir), new_shared_path(spark, "hourly-counts"))
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
-    return messages.stream_dedup_messages(spark, _log_path(tables_dir), state_dir(spark, "dedup-messages"))
+    return messages.stream_dedup_messages(spark, _log_path(tables_dir), new_shared_path(spark, "dedup-messages"))
 
 
 def stream_product_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
-    return messages.stream_product_state(spark, _log_path(tables_dir), state_dir(spark, "product-state"))
+    return messages.stream_product_state(spark, _log_path(tables_dir), new_shared_path(spark, "product-state"))
 
 
 def _stream_cleaner(ctx: ListingContext):
@@ -496,17 +499,17 @@ def _stream_cleaner(ctx: ListingContext):
 
 def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages through the seller-profile cleaning chain into silver, per micro-batch."""
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
     ctx = ListingContext.of(spark, tables_dir)
-    return messages.stream_silver(spark, _log_path(tables_dir), state_dir(spark, "silver"), _stream_cleaner(ctx))
+    return messages.stream_silver(spark, _log_path(tables_dir), new_shared_path(spark, "silver"), _stream_cleaner(ctx))
 
 
 def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the log twice from one checkpoint: the first run takes everything, the second nothing."""
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
-    out = state_dir(spark, "drain")
+    out = new_shared_path(spark, "drain")
     counts = []
     for run in (1, 2):
         table = messages.stream_bronze(spark, _log_path(tables_dir), out)
@@ -674,20 +677,21 @@ def valid_listings(spark: SparkSession, tables_dir: str, rejected_path: str | No
 def dedup_by_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row flagged kept or removed: one kept row per seller and best identity.
 
-    Built from per-identity counts (partially aggregated before the shuffle),
-    so an identity that holds a large share of the rows never lands whole in
-    one task.
+    Rows are counted per identity and file; the first file of an identity has the kept row.  A
+    task writes out the rows of single files, however many an identity has in all.
     """
     from pricelake.functions.titles import canonical_url as canon
     l = ListingContext.of(spark, tables_dir).listings
-    url = canon(F.col("product_url"))
-    fallback = F.concat_ws("|", F.coalesce(strip_ws(F.col("title")), F.lit("")),
-                           F.coalesce(strip_ws(F.col("product_current_price")), F.lit("")),
-                           F.coalesce(strip_ws(F.col("product_image_url")), F.lit("")))
-    ident = F.coalesce(url, fallback)
-    counts = l.groupBy("seller_slug", ident.alias("identity")).agg(F.count(F.lit(1)).alias("n"))
-    flags = F.concat(F.array(F.lit(True)), F.array_repeat(F.lit(False), (F.col("n") - 1).cast("int")))
-    return counts.select("seller_slug", "identity", F.explode(flags).alias("kept"))
+    fallback = F.concat_ws("|", *(F.coalesce(strip_ws(F.col(c)), F.lit(""))
+                                  for c in ("title", "product_current_price", "product_image_url")))
+    key = ["seller_slug", "identity"]
+    counts = l.select("seller_slug", "source_file", F.coalesce(canon(F.col("product_url")), fallback).alias("identity")) \
+        .groupBy(*key, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    firsts = counts.groupBy(*key).agg(F.min("source_file").alias("first_file"))
+    flagged = counts.join(firsts, key)
+    flags = F.transform(F.sequence(F.lit(1), F.col("n").cast("int")),
+                        lambda i: (i == 1) & (F.col("source_file") == F.col("first_file")))
+    return flagged.select(*key, F.explode(flags).alias("kept"))
 
 
 # ---------------------------------------------------------------- extraction from stored documents
@@ -789,9 +793,9 @@ def pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_cache(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Rewrite the prediction cache as a new version with one answer per target and key."""
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     ctx = ListingContext.of(spark, tables_dir)
-    return imputation.write_compacted(ctx.table("prediction_cache"), out_path or state_dir(spark, "cache"))
+    return imputation.write_compacted(ctx.table("prediction_cache"), out_path or new_shared_path(spark, "cache"))
 
 
 def impute_attributes(spark: SparkSession, tables_dir: str, predictors=(), batch_size: int = 50) -> DataFrame:
@@ -801,14 +805,14 @@ def impute_attributes(spark: SparkSession, tables_dir: str, predictors=(), batch
     on the executors; answers are written as a new cache version first and
     the lookup reads the stored result, so recomputation never asks twice.
     """
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     ctx = ListingContext.of(spark, tables_dir)
     rows = _row_attributes(ctx)
     lookup = ctx.cache_lookup
     if predictors:
         unseen = imputation.unseen_keys(rows, lookup)
         answers = imputation.predict_keys(unseen, predictors, batch_size)
-        path = state_dir(spark, "predictions")
+        path = new_shared_path(spark, "predictions")
         answers.withColumn("cached_at", F.current_timestamp()).write.parquet(path)
         stored = spark.read.parquet(path)
         cache = ctx.table("prediction_cache").unionByName(stored.select("target", "input_key", "predicted_value",
@@ -878,7 +882,7 @@ def extract_listings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Whole extraction job: every stored page and payload to contract listings, validated and exported."""
     from pricelake.operators import extract
     from pricelake.schemas import CONTRACT_FIELDS
-    from pricelake.session import state_dir
+    from pricelake.session import new_shared_path
     docs = _docs(spark, tables_dir)
     site_of = docs.select("doc_id", "site", F.col("fetched_at"))
     none = F.lit(None).cast("string")
@@ -922,7 +926,7 @@ def extract_listings(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "timestamp_timezone": F.lit("UTC"),
     })
     listings_out = rows.select("doc_id", "seller_slug", *CONTRACT_FIELDS)
-    target = out_dir or state_dir(spark, "extracted")
+    target = out_dir or new_shared_path(spark, "extracted")
     checked = listings_out.withColumn("kept", F.col("title").isNotNull() & F.col("product_current_price").isNotNull())
     listings_src.export_listings(checked.filter("kept"), csv_path=f"{target}/csv", json_path=f"{target}/json")
     return checked

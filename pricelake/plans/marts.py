@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators import temporal
-from pricelake.schemas import DIM_PRODUCT_COLUMNS, FACT_COLUMNS, LOCAL_ZONE
+from pricelake.schemas import DATE_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_COLUMNS, LOCAL_ZONE, TIME_COLUMNS
 
 FACT_MEASURES = ("product_current_price", "product_old_price", "product_discount_amount",
                  "product_discount_percentage", "product_has_discount", "product_availability",
@@ -69,13 +69,11 @@ def dim_date(fact: DataFrame, holidays: DataFrame | None, holiday_country: str |
     keys = fact.select("date_id").distinct().filter(F.col("date_id").isNotNull())
     dated = keys.withColumn("date", temporal.date_of_id(F.col("date_id")))
     out = temporal.add_date_features(dated, holidays, "date", holiday_country)
-    from pricelake.schemas import DATE_COLUMNS
     return out.select(*DATE_COLUMNS)
 
 
 def dim_time(fact: DataFrame) -> DataFrame:
     """One row per observed time key with its clock columns and the local zone label."""
-    from pricelake.schemas import TIME_COLUMNS
     keys = fact.select("time_id").distinct().filter(F.col("time_id").isNotNull())
     clocks = keys.withColumn("_clock", temporal.clock_of_id(F.col("time_id")))
     sql = temporal.time_columns_sql("_clock")
@@ -99,9 +97,10 @@ class Marts:
     date: DataFrame
     time: DataFrame
     marketplace: tuple = ()
+    days: DataFrame | None = None
 
     def spine(self) -> DataFrame:
-        return time_spine(self.fact)
+        return time_spine(self.fact) if self.days is None else self.days
 
 
 def build_marts(staging: DataFrame, holidays: DataFrame | None = None, marketplace: tuple = (),
@@ -113,15 +112,19 @@ def build_marts(staging: DataFrame, holidays: DataFrame | None = None, marketpla
                  marketplace=marketplace)
 
 
-def write_marts(marts: Marts, out_dir: str, mode: str = "overwrite") -> dict:
-    """Write every mart under ``out_dir``; the fact table is partitioned by ``date_id``."""
-    out = out_dir.rstrip("/")
-    paths = {}
-    marts.fact.write.mode(mode).partitionBy("date_id").parquet(f"{out}/fact_product")
-    paths["fact_product"] = f"{out}/fact_product"
-    for name, df in (("dim_product", marts.product), ("dim_seller", marts.seller),
-                     ("dim_date", marts.date), ("dim_time", marts.time),
-                     ("metricflow_time_spine", marts.spine())):
-        df.write.mode(mode).parquet(f"{out}/{name}")
-        paths[name] = f"{out}/{name}"
-    return paths
+def store_marts(marts: Marts, folder: str) -> Marts:
+    """Write every mart under a new folder, facts partitioned by ``date_id``, and return the stored marts.
+
+    The dimensions of dates and times derive from the stored facts.  Readers of an earlier build
+    are not disturbed; the new one takes its place for all later jobs.
+    """
+    spark, stored = marts.fact.sparkSession, {}
+
+    def store(name: str, df: DataFrame, *partitions: str) -> DataFrame:
+        df.write.partitionBy(*partitions).parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}").select(df.columns)
+
+    for name in ("fact", "product", "seller", "date", "time"):
+        stored[name] = store(name, getattr(marts, name), *(["date_id"] if name == "fact" else []))
+    stored["days"] = store("spine", marts.spine())
+    return Marts(staging=marts.staging, marketplace=marts.marketplace, **stored)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution for skewed sellers, UTC as
 # the session zone so instants print the same everywhere.
@@ -29,13 +29,28 @@ def build_session(master: str | None = None, app_name: str = "pricelake",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder named by ``spark.checkpoint.dir``."""
+    """The folder for job state and stored steps that all machines share: ``spark.checkpoint.dir``.
+
+    A local session may do without the setting and uses its warehouse folder.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_pricelake"
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder that the cluster shares")
     return path.rstrip("/")
 
 
+def stored_version(spark: SparkSession, path: str) -> tuple | None:
+    """Size, number of files and time of the last change of a stored table; null if there is none."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    content = files.getContentSummary(place)
+    return content.getLength(), content.getFileCount(), files.getFileStatus(place).getModificationTime()
+
+
 def new_shared_path(spark: SparkSession, label: str) -> str:
     """A fresh, never reused location under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
@@ -53,33 +68,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast a lookup side only after counting it; larger sides join by shuffle."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a configuration table to the driver after checking its size."""
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; it is configuration, not data")
     return rows
-
-
-def state_root(spark: SparkSession) -> str:
-    """Shared folder for job state: ``spark.checkpoint.dir``, else the warehouse folder.
-
-    Both name cluster-shared storage on a real deployment; nothing here uses a
-    machine-local temporary folder.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_pricelake_state"
-    return path.rstrip("/")
-
-
-def state_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, never reused folder for one run's state and output."""
-    return f"{state_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -13,6 +13,8 @@ INPUT_TABLES = (
     "seller_profiles",
     "taxonomy_rules",
     "holiday_payloads",
+    "catalog_responses",
+    "payload_fields",
 )
 
 
