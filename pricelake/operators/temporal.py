@@ -138,8 +138,7 @@ def add_date_features(df: DataFrame, holidays: DataFrame | None, date_col: str =
                       country: str | None = None) -> DataFrame:
     """Add calendar columns and holiday flags for each row's date.
 
-    ``holidays`` is the output of ``holiday_calendar``; the calendar holds one
-    row per country and date, so it is a small lookup broadcast to the rows.
+    ``holidays`` is the output of ``holiday_calendar``, one row per country and date.
     """
     d = F.col(date_col)
     df = df.withColumns({k: v for k, v in date_columns(date_col).items() if k != "date"})
@@ -150,7 +149,7 @@ def add_date_features(df: DataFrame, holidays: DataFrame | None, date_col: str =
         cal = cal.filter(F.col("country") == country)
     cal = (cal.groupBy("date").agg(F.min_by("holiday_name", F.struct("country")).alias("_hname"))
            .withColumnRenamed("date", "_hdate"))
-    df = df.join(F.broadcast(cal), d == F.col("_hdate"), "left")
+    df = df.join(cal, d == F.col("_hdate"), "left")
     return (df.withColumns({"is_holyday": F.col("_hname").isNotNull().cast("int"),
                             "holyday_name": F.coalesce(F.col("_hname"), F.lit("N/A"))})
             .drop("_hdate", "_hname"))

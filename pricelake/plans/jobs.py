@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pricelake.functions.text import class_key, name_key, normalize_label, strip_ws
 from pricelake.operators import imputation, temporal
 from pricelake.plans import analytics, marts as marts_mod, silver
-from pricelake.plans.context import ListingContext
+from pricelake.plans.context import HOLIDAY_COUNTRY, ListingContext
+from pricelake.session import new_shared_path
 from pricelake.sources import config, listings as listings_src
 
 # ---------------------------------------------------------------- sources and contract
@@ -143,7 +144,6 @@ def date_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = temporal.add_time_keys(_with_profile(ctx, "source_file", "product_url", "scraping_time")).drop(
         "seller_slug", "time_is_utc")
     rows = rows.withColumn("date", F.to_date("local_time"))
-    from pricelake.plans.context import HOLIDAY_COUNTRY
     return temporal.add_date_features(rows, ctx.holidays, "date", HOLIDAY_COUNTRY)
 
 
@@ -411,7 +411,7 @@ def step_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched, o = quality.step_row_counts(silver.enrich_rows(kept, ctx.registry, ctx.marketplace), "clean")
     steps.append(("clean", o))
     staged, o = quality.step_row_counts(
-        silver.staging_table(enriched, ctx.cache_lookup, ctx.holidays, "EG"), "staging")
+        silver.staging_table(enriched, ctx.cache_lookup, ctx.holidays, HOLIDAY_COUNTRY), "staging")
     steps.append(("staging", o))
     staged.write.format("noop").mode("overwrite").save()
     rows = [(i, name, int(obs.get.get("rows", 0))) for i, (name, obs) in enumerate(steps)]
@@ -427,9 +427,11 @@ def _log_path(tables_dir: str) -> str:
 
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract rows of every decodable message with seller key and broker time."""
+    """Contract rows of every decodable message; the others are written to a quarantine table."""
     from pricelake.streaming import messages
-    return messages.decode_messages(messages.read_message_log(spark, _log_path(tables_dir)))
+    log = messages.read_message_log(spark, _log_path(tables_dir))
+    messages.quarantined_messages(log).write.parquet(new_shared_path(spark, "quarantine"))
+    return messages.decode_messages(log)
 
 
 def publish_listing_messages(spark: SparkSession, tables_dir: str, sink: str | None = None,
@@ -439,7 +441,6 @@ def publish_listing_messages(spark: SparkSession, tables_dir: str, sink: str | N
     Files failing validation publish nothing and are reported with 0 messages.  ``fmt`` names the sink format
     (``kafka`` on a cluster with the connector; Parquet files otherwise).
     """
-    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
     ctx = ListingContext.of(spark, tables_dir)
     report = listings_src.validate_listing_files(ctx.listings)
@@ -453,61 +454,51 @@ def publish_listing_messages(spark: SparkSession, tables_dir: str, sink: str | N
 
 
 def stream_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
     return messages.stream_bronze(spark, _log_path(tables_dir), new_shared_path(spark, "bronze"))
 
 
 def stream_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
     return messages.stream_seller_counts(spark, _log_path(tables_dir), new_shared_path(spark, "seller-counts"))
 
 
 def stream_hourly_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
-    return messages.stream_hourly_seller_counts(spark, _log_path(tables_dir), new_shared_path(spark, "hourly-counts"))
+    return messages.stream_hourly_seller_counts(spark, _log_path(tables_dir), new_shared_path(spark, "hourly-counts"),
+                                                ListingContext.of(spark, tables_dir).profiles)
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
     return messages.stream_dedup_messages(spark, _log_path(tables_dir), new_shared_path(spark, "dedup-messages"))
 
 
 def stream_product_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
-    return messages.stream_product_state(spark, _log_path(tables_dir), new_shared_path(spark, "product-state"))
-
-
-def _stream_cleaner(ctx: ListingContext):
-    """The batch cleaning chain applied to one micro-batch of decoded messages."""
-    def clean(batch: DataFrame) -> DataFrame:
-        rows = batch.withColumns({
-            "seller_slug": F.lower(F.regexp_replace(F.coalesce(F.col("seller"), F.lit("unknown_seller")), r"\s+", "")),
-            "source_file": F.concat(F.lit("message:"), F.col("partition").cast("string"), F.lit(":"),
-                                    F.col("offset").cast("string")),
-        })
-        rows = listings_src.conform_contract(rows)
-        keyed = silver.keyed_rows(rows, ctx.profiles, ctx.as_of)
-        kept = silver.enrich_rows(silver.dedup_survivors(keyed), ctx.registry, ctx.marketplace)
-        return silver.published_staging(silver.staging_table(kept, ctx.cache_lookup, ctx.holidays, "EG"))
-    return clean
+    return messages.stream_product_state(spark, _log_path(tables_dir), new_shared_path(spark, "product-state"),
+                                         ListingContext.of(spark, tables_dir).profiles)
 
 
 def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded messages through the seller-profile cleaning chain into silver, per micro-batch."""
-    from pricelake.session import new_shared_path
+    """Decoded messages through the cleaning chain into the silver and staging tables, per micro-batch."""
     from pricelake.streaming import messages
     ctx = ListingContext.of(spark, tables_dir)
-    return messages.stream_silver(spark, _log_path(tables_dir), new_shared_path(spark, "silver"), _stream_cleaner(ctx))
+
+    def clean(batch: DataFrame) -> DataFrame:
+        place = F.concat_ws(":", F.lit("message"), "partition", "offset")
+        rows = config.with_seller_slug(batch.withColumn("source_file", place).fillna("unknown_seller", "seller"), ctx.profiles, "seller")
+        keyed = silver.keyed_rows(listings_src.conform_contract(rows), ctx.profiles, ctx.as_of)
+        return silver.enrich_rows(silver.dedup_survivors(keyed), ctx.registry, ctx.marketplace)
+
+    def stage(cleaned: DataFrame) -> DataFrame:
+        return silver.published_staging(silver.staging_table(cleaned, ctx.cache_lookup, ctx.holidays, HOLIDAY_COUNTRY))
+
+    return messages.stream_silver(spark, _log_path(tables_dir), new_shared_path(spark, "silver"), clean, stage)
 
 
 def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the log twice from one checkpoint: the first run takes everything, the second nothing."""
-    from pricelake.session import new_shared_path
     from pricelake.streaming import messages
     out = new_shared_path(spark, "drain")
     counts = []
@@ -793,7 +784,6 @@ def pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_cache(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Rewrite the prediction cache as a new version with one answer per target and key."""
-    from pricelake.session import new_shared_path
     ctx = ListingContext.of(spark, tables_dir)
     return imputation.write_compacted(ctx.table("prediction_cache"), out_path or new_shared_path(spark, "cache"))
 
@@ -805,7 +795,6 @@ def impute_attributes(spark: SparkSession, tables_dir: str, predictors=(), batch
     on the executors; answers are written as a new cache version first and
     the lookup reads the stored result, so recomputation never asks twice.
     """
-    from pricelake.session import new_shared_path
     ctx = ListingContext.of(spark, tables_dir)
     rows = _row_attributes(ctx)
     lookup = ctx.cache_lookup
@@ -882,7 +871,6 @@ def extract_listings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Whole extraction job: every stored page and payload to contract listings, validated and exported."""
     from pricelake.operators import extract
     from pricelake.schemas import CONTRACT_FIELDS
-    from pricelake.session import new_shared_path
     docs = _docs(spark, tables_dir)
     site_of = docs.select("doc_id", "site", F.col("fetched_at"))
     none = F.lit(None).cast("string")

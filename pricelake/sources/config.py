@@ -37,6 +37,18 @@ def profile_key(c) -> F.Column:
     return F.lower(strip_ws(c))
 
 
+def name_form(c) -> F.Column:
+    """Letters and digits of a seller's slug or display name, in lower case: 'Nile Mart' is 'nilemart'."""
+    return F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}]", ""))
+
+
+def with_seller_slug(df: DataFrame, profiles: DataFrame, name_col: str) -> DataFrame:
+    """Add ``seller_slug`` for rows that carry a seller's name in any spelling; unknown names keep their form."""
+    slugs = profiles.groupBy(name_form("seller_slug").alias("_form")).agg(F.min("seller_slug").alias("_slug"))
+    named = df.withColumn("_form", name_form(name_col)).join(slugs, "_form", "left")
+    return named.withColumn("seller_slug", F.coalesce("_slug", "_form")).drop("_form", "_slug")
+
+
 def resolved_profiles(profiles: DataFrame) -> DataFrame:
     """Profiles keyed by their match key with every blank setting filled from the defaults."""
     cols = [profile_key("seller_slug").alias("profile_key"),
@@ -52,11 +64,8 @@ def resolved_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def attach_profiles(df: DataFrame, profiles: DataFrame, slug_col: str = "seller_slug") -> DataFrame:
-    """Add the resolved strategy columns of each row's seller; unknown sellers get the defaults.
-
-    The profile table is configuration of bounded size, so it is broadcast.
-    """
-    prof = F.broadcast(resolved_profiles(profiles).drop("display_name"))
+    """Add the resolved strategy columns of each row's seller; unknown sellers get the defaults."""
+    prof = resolved_profiles(profiles).drop("display_name")
     joined = df.withColumn("_profile_key", profile_key(F.col(slug_col))).join(
         prof, F.col("_profile_key") == prof["profile_key"], "left")
     fill = {name: F.coalesce(F.col(name), F.lit(default)) for name, default in PROFILE_DEFAULTS.items()}

@@ -14,3 +14,32 @@ def test_seller_counts_match_batch(spark, odd):
     want = sorted((r.seller, r["count"]) for r in batch.collect())
     got = sorted((r.seller, r.messages) for r in jobs.stream_seller_counts(spark, odd).collect())
     assert got == want
+
+
+def test_undecodable_messages_are_set_aside(spark, odd, tmp_path):
+    from pricelake.streaming import messages
+    log = spark.read.parquet(f"{odd}/listing_messages.parquet")
+    table = messages.stream_bronze(spark, f"{odd}/listing_messages.parquet", str(tmp_path))
+    aside = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert aside.count() > 0 and table.count() + aside.count() == log.count()
+
+
+def test_state_tables_survive_restarts_and_later_files(spark, odd, tmp_path):
+    from pricelake.streaming import messages
+    log = spark.read.parquet(f"{odd}/listing_messages.parquet")
+    profiles = spark.read.parquet(f"{odd}/seller_profiles.parquet")
+    halves = [log.where("offset % 2 = 0"), log.where("offset % 2 = 1")]
+    for half in halves:
+        half.coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        state = messages.stream_product_state(spark, f"{tmp_path}/log", f"{tmp_path}/state", profiles)
+        copies = messages.stream_dedup_messages(spark, f"{tmp_path}/log", f"{tmp_path}/copies")
+    log.coalesce(1).write.parquet(f"{tmp_path}/whole")
+    once = messages.stream_product_state(spark, f"{tmp_path}/whole", f"{tmp_path}/once", profiles)
+    assert state.count() == once.count() and state.exceptAll(once).isEmpty()
+    assert copies.agg({"copies": "sum"}).first()[0] == log.count()
+    assert copies.count() == log.select("key", "value").distinct().count()
+
+
+def test_silver_and_staging_from_messages(spark, odd):
+    staged = jobs.stream_silver(spark, odd)
+    assert staged.columns == jobs.batch_silver_load(spark, odd).columns and not staged.isEmpty()
