@@ -14,6 +14,9 @@ shares most buckets with others, unless both are in one class already.  Rounds g
 pivots until one adds no link.  A link needs a similarity (shared runs over all runs, exact) of
 at least ``threshold``; classes are the connected components.
 
+Buckets, links and candidates grow with the corpus, so their joins with large tables always sort
+and merge; a plan that broadcasts them on small inputs would say nothing about large ones.
+
 Defined results: equal texts are always in one class; null texts are alone in theirs; texts of
 fewer than ``SHINGLE`` words have all their words as one run; texts without words match only
 equal texts.  A class is named after its smallest ``doc_id``.  Rows without an id are not
@@ -145,14 +148,14 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
     ``weight`` counts a document's neighbours over all its buckets."""
     members = bands.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(members.join(sizes, "bucket"), "buckets")
+    shared = materialize(members.join(sizes.hint("merge"), "bucket"), "buckets")
     return shared.drop("n").join(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id")
 
 
 def similar_links(docs: DataFrame, bands: DataFrame, threshold: float) -> DataFrame:
     """Links (``a``, ``b``) that join all similar ones of the documents in ``bands``."""
     members = materialize(shared_buckets(bands).withColumn("root", F.col("doc_id")), "members")
-    runs = materialize(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    runs = materialize(docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
                        .mapInArrow(shingle_sets, "doc_id bigint, runs array<bigint>"), "runs")
     found: list[DataFrame] = []
     while True:
@@ -164,7 +167,7 @@ def similar_links(docs: DataFrame, bands: DataFrame, threshold: float) -> DataFr
             F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
         common = F.size(F.array_intersect("runs", "other"))
         links = materialize(
-            pairs.join(runs.withColumnRenamed("doc_id", "a"), "a")
+            pairs.hint("merge").join(runs.withColumnRenamed("doc_id", "a"), "a").hint("merge")
             .join(runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("other")), "b")
             .where(common >= threshold * (F.size("runs") + F.size("other") - common)).select("a", "b"), "links")
         if links.isEmpty():
