@@ -3,7 +3,8 @@
 Every text becomes a sequence of 64-bit keys.  Each block of texts settles its own repeats and
 sends only the first place of each key on, so a part that most documents share does not pile up
 in one task.  Keys travel as arrays, one row per block and bucket; a bucket is a slice of the
-key space, and there are as many as shuffle partitions.
+key space, and there are as many as shuffle partitions.  Answers go back the same way, by slices
+of the documents.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricelake.llm import text_blocks as tb
 
@@ -33,6 +33,11 @@ def lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
 
 
+def slice_of(hashes: np.ndarray, slices: int) -> np.ndarray:
+    """Which of equal slices of the hash space each hash is in."""
+    return ((hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32)
+
+
 def groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order that sorts by the columns, and where equal values of the first one begin in it."""
     order = np.lexsort(columns[::-1])
@@ -74,8 +79,7 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
             columns = keys, batch["doc_id"].to_numpy()[text], places, whole[text]
             repeated, heads = marked(*columns, later_only)
             for settled, chosen in ((True, repeated), (False, heads)):
-                spread = tb.mix(columns[1][chosen].view(np.uint64)) if settled else keys[chosen]
-                bucket = ((spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+                bucket = slice_of(tb.mix(columns[1][chosen].view(np.uint64)) if settled else keys[chosen], buckets)
                 order, begin = groups(bucket, chosen)
                 chosen, ends = chosen[order], np.append(begin, len(order))
                 if len(begin):
@@ -90,10 +94,23 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
         repeated, _ = marked(keys, doc, place, text, later_only)
         doc = np.concatenate([doc[repeated], flat(known["docs"])])
         place = np.concatenate([place[repeated], flat(known["places"])])
-        order, begin = groups(doc, place)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[order][begin]), lists(place[order], np.append(begin, len(order)))], ["doc_id", "places"])
-
-    found = docs.select("doc_id", "text").mapInArrow(send, SCHEMA).repartition(buckets, "bucket").mapInArrow(
-        meet, "doc_id bigint, places array<int>")
-    return found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"))
+        bucket = slice_of(tb.mix(doc.view(np.uint64)), buckets)
+        order, begin = groups(bucket, doc, place)
+        ends = np.append(begin, len(order))
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[order][begin]), lists(doc[order], ends), lists(place[order], ends)],
+                                         ["bucket", "docs", "places"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        doc, place = (np.concatenate([np.empty(0, kind), *(b[c].flatten().to_numpy(zero_copy_only=False) for b in rows)])
+                      for c, kind in (("docs", np.int64), ("places", np.int32)))
+        order = np.lexsort((place, doc))
+        doc, place = doc[order], place[order]
+        new = np.append(True, (doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))[:len(doc)]
+        doc, place = doc[new], place[new]
+        begin = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[:len(doc)])
+        yield pa.RecordBatch.from_arrays([pa.array(doc[begin]), lists(place, np.append(begin, len(doc)))], ["doc_id", "places"])
+
+    sent = docs.select("doc_id", "text").mapInArrow(send, SCHEMA).repartition(buckets, "bucket")
+    met = sent.mapInArrow(meet, "bucket int, docs array<bigint>, places array<int>").repartition(buckets, "bucket")
+    return met.mapInArrow(gather, "doc_id bigint, places array<int>")
