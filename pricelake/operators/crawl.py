@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelake.session import stored_version
+
 DONE = "done"
 
 
@@ -39,12 +41,18 @@ def upsert_state(state: DataFrame, runs: DataFrame) -> DataFrame:
     return merge_crawl_state(as_rows.unionByName(runs.select(*as_rows.columns)))
 
 
+def store_state(runs: DataFrame, path: str) -> DataFrame:
+    """Merge crawl runs into the newest version of the state table at ``path``, as its next version."""
+    spark, version, state = runs.sparkSession, 0, merge_crawl_state(runs)
+    if stored_version(spark, path):
+        stored = spark.read.parquet(path)
+        version = stored.agg(F.max("version")).first()[0]
+        state = upsert_state(stored.where(F.col("version") == version), runs)
+    state.write.parquet(f"{path}/version={version + 1}")
+    return spark.read.parquet(f"{path}/version={version + 1}")
+
+
 def pending_counts(state: DataFrame) -> DataFrame:
     """Merged URLs per site and status (null as 'unknown')."""
     return state.groupBy("site", F.coalesce(F.col("status"), F.lit("unknown")).alias("status")).agg(
         F.count(F.lit(1)).alias("urls"))
-
-
-def pending_urls(state: DataFrame) -> DataFrame:
-    """The work list: merged URLs whose status is not done."""
-    return state.filter(~F.coalesce(F.col("status") == DONE, F.lit(False)))

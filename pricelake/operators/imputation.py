@@ -5,19 +5,26 @@ predicted_value, cached_at)``.  Lookups are equi-joins on a normalised key.
 Rows that need no lookup get a key that can never match and is spread by a
 hash, so a mostly-resolved table does not pile its rows into one join
 partition.  New predictions come from user-supplied predictors that run on
-executors over distinct keys (``predict_keys``); they are appended to the
+executors over distinct keys (``extend_cache``); they are appended to the
 cache first and joined from the stored result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import json
+import logging
+import re
+import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import class_key, is_null_like, name_key
+from pricelake.session import stored_version
+
+log = logging.getLogger(__name__)
 
 TARGETS = ("category", "subcategory", "brand")
 CLASS_KEY_TARGETS = ("category", "subcategory")
@@ -112,60 +119,66 @@ def unseen_keys(df: DataFrame, lookup: DataFrame, title_col: str = "title",
 
 # ---------------------------------------------------------------- predictors
 
-Predictor = Callable[[str, list[str]], dict]
+#: Takes a target and keys and returns reply text: a JSON array of objects with ``input_key`` and
+#: ``predicted_value``, or an object whose first member is that array, plain or in a code fence.
+Predictor = Callable[[str, list[str]], str]
 
 
-def predict_keys(keys: DataFrame, predictors: Iterable[Predictor], batch_size: int = 50,
-                 max_attempts: int = 2) -> DataFrame:
-    """Ask predictors for unseen (target, key) rows on the executors.
+def last_word(target: str, keys: list[str]) -> str:
+    """A stand-in for a model: each key's last word."""
+    return json.dumps([{"input_key": k, "predicted_value": k.split(" ")[-1]} for k in keys])
+
+
+def read_reply(reply: str, asked: list[str]) -> dict[str, str]:
+    """Answers to asked keys; raises ``ValueError`` for a reply of another form."""
+    found = json.loads(re.sub(r"^\s*```\w*|```\s*$", "", reply))
+    if isinstance(found, dict):
+        found = next(iter(found.values()), None)
+    if not isinstance(found, list) or not all(isinstance(x, dict) for x in found):
+        raise ValueError("a reply must hold a list of objects")
+    by_form, answers = {k.strip().lower(): k for k in asked}, {}
+    for x in found:
+        key, value = by_form.get(str(x.get("input_key")).strip().lower()), str(x.get("predicted_value") or "").strip()
+        if key is not None and value:
+            answers.setdefault(key, value)
+    return answers
 
-    Keys are sent in batches of ``batch_size`` per target to each predictor in
-    order; the first non-empty answer for a key wins.  A predictor that raises
-    is retried up to ``max_attempts`` times, then the next one is asked.  Keys
-    nobody answers are left out.  Answers are lower-cased.
-    """
-    predictors = list(predictors)
 
+def ask_predictor(keys: DataFrame, predictor: Predictor, batch_size: int = 50) -> DataFrame:
+    """Answers for (target, key) rows, asked on the executors with at most ``batch_size`` keys of one target.
+
+    A request that fails or whose reply cannot be read is logged and adds nothing; its keys stay
+    open for the next run."""
     def run(batches):
         for pdf in batches:
             rows = []
             for target, group in pdf.groupby("target"):
-                keys_list = group["key"].tolist()
-                for start in range(0, len(keys_list), batch_size):
-                    chunk = keys_list[start:start + batch_size]
-                    answered: dict = {}
-                    for predictor in predictors:
-                        todo = [k for k in chunk if k not in answered]
-                        if not todo:
-                            break
-                        for _ in range(max_attempts):
-                            try:
-                                got = predictor(target, todo) or {}
-                                break
-                            except Exception:
-                                got = {}
-                        for k, v in got.items():
-                            if k in todo and v is not None and str(v).strip():
-                                answered[k] = str(v).strip().lower()
-                    rows.extend((target, k, v) for k, v in answered.items())
+                found = group["key"].tolist()
+                for start in range(0, len(found), batch_size):
+                    asked = found[start:start + batch_size]
+                    try:
+                        rows += [(target, k, v) for k, v in read_reply(predictor(target, asked), asked).items()]
+                    except Exception:
+                        log.exception("no predictions of %s for %d keys from %r on", target, len(asked), asked[0])
             yield pd.DataFrame(rows, columns=["target", "input_key", "predicted_value"])
 
-    return keys.select("target", "key").mapInPandas(
-        run, "target string, input_key string, predicted_value string")
+    return keys.select("target", "key").mapInPandas(run, "target string, input_key string, predicted_value string")
 
 
-def parse_predictions(text: Column) -> Column:
-    """Predictions from a model answer: code fences stripped, a JSON array or an object wrapping one.
+def extended_cache(cache: DataFrame, additions: str | None) -> DataFrame:
+    """The prediction cache with the answers that earlier runs stored under ``additions``."""
+    spark = cache.sparkSession
+    if not additions or stored_version(spark, additions) is None:
+        return cache
+    return cache.unionByName(spark.read.parquet(additions).select(cache.columns))
 
-    Returns an array of ``struct<input_key, predicted_value>`` without null keys.
-    """
-    body = F.regexp_replace(F.trim(text), r"^`+(?:json)?|`+$", "")
-    body = F.trim(body)
-    schema = "array<struct<input_key:string,predicted_value:string>>"
-    as_array = F.from_json(body, schema)
-    wrapped = F.from_json(body, "map<string," + schema + ">")
-    arr = F.coalesce(as_array, F.element_at(F.map_values(wrapped), 1))
-    return F.filter(arr, lambda x: x["input_key"].isNotNull())
+
+def extend_cache(rows: DataFrame, cache: DataFrame, predictor: Predictor, additions: str) -> DataFrame:
+    """Ask for every key of ``rows`` without a cached answer; append and return the answers."""
+    open_keys = unseen_keys(rows, cache_lookup(extended_cache(cache, additions)))
+    run = f"{additions}/run={uuid.uuid4().hex}"
+    ask_predictor(open_keys, predictor).withColumn("cached_at", F.current_timestamp()).write.parquet(run)
+    return rows.sparkSession.read.parquet(run)
 
 
 def compact_cache(cache: DataFrame) -> DataFrame:

@@ -41,12 +41,13 @@ def time_id_of(local: Column) -> Column:
 
 
 def add_local_time(df: DataFrame, text_col: str = "scraping_time", as_of=None,
-                   out: str = "local_time", zone: str = LOCAL_ZONE) -> DataFrame:
+                   out: str = "local_time", zone: str = LOCAL_ZONE, known: str | None = None) -> DataFrame:
     """Add the local wall-clock scrape time; null, unparsable or future times become ``as_of``.
 
     Text without an offset is local wall-clock time, or UTC in rows whose ``time_is_utc`` (from the
     seller's profile) is true.  A wall-clock time that a clock change skips moves forward by the
-    gap; of a repeated one the first occurrence counts.  Parsing is staged in projections.
+    gap; of a repeated one the first occurrence counts.  ``known`` names a column that tells whether the
+    text gave the time.  Parsing is staged in projections.
     """
     is_utc = F.col("time_is_utc") if "time_is_utc" in df.columns else F.lit(False)
     df = df.withColumn("_ts", strip_ws(F.col(text_col)))
@@ -64,7 +65,10 @@ def add_local_time(df: DataFrame, text_col: str = "scraping_time", as_of=None,
     wall, limit = F.col("_ts_wall"), as_of_literal(as_of)
     df = df.withColumn("_ts_utc", F.when(offset != "", wall - F.make_dt_interval(mins=F.col("_ts_minutes")))
                        .when(is_utc, wall).otherwise(F.convert_timezone(F.lit(zone), F.lit("UTC"), wall)))
-    utc = F.when(F.col("_ts_utc") <= limit, F.col("_ts_utc")).otherwise(limit)
+    given = F.coalesce(F.col("_ts_utc") <= limit, F.lit(False))
+    if known:
+        df = df.withColumn(known, given)
+    utc = F.when(given, F.col("_ts_utc")).otherwise(limit)
     return (df.withColumn(out, F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
             .drop("_ts", *(f"_ts_{x}" for x in ("date", "clock", "seconds", "zone", "wall", "minutes", "utc"))))
 

@@ -357,6 +357,12 @@ def check_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_discounts(ListingContext.of(spark, tables_dir).staging)
 
 
+def check_image_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose image flag contradicts their image URL."""
+    from pricelake.plans import quality
+    return quality.check_image_flag(ListingContext.of(spark, tables_dir).marts.product)
+
+
 def check_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelake.plans import quality
     m = ListingContext.of(spark, tables_dir).marts
@@ -559,6 +565,13 @@ def stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("text", status(F.col("text")).alias("status"))
 
 
+def normalize_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English and Arabic yes/no words of each distinct availability text as a numeric flag."""
+    from pricelake.operators.pricing import numeric_flag
+    l = ListingContext.of(spark, tables_dir).listings
+    return l.select(F.col("product_availability").alias("text")).distinct().select("text", numeric_flag("text").alias("flag"))
+
+
 def extract_ram(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelake.functions.titles import ram_gb
     return _titles(ListingContext.of(spark, tables_dir)).select("title", ram_gb(F.col("title")).alias("ram_gb"))
@@ -646,7 +659,7 @@ VALID_REASONS = ("no_title", "no_url", "no_price", "no_image", "test_product", "
 
 
 def valid_listings(spark: SparkSession, tables_dir: str, rejected_path: str | None = None) -> DataFrame:
-    """Every listing row with its rejection reasons and whether it is kept."""
+    """Every listing row with its rejection reasons and whether it is kept; rejected rows are also written apart."""
     from pricelake.functions.text import is_null_like, parse_price_text as parse
     l = ListingContext.of(spark, tables_dir).listings
     img = F.col("product_image_url")
@@ -660,8 +673,7 @@ def valid_listings(spark: SparkSession, tables_dir: str, rejected_path: str | No
     ]
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks]))
     out = l.select("source_file", "title", reasons.alias("reasons")).withColumn("kept", F.size("reasons") == 0)
-    if rejected_path:
-        out.filter(~F.col("kept")).write.mode("overwrite").parquet(rejected_path)
+    out.filter(~F.col("kept")).write.parquet(rejected_path or new_shared_path(spark, "rejected-listings"))
     return out
 
 
@@ -768,15 +780,17 @@ def coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.coverage_audit(_docs(spark, tables_dir))
 
 
-def merge_crawl_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_crawl_state(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
+    """Merge the crawl runs into the state table stored at ``state_path`` and return the table."""
     from pricelake.operators import crawl
-    return crawl.merge_crawl_state(ListingContext.of(spark, tables_dir).table("crawl_frontier"))
+    runs = ListingContext.of(spark, tables_dir).table("crawl_frontier")
+    return crawl.store_state(runs, state_path or new_shared_path(spark, "crawl-state"))
 
 
 def pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged URLs per site and status."""
     from pricelake.operators import crawl
-    state = crawl.merge_crawl_state(ListingContext.of(spark, tables_dir).table("crawl_frontier"))
-    return crawl.pending_counts(state)
+    return crawl.pending_counts(crawl.merge_crawl_state(ListingContext.of(spark, tables_dir).table("crawl_frontier")))
 
 
 # ---------------------------------------------------------------- cache upkeep and model-assisted filling
@@ -788,30 +802,38 @@ def compact_cache(spark: SparkSession, tables_dir: str, out_path: str | None = N
     return imputation.write_compacted(ctx.table("prediction_cache"), out_path or new_shared_path(spark, "cache"))
 
 
-def impute_attributes(spark: SparkSession, tables_dir: str, predictors=(), batch_size: int = 50) -> DataFrame:
+def extend_prediction_cache(spark: SparkSession, tables_dir: str, predictor=imputation.last_word,
+                            additions: str | None = None) -> DataFrame:
+    """Ask the predictor for every key without a cached answer, and append its answers to the cache.
+
+    ``additions`` is the folder of appended answers that later runs read too."""
+    ctx = ListingContext.of(spark, tables_dir)
+    answers = imputation.extend_cache(_row_attributes(ctx), ctx.table("prediction_cache"), predictor,
+                                      additions or new_shared_path(spark, "predictions"))
+    return answers.select("target", "input_key", "predicted_value")
+
+
+def impute_attributes(spark: SparkSession, tables_dir: str, predictor=None, additions: str | None = None) -> DataFrame:
     """Fill category, subcategory and brand from the cache, new predictions, then fallbacks.
 
-    Unseen keys go to the ``predictors`` (callables ``(target, keys) -> {key: value}``)
-    on the executors; answers are written as a new cache version first and
-    the lookup reads the stored result, so recomputation never asks twice.
-    """
+    With a ``predictor``, keys without a cached answer are asked first and the answers stored under ``additions``."""
     ctx = ListingContext.of(spark, tables_dir)
-    rows = _row_attributes(ctx)
-    lookup = ctx.cache_lookup
-    if predictors:
-        unseen = imputation.unseen_keys(rows, lookup)
-        answers = imputation.predict_keys(unseen, predictors, batch_size)
-        path = new_shared_path(spark, "predictions")
-        answers.withColumn("cached_at", F.current_timestamp()).write.parquet(path)
-        stored = spark.read.parquet(path)
-        cache = ctx.table("prediction_cache").unionByName(stored.select("target", "input_key", "predicted_value",
-                                                                        "cached_at"))
-        lookup = imputation.cache_lookup(cache)
-    out = imputation.fill_from_cache(rows, lookup)
+    rows, cache = _row_attributes(ctx), ctx.table("prediction_cache")
+    if predictor:
+        additions = additions or new_shared_path(spark, "predictions")
+        imputation.extend_cache(rows, cache, predictor, additions)
+    out = imputation.fill_from_cache(rows, imputation.cache_lookup(imputation.extended_cache(cache, additions)))
     return out.select("title", F.col("brand").alias("product_brand"), F.col("brand_source").alias("product_brand_source"),
                       F.col("category").alias("product_category"), F.col("subcategory").alias("product_subcategory"))
 
 
+def map_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract listings from catalogue responses, by each site's configured fields."""
+    from pricelake.operators import payloads
+    ctx = ListingContext.of(spark, tables_dir)
+    return payloads.configured_listings(ctx.table("catalog_responses"), ctx.table("payload_fields"))
+
+
 def product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelake.operators import extract
     return extract.product_pages(_docs(spark, tables_dir))

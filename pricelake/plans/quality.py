@@ -7,12 +7,16 @@ passes every comparison test except ``not_null`` and ``not_empty_string``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import strip_ws
+from pricelake.operators import temporal
 from pricelake.plans.marts import Marts
+from pricelake.plans.silver import published_staging
+from pricelake.schemas import LOCAL_ZONE
 
 BOOLEAN_TEXTS = ("0", "1", "TRUE", "FALSE", "true", "false")
 
@@ -73,6 +77,14 @@ def check_discounts(staging: DataFrame) -> DataFrame:
     return (staging.select(F.explode(F.array_compact(arr)).alias("rule"), "product_url", "seller_slug"))
 
 
+def check_image_flag(products: DataFrame) -> DataFrame:
+    """Products flagged as having an image although their URL is ``missing_url``, or the reverse."""
+    missing = F.lower("product_image_url") == "missing_url"
+    return products.where(F.when(missing, F.col("product_has_image_url") == 1).otherwise(F.col("product_has_image_url") == 0)
+                          & F.col("product_image_url").isNotNull()).select(
+        "product_sk", "product_name", F.col("product_has_image_url").cast("int").alias("product_has_image_url"), "product_image_url")
+
+
 def check_calendar(dates: DataFrame, times: DataFrame) -> DataFrame:
     """Date and time rows whose flags contradict each other, as ``(check, key)``."""
     month = F.col("month")
@@ -151,59 +163,80 @@ def feed_report(listings: DataFrame) -> DataFrame:
     )
 
 
-def _count_violations(df: DataFrame, model: str, tests: list[tuple[str, str, Column]]) -> DataFrame:
-    """One pass over ``df`` counting the violating rows of many (test, column, condition) checks."""
-    aggs = [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"t{i}") for i, (_, _, cond) in enumerate(tests)]
-    one = df.agg(*aggs)
-    pairs = ", ".join(f"'{t}', '{c}', t{i}" for i, (t, c, _) in enumerate(tests))
-    return one.selectExpr(f"stack({len(tests)}, {pairs}) AS (test, column_name, failures)") \
-        .withColumn("model", F.lit(model))
+PARTS_OF_DAY = ("morning", "afternoon", "evening", "night")
+SEASONS = ("Winter", "Spring", "Summer", "Autumn")
+
+#: Inclusive ranges of columns, in whichever table they are.
+RANGES = {
+    "product_current_price": (0, None), "product_old_price": (0, None), "product_discount_amount": (0, None),
+    "product_discount_percentage": (0, 100), "product_weight": (0, None), "product_count": (0, None),
+    "day": (1, 31), "month": (1, 12), "quarter": (1, 4), "day_of_week": (1, 7), "day_of_year": (1, 366),
+    "week_of_year": (1, 53), "hour_12": (1, 12), "hour_24": (0, 23), "minute": (0, 59), "second": (0, 59), "time_id": (0, 235959),
+}
+#: The only values of columns.
+VALUES = {
+    "month_name": temporal.MONTH_NAMES, "day_name": temporal.DAY_NAMES, "season": SEASONS, "meridiem": ("AM", "PM"),
+    "part_of_day": PARTS_OF_DAY, "timestamp_timezone": (LOCAL_ZONE,),
+}
+#: Columns that may be null; all others must be filled.
+OPTIONAL = ("product_ram", "product_storage", "product_old_price", "product_current_price", "product_url", "product_name")
+
+
+def declared_tests(df: DataFrame, key: str | None) -> list[tuple[str, str, Column]]:
+    """(test, column, violated) of every column test that a table's columns call for."""
+    tests = []
+    for c, kind in df.dtypes:
+        v = F.col(c)
+        if c not in OPTIONAL or c == key:
+            tests.append(("not_null", c, v.isNull()))
+        if kind == "string" and c not in OPTIONAL:
+            tests.append(("not_empty_string", c, strip_ws(v) == ""))
+        if c in RANGES:
+            low, high = RANGES[c]
+            tests.append(("accepted_range", c, (v < low) | (F.lit(False) if high is None else v > high)))
+        if c in VALUES:
+            tests.append(("accepted_values", c, ~v.isin(*VALUES[c])))
+        if c.startswith(("is_", "product_has_", "product_is_")) or c == "product_availability":
+            tests.append(("boolean_values", c, ~v.cast("string").isin(*BOOLEAN_TEXTS)))
+        if c == "product_url":
+            tests.append(("valid_url", c, ~(v.startswith("http://") | v.startswith("https://"))))
+    return tests
+
+
+def count_violations(df: DataFrame, model: str, tests: list[tuple[str, str, Column]]) -> DataFrame:
+    """One pass over ``df`` counting the violating rows of many tests."""
+    one = df.agg(*(F.count_if(F.coalesce(violated, F.lit(False))).alias(f"t{i}") for i, (_, _, violated) in enumerate(tests)))
+    results = F.array(*(F.struct(F.lit(model).alias("model"), F.lit(test).alias("test"), F.lit(column).alias("column_name"),
+                                 F.col(f"t{i}").alias("failures")) for i, (test, column, _) in enumerate(tests)))
+    return one.select(F.explode(results).alias("r")).select("r.*")
 
 
 def quality_report(marts: Marts) -> DataFrame:
-    """Every declared data test on staging and marts with its failing-row count."""
-    st, fact = marts.staging, marts.fact
-
-    def nn(c):
-        return ("not_null", c, F.col(c).isNull())
-
-    def rng(c, lo=None, hi=None):
-        cond = F.lit(False)
-        if lo is not None:
-            cond = cond | (F.col(c) < lo)
-        if hi is not None:
-            cond = cond | (F.col(c) > hi)
-        return ("accepted_range", c, cond)
-
-    def boolean(c):
-        return ("boolean_values", c, F.col(c).isNotNull() & ~F.col(c).cast("string").isin(*BOOLEAN_TEXTS))
-
-    staging_tests = [nn(c) for c in ("product_name", "product_url", "product_seller", "date_id", "time_id",
-                                     "product_current_price", "product_availability")]
-    staging_tests += [rng("product_current_price", 0), rng("product_discount_percentage", 0, 100),
-                      rng("day_of_week", 1, 7), rng("month", 1, 12), rng("hour_24", 0, 23)]
-    staging_tests += [boolean(c) for c in ("product_has_discount", "product_availability",
-                                           "product_has_image_url", "is_weekend", "is_am")]
-    staging_tests += [("not_empty_string", "product_name",
-                       F.col("product_name").isNull() | (strip_ws(F.col("product_name")) == "")),
-                      ("valid_url", "product_url", F.col("product_url").isNotNull()
-                       & ~(F.col("product_url").startswith("http://") | F.col("product_url").startswith("https://")))]
-    fact_tests = [nn(c) for c in ("fact_id", "product_sk", "seller_sk", "date_id", "time_id")]
-    fact_tests += [("positive_value", "product_current_price", F.col("product_current_price") < 0)]
-    report = _count_violations(st, "staging", staging_tests).unionByName(
-        _count_violations(fact, "fact_product", fact_tests))
-    keyed = [
-        ("fact_product", "unique", "fact_id", check_fact_grain(fact).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("n"))),
-        ("fact_product", "relationships", "*_sk", check_orphan_facts(marts).agg(F.count(F.lit(1)).alias("n"))),
-        ("staging", "discount_consistency", "product_discount_*", check_discounts(st).agg(F.count(F.lit(1)).alias("n"))),
-        ("dim_date", "calendar_consistency", "*", check_calendar(marts.date, marts.time).agg(F.count(F.lit(1)).alias("n"))),
-    ]
-    for model, test, col, agg in keyed:
-        report = report.unionByName(agg.select(F.lit(test).alias("test"), F.lit(col).alias("column_name"),
-                                               F.col("n").cast("bigint").alias("failures"),
-                                               F.lit(model).alias("model")))
-    return report.select("model", "test", "column_name", "failures",
-                         (F.col("failures") == 0).alias("passed"))
+    """Every data test on the stored staging table and marts, with its number of failing rows.
+
+    Column tests of a table take one pass over it; keys, references and rules between columns
+    take one each."""
+    tables = {"staging": (published_staging(marts.staging), None), "fact_product": (marts.fact, "fact_id"),
+              "dim_product": (marts.product, "product_sk"), "dim_seller": (marts.seller, "seller_sk"),
+              "dim_date": (marts.date, "date_id"), "dim_time": (marts.time, "time_id"), "time_spine": (marts.spine(), "date_day")}
+    reports = [count_violations(df, name, declared_tests(df, key)) for name, (df, key) in tables.items()]
+
+    def add(model: str, test: str, column: str, failing: DataFrame) -> None:
+        reports.append(failing.agg(F.count("*").alias("failures")).select(
+            F.lit(model).alias("model"), F.lit(test).alias("test"), F.lit(column).alias("column_name"), "failures"))
+
+    for name, (df, key) in tables.items():
+        if key:
+            add(name, "unique", key, df.groupBy(key).count().where("count > 1"))
+    orphans = check_orphan_facts(marts)
+    for name, column in (("date", "date_id"), ("product", "product_sk"), ("seller", "seller_sk"), ("time", "time_id")):
+        add("fact_product", "relationships", column, orphans.where(F.col("missing") == name))
+    add("fact_product", "grain", "*", check_fact_grain(marts.fact))
+    add("fact_product", "row_count", "*", check_row_counts(marts.staging, marts.fact).where("not matches"))
+    add("staging", "discounts", "*", check_discounts(marts.staging))
+    add("dim_product", "image_flag", "product_has_image_url", check_image_flag(marts.product))
+    add("dim_date", "calendar", "*", check_calendar(marts.date, marts.time))
+    return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("failures") == 0)
 
 
 def step_row_counts(df: DataFrame, name: str) -> tuple[DataFrame, object]:

@@ -35,10 +35,10 @@ def dedup_value(key_name: Column, df_columns: list[str]) -> Column:
     return F.when(v != "", v)
 
 
-def keyed_rows(rows: DataFrame, profiles: DataFrame, as_of=None) -> DataFrame:
+def keyed_rows(rows: DataFrame, profiles: DataFrame, as_of=None, known_time: str | None = None) -> DataFrame:
     """Attach each row's seller profile, local scrape time, date and time keys and dedup value."""
     df = attach_profiles(rows, profiles)
-    df = temporal.add_local_time(df, "scraping_time", as_of)
+    df = temporal.add_local_time(df, "scraping_time", as_of, known=known_time)
     return df.withColumns({
         "date_id": temporal.date_id_of(F.col("local_time")),
         "time_id": temporal.time_id_of(F.col("local_time")),

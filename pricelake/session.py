@@ -42,12 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def stored_version(spark: SparkSession, path: str) -> tuple | None:
-    """Size, number of files and time of the last change of a stored table; null if there is none."""
+    """Size, number of files and time of the last change of a stored table; ``None`` if there is none."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = place.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.exists(place):
         return None
     content = files.getContentSummary(place)
+    if not content.getFileCount():
+        return None
     return content.getLength(), content.getFileCount(), files.getFileStatus(place).getModificationTime()
 
 
