@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelake.functions.text import strip_ws
+from pricelake.functions.text import parse_price_text, strip_ws
+from pricelake.functions.titles import slug_title, url_handle
+from pricelake.schemas import CONTRACT_FIELDS
 
 HTML_TYPES = ("product_page", "results_page", "embedded_state")
 
@@ -482,33 +484,52 @@ def _blank_null(c: Column) -> Column:
 
 
 def product_pages(docs: DataFrame) -> DataFrame:
-    """One listing per product page, each field from the first source that has it.
+    """One contract listing per product page, each field from the first source that has it.
 
-    Title: JSON-LD, Open Graph, heading, URL slug.  Price: JSON-LD offer,
-    price meta tag, price markup.  Old price: markup.  Image: Open Graph,
-    first image.
+    Title: JSON-LD, Open Graph, heading, URL slug.  Price: JSON-LD offer, price meta tag, markup.
+    Old price: markup, else the current price plus the amount saved.  Category: breadcrumbs.
     """
-    from pricelake.functions.titles import slug_title, url_handle
     pages = docs_of(docs, "product_page")
-    ld = jsonld_products(docs).groupBy("doc_id").agg(F.first("name", True).alias("ld_name"),
-                                                     F.first("price", True).alias("ld_price"),
-                                                     F.first("brand", True).alias("ld_brand"),
-                                                     F.first("availability", True).alias("ld_availability"))
-    base = pages.select(
+    facts = jsonld_products(pages).groupBy("doc_id").agg(
+        *(F.first(c, True).alias(f"ld_{c}") for c in ("name", "price", "brand", "availability")))
+    label = F.lower("label")
+    specs = spec_tables(pages).groupBy("doc_id").agg(
+        *(F.first(F.when(label == c, F.col("value")), True).alias(f"spec_{c}") for c in ("brand", "ram", "storage", "weight")))
+    crumbs = breadcrumb_path(pages).select("doc_id", "root", "second")
+
+    def marked(pattern: str) -> Column:
+        """Text of the first element whose class matches."""
+        return _blank_null(_inner_text(F.regexp_extract(
+            "body", rf"(?is)<(?:span|div|b|p)[^>]*class\s*=\s*[\"'][^\"']*(?:{pattern})[^\"']*[\"'][^>]*>(.*?)</", 1)))
+
+    saved = F.regexp_extract(F.regexp_replace("body", "(?is)<(script|style).*?</\\1>", " "), r"(?i)(?:save|وفر)\s*(?:egp)?\s*([\d,.]*\d)", 1)
+    read = pages.select(
         "doc_id", "site", "url", "fetched_at",
         _blank_null(unescape_entities(_meta("og:title"))).alias("og_title"),
-        _blank_null(_inner_text(F.regexp_extract("body", r"(?is)<h1[^>]*>(.*?)</h1>", 1))).alias("h1"),
-        _blank_null(_meta("product:price:amount")).alias("meta_price"),
-        _blank_null(_inner_text(F.regexp_extract("body", r"(?is)class\s*=\s*[\"']price--now[\"'][^>]*>(.*?)</", 1))).alias("now"),
-        _blank_null(_inner_text(F.regexp_extract("body", r"(?is)class\s*=\s*[\"']price--old[\"'][^>]*>(.*?)</", 1))).alias("was"),
-        _blank_null(_meta("og:image")).alias("og_image"),
-        _blank_null(F.regexp_extract("body", r"""<img[^>]*src\s*=\s*["']([^"']*)["']""", 1)).alias("img"))
-    j = base.join(ld, "doc_id", "left")
-    return j.select(
-        "doc_id", "site", "url", "fetched_at",
-        F.coalesce("ld_name", "og_title", "h1", slug_title(url_handle(F.col("url")))).alias("title"),
-        F.coalesce("ld_price", "meta_price", "now").alias("price"),
-        F.col("was").alias("old_price"),
-        F.coalesce("og_image", "img").alias("image"),
-        F.col("ld_brand").alias("brand"),
-        F.col("ld_availability").alias("availability"))
+        _blank_null(_inner_text(F.regexp_extract("body", r"(?is)<h1[^>]*>(.*?)</h1>", 1))).alias("heading"),
+        _blank_null(_meta("product:price:amount")).alias("meta_price"), marked("price--now").alias("now"),
+        marked("price--old|old-price").alias("was"), parse_price_text(_blank_null(saved)).alias("saved"),
+        marked("discount|badge").alias("badge"),
+        F.coalesce(_blank_null(_meta("og:image")), _blank_null(F.regexp_extract("body", r"""<img[^>]*src\s*=\s*["']([^"']*)["']""", 1))).alias("image"))
+    rows = read.join(facts, "doc_id", "left").join(specs, "doc_id", "left").join(crumbs, "doc_id", "left")
+    price = F.coalesce("ld_price", "meta_price", "now")
+    fields = {
+        "title": F.coalesce("ld_name", "og_title", "heading", slug_title(url_handle(F.col("url")))),
+        "product_current_price": price,
+        "product_old_price": F.coalesce(F.col("was"), (parse_price_text(price) + F.col("saved")).cast("string")),
+        "product_discount": F.col("badge"), "product_url": F.col("url"), "product_image_url": resolve_url(F.col("image"), F.col("url")),
+        "product_availability": F.col("ld_availability"), "product_category": F.col("root"), "product_subcategory": F.col("second"),
+        "product_weight": F.col("spec_weight"), "product_brand": F.coalesce("ld_brand", "spec_brand"),
+        "product_ram": F.col("spec_ram"), "product_storage": F.col("spec_storage"),
+    }
+    return contract_listings(rows, fields)
+
+
+def contract_listings(rows: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """``doc_id``, ``site`` and the 18 contract fields; the site sells what names no other seller."""
+    fields = fields | {
+        "product_seller": F.coalesce(fields.get("product_seller", F.lit(None)), "site"),
+        "scraping_time": F.date_format(F.to_utc_timestamp("fetched_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "timestamp_timezone": F.lit("UTC"),
+    }
+    return rows.select("doc_id", "site", *(fields.get(c, F.lit(None)).cast("string").alias(c) for c in CONTRACT_FIELDS))

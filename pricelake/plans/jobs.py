@@ -15,7 +15,7 @@ from pricelake.functions.text import class_key, name_key, normalize_label, strip
 from pricelake.operators import imputation, temporal
 from pricelake.plans import analytics, marts as marts_mod, silver
 from pricelake.plans.context import HOLIDAY_COUNTRY, ListingContext
-from pricelake.session import new_shared_path
+from pricelake.session import materialize, new_shared_path
 from pricelake.sources import config, listings as listings_src
 
 # ---------------------------------------------------------------- sources and contract
@@ -26,9 +26,14 @@ def conform_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings_src.conform_contract(ListingContext.of(spark, tables_dir).listings)
 
 
-def validate_listing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivered file: rows, rows lacking URL or current price, and whether it passes."""
-    return listings_src.validate_listing_files(ListingContext.of(spark, tables_dir).listings)
+def validate_listing_files(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Per delivered file: rows, rows lacking URL or current price, and whether it passes.
+
+    With ``strict`` the run stops if a file fails."""
+    listings = ListingContext.of(spark, tables_dir).listings
+    if strict:
+        listings_src.require_valid_files(listings)
+    return listings_src.validate_listing_files(listings)
 
 
 def seller_profile_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,8 +160,11 @@ def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temporal.add_time_features(rows)
 
 
-def batch_silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole batch cleaning job: every listing into the 71-column staging table."""
+def batch_silver_load(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """The whole batch job: validate the files, clean every listing and store the 71-column staging table.
+
+    With ``strict`` a file that fails its validation stops the run."""
+    validate_listing_files(spark, tables_dir, strict)
     return silver.published_staging(ListingContext.of(spark, tables_dir).staging)
 
 
@@ -859,27 +867,24 @@ def dictionary_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand per distinct (title, vendor): vendor unless generic, else the longest known brand in the title,
     else the title's first token.
 
-    Known brands are the matching forms of the brand column and the registry's
-    brand names.  Titles are cut into word n-grams (up to three words) and
-    equi-joined to that dictionary, so no pair of rows is compared.
+    Known brands are the matching forms of the brand column and the registry's brand names.
+    Titles are cut into runs of as many words as the longest brand has, and equi-joined to that
+    dictionary, so no pair of rows is compared.
     """
     from pricelake.functions.text import is_null_like, normalize_label
     from pricelake.operators.taxonomy import first_token_brand
     ctx = ListingContext.of(spark, tables_dir)
     l = ctx.listings
     generic = ("generic", "default vendor", "no brand", "brand", "vendor")
-    known = (l.select(normalize_label(F.col("product_brand")).alias("b")).filter(F.col("b").isNotNull())
-             .unionByName(spark.createDataFrame([(b,) for b in ctx.registry.brand_noise] or [("",)], "b string"))
-             .filter((F.col("b") != "") & ~F.col("b").isin(*generic)).distinct())
+    noise = ctx.table("taxonomy_rules").where("rule_set = 'brand_noise'").select(normalize_label("match").alias("b"))
+    known = materialize(l.select(normalize_label("product_brand").alias("b")).union(noise)
+                        .where((F.col("b") != "") & ~F.col("b").isin(*generic)).distinct(), "known-brands")
+    longest = known.agg(F.max(F.size(F.split("b", " ")))).first()[0] or 1
     pairs = l.select("title", F.col("product_brand").alias("vendor")).distinct()
-    titles_df = pairs.select("title").distinct().filter(F.col("title").isNotNull())
-    words = titles_df.select("title", F.split(F.coalesce(normalize_label(F.col("title")), F.lit("")), " ").alias("w"))
-    grams = words.select("title", F.explode(F.array_distinct(F.flatten(F.array(
-        F.col("w"),
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size("w") - 2, F.lit(0))),
-                    lambda i: F.concat_ws(" ", F.slice("w", i + 1, 2))),
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size("w") - 3, F.lit(0))),
-                    lambda i: F.concat_ws(" ", F.slice("w", i + 1, 3))))))).alias("b"))
+    words = pairs.select("title").distinct().select("title", F.split(normalize_label("title"), " ").alias("w"))
+    runs = words.select("title", "w", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("n")).where("size(w) >= n")
+    grams = runs.select("title", F.explode(F.expr(
+        "array_distinct(transform(sequence(1, size(w) - n + 1), i -> concat_ws(' ', slice(w, i, n))))")).alias("b"))
     hits = grams.join(known, "b").groupBy("title").agg(
         F.max_by("b", F.struct(F.length("b"), F.col("b"))).alias("dict_brand"))
     v = normalize_label(F.col("vendor"))
@@ -890,56 +895,35 @@ def dictionary_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole extraction job: every stored page and payload to contract listings, validated and exported."""
+    """Whole extraction job: every stored page and payload to contract listings, validated and exported.
+
+    Listings without title, address or current price are returned with ``kept`` false and not
+    exported.  The extraction runs once; exports and the result read what it stored."""
     from pricelake.operators import extract
-    from pricelake.schemas import CONTRACT_FIELDS
     docs = _docs(spark, tables_dir)
-    site_of = docs.select("doc_id", "site", F.col("fetched_at"))
-    none = F.lit(None).cast("string")
+    sites = docs.select("doc_id", "site", "fetched_at")
 
-    def contract(df, **cols):
-        base = {c: none for c in CONTRACT_FIELDS}
-        base.update(cols)
-        return df.select("doc_id", *[F.coalesce(v.cast("string"), none).alias(k) for k, v in base.items()])
+    def listing(found: DataFrame, **fields) -> DataFrame:
+        columns = {("" if name == "title" else "product_") + name: F.col(c) if isinstance(c, str) else c for name, c in fields.items()}
+        return extract.contract_listings(found.join(sites, "doc_id"), columns)
 
+    stock = F.when(F.col("in_stock"), "in_stock").when(~F.col("in_stock"), "out_of_stock")
+    prices = {"current_price": "price", "old_price": "old_price"}
     parts = [
-        contract(extract.product_pages(docs), title=F.col("title"), product_current_price=F.col("price"),
-                 product_old_price=F.col("old_price"), product_url=F.col("url"), product_image_url=F.col("image"),
-                 product_brand=F.col("brand"), product_availability=F.col("availability")),
-        contract(extract.listing_cards(docs), title=F.col("name"), product_current_price=F.col("price"),
-                 product_old_price=F.col("old_price"), product_discount=F.col("badge"), product_url=F.col("url"),
-                 product_image_url=F.col("image")),
-        contract(extract.explode_variants(docs), title=F.col("title"), product_current_price=F.col("price"),
-                 product_old_price=F.col("old_price"), product_url=F.col("url"), product_image_url=F.col("image"),
-                 product_availability=F.when(F.col("in_stock"), "in_stock").when(~F.col("in_stock"), "out_of_stock"),
-                 product_brand=F.col("vendor"), product_category=F.col("product_type"),
-                 product_weight=F.when(F.col("weight_grams").isNotNull(),
-                                       F.concat(F.col("weight_grams").cast("bigint").cast("string"), F.lit("g")))),
-        contract(extract.price_range_items(docs), title=F.col("name"), product_current_price=F.col("price"),
-                 product_old_price=F.col("old_price"),
-                 product_discount=F.when(F.col("percent_off") > 0, F.concat(F.col("percent_off").cast("string"), F.lit("%"))),
-                 product_availability=F.when(F.col("in_stock"), "in_stock").otherwise("out_of_stock")),
-        contract(extract.embedded_products(docs), title=F.col("title"), product_current_price=F.col("price"),
-                 product_old_price=F.col("old_price"), product_image_url=F.col("image")),
-        contract(extract.menu_items(docs), title=F.col("name"), product_current_price=F.col("price"),
-                 product_old_price=F.col("old_price"), product_discount=F.col("discount"),
-                 product_image_url=F.col("image"), product_seller=F.col("store_name"),
-                 product_category=F.col("path")),
+        extract.product_pages(docs),
+        listing(extract.listing_cards(docs), title="name", **prices, discount="badge", url="url", image_url="image"),
+        listing(extract.explode_variants(docs), title="title", **prices, url="url", image_url="image", availability=stock, brand="vendor",
+                category="product_type", weight=F.concat(F.col("weight_grams").cast("bigint"), F.lit("g"))),
+        listing(extract.price_range_items(docs), title="name", **prices, availability=stock,
+                discount=F.when(F.col("percent_off") > 0, F.concat(F.col("percent_off"), F.lit("%")))),
+        listing(extract.embedded_products(docs), title="title", **prices, image_url="image"),
+        listing(extract.menu_items(docs), title="name", **prices, discount="discount", image_url="image", seller="store_name", category="path"),
     ]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rows = rows.join(site_of, "doc_id").withColumns({
-        "seller_slug": F.col("site"),
-        "product_seller": F.coalesce(F.col("product_seller"), F.col("site")),
-        "scraping_time": F.date_format(F.col("fetched_at"), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        "timestamp_timezone": F.lit("UTC"),
-    })
-    listings_out = rows.select("doc_id", "seller_slug", *CONTRACT_FIELDS)
+    complete = reduce(lambda a, b: a & b, (F.coalesce(strip_ws(c) != "", F.lit(False)) for c in ("title", "product_url", "product_current_price")))
+    stored = materialize(reduce(DataFrame.unionByName, parts).withColumn("kept", complete), "extracted-listings")
     target = out_dir or new_shared_path(spark, "extracted")
-    checked = listings_out.withColumn("kept", F.col("title").isNotNull() & F.col("product_current_price").isNotNull())
-    listings_src.export_listings(checked.filter("kept"), csv_path=f"{target}/csv", json_path=f"{target}/json")
-    return checked
+    listings_src.export_listings(stored.where("kept"), csv_path=f"{target}/csv", json_path=f"{target}/json")
+    return stored
 
 
 def learned_category_imputation(spark: SparkSession, tables_dir: str,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import blank_to_null, strip_ws
 from pricelake.schemas import CONTRACT_FIELDS
+from pricelake.session import materialize
 
 
 class ContractError(ValueError):
@@ -26,21 +29,22 @@ def require_contract_columns(df: DataFrame) -> None:
 
 
 def read_seller_files(spark: SparkSession, paths: list[str], multi_line: bool = False) -> DataFrame:
-    """Read headered CSV seller files as all-string columns.
+    """Read headered CSV seller files as all-string columns, each field by its name in the file's header.
 
-    Doubled quotes inside fields are honoured.  The seller is the folder name
-    of each file (``.../<seller>/<file>.csv``) and ``source_file`` is its path.
-    Missing contract columns are added as null; extra columns are ignored.
+    Columns may come in any order and extra ones are ignored; a file that lacks a contract column
+    stops the run.  ``paths`` are groups of files (folders or patterns) that share a header.  The
+    seller is the folder name of each file (``.../<seller>/<file>.csv``); ``source_file`` is its path.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multi_line).option("inferSchema", False)
-           .csv(paths))
-    raw = raw.withColumn("source_file", F.col("_metadata.file_path"))
-    cols = [F.col("source_file"),
-            F.regexp_extract("source_file", r"([^/]+)/[^/]+$", 1).alias("seller_slug")]
-    for c in CONTRACT_FIELDS:
-        cols.append((F.col(c) if c in raw.columns else F.lit(None)).cast("string").alias(c))
-    return raw.select(*cols)
+    def read(path: str) -> DataFrame:
+        rows = (spark.read.option("header", True).option("escape", '"').option("enforceSchema", False)
+                .option("multiLine", multi_line).csv(path))
+        missing = missing_contract_columns(rows)
+        if missing:
+            raise ContractError(f"{path} lacks contract columns: {', '.join(missing)}")
+        file = F.col("_metadata.file_path")
+        return rows.select(file.alias("source_file"), F.regexp_extract(file, r"([^/]+)/[^/]+$", 1).alias("seller_slug"), *CONTRACT_FIELDS)
+
+    return reduce(DataFrame.unionByName, map(read, paths))
 
 
 def conform_contract(listings: DataFrame) -> DataFrame:
@@ -89,13 +93,14 @@ GROUP BY source_file
 """
 
 
-def assert_files_valid(report: DataFrame, max_named: int = 50) -> None:
-    """Fail the run, naming files with invalid rows (up to ``max_named`` of them)."""
-    bad = report.filter(~F.col("passed")).select("source_file", "invalid_rows")
-    names = [f"{r.source_file} ({r.invalid_rows} invalid rows)"
-             for r in bad.orderBy("source_file").limit(max_named).collect()]
-    if names:
-        raise ContractError("listing files failed validation: " + "; ".join(names))
+def require_valid_files(listings: DataFrame) -> None:
+    """Stop the run if any file fails its validation.
+
+    The names of all failing files go to a table, which the error names."""
+    bad = materialize(validate_listing_files(listings).where("not passed"), "failed-files")
+    count = bad.count()
+    if count:
+        raise ContractError(f"{count} listing files failed validation; they are listed in {bad.inputFiles()[0].rsplit('/', 1)[0]}")
 
 
 def export_listings(df: DataFrame, csv_path: str | None = None, json_path: str | None = None,

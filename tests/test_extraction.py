@@ -1,10 +1,14 @@
 """Links, titles and units on small hand-written inputs."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from pricelake.functions import titles
 from pricelake.operators import extract, pricing
+from pricelake.plans import jobs
+from pricelake.sources import listings
 
 
 @pytest.mark.parametrize(("href", "wanted"), [
@@ -51,3 +55,47 @@ def test_units_of_weight_texts_and_titles(spark, weight, title, wanted):
     df = spark.createDataFrame([(weight, title)], "product_weight string, title string")
     row = pricing.add_units(df).first()
     assert (row.measuring_unit, row.weight_value, row.count_value) == wanted
+
+
+def test_seller_files_are_read_by_header(spark, tmp_path):
+    fields = list(listings.CONTRACT_FIELDS)
+    for seller, order in (("a", fields), ("b", fields[::-1] + ["extra"])):
+        (tmp_path / seller).mkdir()
+        (tmp_path / seller / "x.csv").write_text(",".join(order) + "\n" + ",".join(f"{seller} {f}" for f in order) + "\n")
+    rows = listings.read_seller_files(spark, [f"{tmp_path}/a", f"{tmp_path}/b"]).collect()
+    assert {(r.seller_slug, *(r[f] for f in fields)) for r in rows} == {(s, *(f"{s} {f}" for f in fields)) for s in "ab"}
+    (tmp_path / "b" / "x.csv").write_text("title\nx\n")
+    with pytest.raises(listings.ContractError, match="product_url"):
+        listings.read_seller_files(spark, [f"{tmp_path}/b"])
+
+
+def test_failing_files_stop_a_strict_run(spark, odd):
+    with pytest.raises(listings.ContractError, match="failed validation"):
+        jobs.validate_listing_files(spark, odd, strict=True)
+
+
+def test_product_page_becomes_a_contract_listing(spark):
+    body = ('<meta property="og:title" content="Tea &amp; Co"><ul class="breadcrumb"><li>Home</li><li>Grocery</li><li>Tea</li></ul>'
+            '<h1>Tea</h1><span class="price--now">EGP 90</span><span class="discount-badge">-10%</span><p>Save 10</p><img src="/i.jpg">'
+            "<table><tr><th>Brand</th><td>Ruvex</td></tr></table>")
+    docs = spark.createDataFrame([(1, "s", "https://s.example/product/tea", "product_page", 200, dt.datetime(2026, 1, 1), body)],
+                                 "doc_id long, site string, url string, doc_type string, http_status int, fetched_at timestamp, body string")
+    row = extract.product_pages(docs).first()
+    assert (row.title, row.product_current_price, row.product_old_price, row.product_discount, row.product_category) == (
+        "Tea & Co", "EGP 90", "100.0", "-10%", "Grocery")
+    assert (row.product_image_url, row.product_brand, row.product_seller) == ("https://s.example/i.jpg", "Ruvex", "s")
+
+
+def test_extraction_keeps_only_complete_listings(spark, odd, tmp_path):
+    found = jobs.extract_listings(spark, odd, f"{tmp_path}/out")
+    kept = found.where("kept")
+    assert kept.where("product_url is null or title is null").isEmpty()
+    assert spark.read.json(f"{tmp_path}/out/json").count() == kept.count() > 0
+
+
+def test_brands_of_any_length_are_found_in_titles(spark, tmp_path):
+    spark.createDataFrame([("x", "New Old North River Tea 5g", None), ("x", "Cup", "new old north river"), ("x", "Plain mug", None)],
+                          "source_file string, title string, product_brand string").write.parquet(f"{tmp_path}/listings.parquet")
+    spark.createDataFrame([], "rule_set string, position int, match string, target string").write.parquet(f"{tmp_path}/taxonomy_rules.parquet")
+    found = {r.title: r.brand for r in jobs.dictionary_brand(spark, str(tmp_path)).collect()}
+    assert found["New Old North River Tea 5g"] == "New Old North River"
