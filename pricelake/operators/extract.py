@@ -89,17 +89,19 @@ def resolve_url(href: Column, base: Column) -> Column:
     """Resolve a link against the page address as browsers do; an empty link or a bare fragment is the page itself."""
     h = F.trim(href)
     page = F.regexp_extract(base, r"^([^?#]*)", 1)
+    folder = F.regexp_extract(base, r"^([^:/?#]*://[^/?#]*(?:/(?:[^?#]*/)?)?)", 1)
     full = (F.when(h.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), h)
             .when(h.startswith("//"), F.concat(F.regexp_extract(base, r"^([^:/]*:)", 1), h))
             .when(h.startswith("/"), F.concat(origin_of(base), h))
             .when((h == "") | h.startswith("#"), F.concat(F.regexp_extract(base, r"^([^#]*)", 1), h))
             .when(h.startswith("?"), F.concat(page, h))
-            .otherwise(F.concat(origin_of(base), F.coalesce(
-                F.nullif(F.regexp_extract(F.substr(page, F.length(origin_of(base)) + 1), r"^(.*/)", 1), F.lit("")), F.lit("/")), h)))
-    origin = origin_of(full)
-    path = F.regexp_extract(F.substr(full, F.length(origin) + 1), r"^([^?#]*)", 1)
-    rest = F.substr(full, F.length(origin) + F.length(path) + 1)
-    return F.when(origin == "", full).otherwise(F.concat(origin, without_dot_segments(path), rest))
+            .otherwise(F.concat(F.regexp_replace(folder, "/$", ""), F.lit("/"), h)))
+
+    def tidy(url: Column) -> Column:
+        origin, path, rest = (F.regexp_extract(url, r"^([^:/?#]*://[^/?#]*)(/[^?#]*)(.*)$", i) for i in (1, 2, 3))
+        return F.when(url.rlike(r"^[^?#]*://[^?#]*/\."), F.concat(origin, without_dot_segments(path), rest)).otherwise(url)
+
+    return F.transform(F.array(full), tidy)[0]  # so that the link is resolved once
 
 
 def drop_fragment_and_utm(url: Column) -> Column:

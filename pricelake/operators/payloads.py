@@ -60,9 +60,11 @@ def configured_listings(responses: DataFrame, fields: DataFrame, most_sources: i
     items = by_site("items", lambda r: member("body", r.source, "array<variant>"))
     rows = parsed.select("response_id", "site", "url", "fetched_at", F.posexplode(items.cast("array<variant>")).alias("place", "item"))
     rows = rows.withColumn("attributes", member("item", "custom_attributes", ATTRIBUTES))
-    values = {f: by_site(f, read_field).cast("string") for f in CONTRACT_FIELDS}
-    values |= {f: F.when(values[f].isNotNull(), resolve_url(values[f], F.col("url"))) for f in LINKS}
-    values["product_seller"] = F.coalesce(values["product_seller"], "site")
-    values["scraping_time"] = F.date_format(F.to_utc_timestamp("fetched_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    values["timestamp_timezone"] = F.lit("UTC")
-    return rows.select("response_id", "site", "place", *(v.alias(f) for f, v in values.items()))
+    rows = rows.withColumns({f: by_site(f, read_field).cast("string") for f in CONTRACT_FIELDS})
+    for field in LINKS:
+        rows = rows.withColumn(field, F.when(F.col(field).isNotNull(), resolve_url(F.col(field), F.col("url"))))
+    return rows.withColumns({
+        "product_seller": F.coalesce("product_seller", "site"),
+        "scraping_time": F.date_format(F.to_utc_timestamp("fetched_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "timestamp_timezone": F.lit("UTC"),
+    }).select("response_id", "site", "place", *CONTRACT_FIELDS)
