@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -209,24 +210,19 @@ def date_bounds(fact: DataFrame) -> DataFrame:
 
 
 def _rank_lists(df: DataFrame, label_cols: list[str], specs) -> DataFrame:
-    """Rank a small aggregate by several metrics in one pass and stack the top rows of each list.
+    """The top rows of several rankings, stacked.
 
-    ``specs`` are (ranking, value column, ascending, limit, filter).  The input
-    is one row per category or seller, so every window runs over a bounded set.
+    ``specs`` are (ranking, value column, ascending, limit, filter).  Each list is a sort with a
+    limit, of which every task keeps no more rows than the list has; only those are numbered.
     """
-    ranked = df
+    lists = []
     for name, value_col, ascending, limit, cond in specs:
-        v = F.col(value_col) if ascending else -F.col(value_col)
-        order = [v.asc_nulls_last()] + [F.asc(c) for c in label_cols]
-        keep = F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
-        w = Window.partitionBy(keep.alias("_k")).orderBy(*order)
-        ranked = ranked.withColumn(f"_r_{name}", F.when(keep, F.row_number().over(w)))
-    entries = F.array(*[F.struct(F.lit(name).alias("ranking"), F.col(f"_r_{name}").alias("rank"),
-                                 F.col(value_col).cast("double").alias("value"), F.lit(limit).alias("lim"))
-                        for name, value_col, _, limit, _ in specs])
-    out = ranked.select(*label_cols, F.explode(entries).alias("e")).select("e.ranking", "e.rank", *label_cols,
-                                                                           "e.value", "e.lim")
-    return out.filter(F.col("rank").isNotNull() & (F.col("rank") <= F.col("lim"))).drop("lim")
+        value = F.col(value_col) if ascending else -F.col(value_col)
+        order = [value.asc_nulls_last(), *(F.asc(c) for c in label_cols)]
+        top = df.where(F.lit(True) if cond is None else cond).orderBy(*order).limit(limit)
+        lists.append(top.select(F.lit(name).alias("ranking"), F.row_number().over(Window.orderBy(*order)).alias("rank"),
+                                *label_cols, F.col(value_col).cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, lists)
 
 
 def category_rankings(cats: DataFrame) -> DataFrame:

@@ -938,7 +938,7 @@ def learned_category_imputation(spark: SparkSession, tables_dir: str,
     """
     ctx = ListingContext.of(spark, tables_dir)
     rows = _row_attributes(ctx).withColumn("key", imputation.lookup_key_for("category", F.col("title")))
-    rows = rows.filter(F.col("key") != "")
+    rows = materialize(rows.filter(F.col("key") != "").select("key", "category").distinct(), "category-keys")
     resolved = F.col("category").isNotNull() & ~F.col("category").isin(*catch_all)
     labelled = rows.filter(resolved).select("key", "category").distinct()
     unresolved = rows.filter(~resolved).select("key").distinct()
