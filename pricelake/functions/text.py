@@ -74,11 +74,6 @@ def null_if_null_like(c) -> Column:
     return F.when(~is_null_like(c), c)
 
 
-def clean_text(c) -> Column:
-    """Stripped text, or null when it is null-like."""
-    return F.when(~is_null_like(c), strip_ws(c))
-
-
 def plain_number(c) -> Column:
     """Read trimmed text as a plain decimal number; null-like or other text gives null."""
     s = strip_ws(c)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelake.functions.text import parse_price_text, strip_ws
+from pricelake.functions.text import parse_price_text
 from pricelake.functions.titles import slug_title, url_handle
 from pricelake.schemas import CONTRACT_FIELDS
 

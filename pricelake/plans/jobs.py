@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.text import class_key, name_key, normalize_label, strip_ws
 from pricelake.operators import imputation, temporal
-from pricelake.plans import analytics, marts as marts_mod, silver
+from pricelake.plans import analytics, silver
 from pricelake.plans.context import HOLIDAY_COUNTRY, ListingContext
 from pricelake.session import materialize, new_shared_path
 from pricelake.sources import config, listings as listings_src
