@@ -63,7 +63,7 @@ def pattern_spans(text: str) -> list[sp.Span]:
     """All matches of the fixed patterns that pass their checks."""
     found = list(emails(text))
     found += [("ip", *m.span()) for m in IP.finditer(text)
-              if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+              if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 12 <= len(digits) <= 19 and luhn(digits):

@@ -34,7 +34,7 @@ def test_patterns_equal_plain_search():
         assert personal_data.pattern_spans(text) == spans.in_order(plain, personal_data.KINDS), repr(text)
 
 
-@pytest.mark.parametrize("text", ["1" * 200_000, "@" * 100_000, "a@" * 50_000, "1." * 60_000, "+1 " * 50_000, "x" * 200_000, "+1" + " " * 99_999])
+@pytest.mark.parametrize("text", ["1" * 200_000, "@" * 100_000, "a@" * 50_000, "1." * 60_000, "+1 " * 50_000, "x" * 200_000, "0" * 9_000 + "1.2.3.4", "+1" + " " * 99_999])
 def test_long_texts_take_linear_time(text):
     personal_data.personal_spans([text], None)
     personal_data.Graph().add(text)
