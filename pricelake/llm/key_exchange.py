@@ -3,7 +3,7 @@
 Every text becomes a sequence of 64-bit keys.  Each block of texts settles its own repeats and
 sends only the first place of each key on, so a part that most documents share does not pile up
 in one task.  Keys travel as arrays, one row per block and bucket; a bucket is a slice of the
-key space, and there are as many as shuffle partitions.  Answers go back the same way, by slices
+key space, and each shuffle partition gets several.  Answers go back the same way, by slices
 of the documents.
 """
 
@@ -33,6 +33,11 @@ def lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
 
 
+def slice_count(df: DataFrame) -> int:
+    """Several slices for each shuffle partition, so that partitions come out even."""
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_of(hashes: np.ndarray, slices: int) -> np.ndarray:
     """Which of equal slices of the hash space each hash is in."""
     return ((hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int32)
@@ -67,7 +72,7 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
 
     ``keys_of`` turns a block's bytes and text offsets into keys and the texts' first keys.  Places
     count from 0 within a document and come in rising order; documents without any are left out."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = slice_count(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tb.blocks(batches):
@@ -111,6 +116,6 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
         begin = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[:len(doc)])
         yield pa.RecordBatch.from_arrays([pa.array(doc[begin]), lists(place, np.append(begin, len(doc)))], ["doc_id", "places"])
 
-    sent = docs.select("doc_id", "text").mapInArrow(send, SCHEMA).repartition(buckets, "bucket")
-    met = sent.mapInArrow(meet, "bucket int, docs array<bigint>, places array<int>").repartition(buckets, "bucket")
+    sent = docs.select("doc_id", "text").mapInArrow(send, SCHEMA).repartition("bucket")
+    met = sent.mapInArrow(meet, "bucket int, docs array<bigint>, places array<int>").repartition("bucket")
     return met.mapInArrow(gather, "doc_id bigint, places array<int>")

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm import text_blocks as tb
-from pricelake.llm.key_exchange import groups, repeated_parts
+from pricelake.llm.key_exchange import groups, repeated_parts, slice_count, slice_of
 from pricelake.llm.sentence_spans import sliding_min
 from pricelake.session import materialize
 
@@ -63,7 +63,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     new = np.append(True, (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1))[:len(place)]
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(place)) - 1
-    return place[first], start[first], start[last], hashes[place[first]]
+    # Anchors have low hashes by choice; mixed again, they spread over all slices.
+    return place[first], start[first], start[last], tb.mix(hashes[place[first]])
 
 
 def anchor_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +138,7 @@ def send_runs(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[pa.Rec
         chosen = base[text] + listed.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         doc, raw = batch["doc_id"].to_numpy()[text], data.tobytes()
         place, start, end, zero = place[chosen], start[chosen], end[chosen], offsets[text]
-        part = ((hashes[chosen] >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+        part = slice_of(hashes[chosen], slices)
         fronts = [raw[a:b].rjust(REACH, b"\0") for a, b in zip(start.tolist(), place.tolist())]
         suffixes = [raw[a:b] for a, b in zip(place.tolist(), (end + LENGTH).tolist())]
         seen: dict[tuple[bytes, bytes, int], int] = {}
@@ -226,7 +227,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``spans``: flattened, sorted, disjoint byte ranges to remove.
 
     ``text`` stays only where there are spans; ``n_bytes`` and ``digest`` (SHA-256) tell of the whole text."""
-    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slice_count(docs)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     digests = materialize(docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("n_bytes")), "digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
@@ -235,7 +236,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     marks = repeated_parts(docs, anchor_keys, later_only=False).select("doc_id", "places", F.lit(False).alias("copy")).unionByName(
         copies, allowMissingColumns=True).groupBy("doc_id").agg(F.max("places").alias("places"), F.max("copy").alias("copy"))
     texts = materialize(docs.join(marks, "doc_id").where("not copy").select("doc_id", "text", "places"), "repeats")
-    spans = (texts.mapInArrow(lambda batches: send_runs(batches, slices), RUN_SCHEMA).repartition(slices, "slice")
+    spans = (texts.mapInArrow(lambda batches: send_runs(batches, slices), RUN_SCHEMA).repartition("slice")
              .mapInArrow(merge_slices, SPAN_SCHEMA).groupBy("doc_id")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
     return (digests.join(copies, "doc_id", "left").join(texts.drop("places").join(spans, "doc_id"), "doc_id", "left"))
