@@ -95,7 +95,7 @@ def signatures(hashes: np.ndarray, text: np.ndarray, weights: np.ndarray, texts:
 
 def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document with words: one key per band of its signature."""
-    for batch in tb.blocks(batches, block_bytes=tb.BLOCK_BYTES // 4):
+    for batch in tb.blocks(batches, block_bytes=tb.BLOCK_BYTES // 2):
         hashes, text, counts = distinct_counts(*shingles(batch["text"]))
         weights = 1 + np.log2(counts).astype(np.int64)
         earliest = signatures(hashes, text, weights, batch.num_rows, BANDS * ROWS)

@@ -30,6 +30,7 @@ from pricelake.llm import text_blocks as tb
 
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
+BLOCK_IDS = 1 << 19  # decoded at a time
 MODEL_FILE = "piece_bpe_32k.model"
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -212,7 +213,7 @@ def decode(rows: DataFrame, model: bytes, ids: str = "ids", name: str = "decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(shared.value)
-        for batch in batches:
+        for batch in (x for b in batches for x in tb.slices(b, pc.list_value_length(b[ids]), BLOCK_IDS)):
             lists = pc.fill_null(batch[ids], [])
             first = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
             texts = codec.decode(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), first.astype(np.int64))

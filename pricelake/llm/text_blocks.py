@@ -16,23 +16,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+
+
+def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices whose rows' ``sizes`` (null: 0) add up to at most ``limit``, or single rows."""
+    totals = np.concatenate([[0], np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+    start = 0
+    while start < batch.num_rows:
+        end = int(np.searchsorted(totals, totals[start] + limit, "right")) - 1
+        end = min(max(end, start + 1), batch.num_rows)
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices whose ``column`` holds at most ``block_bytes`` (or one row)."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        totals = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        start = 0
-        while start < batch.num_rows:
-            end = int(np.searchsorted(totals, totals[start] + block_bytes, "right")) - 1
-            end = min(max(end, start + 1), batch.num_rows)
-            yield batch.slice(start, end - start)
-            start = end
+        yield from slices(batch, pc.binary_length(batch[column]), block_bytes)
 
 
 def free_name(df: DataFrame, name: str) -> str:
