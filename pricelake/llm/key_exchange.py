@@ -1,8 +1,8 @@
 """Find hashed parts that occur in several places of a corpus.
 
 Every text becomes a sequence of 64-bit keys.  Each block of texts settles its own repeats and
-sends only the first place of each key on, so a part that most documents share does not pile up
-in one task.  Keys travel as arrays, one row per block and bucket; a bucket is a slice of the
+sends only the first place of each key on, with a note whether it was repeated there, so a part
+that most documents share does not pile up in one task.  Keys travel as arrays, one row per block and bucket; a bucket is a slice of the
 key space, and each shuffle partition gets several.  Answers go back the same way, by slices
 of the documents.
 """
@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pricelake.llm import text_blocks as tb
 
 KeysOf = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-COLUMNS = ["bucket", "settled", "keys", "docs", "places", "texts"]
-SCHEMA = "bucket int, settled boolean, keys array<bigint>, docs array<bigint>, places array<int>, texts array<bigint>"
+COLUMNS = ["bucket", "settled", "keys", "docs", "places", "texts", "shared"]
+SCHEMA = ("bucket int, settled boolean, keys array<bigint>, docs array<bigint>, places array<int>, texts array<bigint>, "
+          "shared array<boolean>")
 ARROW = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("keys", pa.list_(pa.int64())),
-                   ("docs", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("texts", pa.list_(pa.int64()))])
+                   ("docs", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("texts", pa.list_(pa.int64())),
+                   ("shared", pa.list_(pa.bool_()))])
 
 
 def flat(column: pa.ChunkedArray) -> np.ndarray:
@@ -50,12 +52,12 @@ def groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
 
 
-def marked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, texts: np.ndarray,
+def marked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, texts: np.ndarray, shared: np.ndarray,
            later_only: bool) -> tuple[np.ndarray, np.ndarray]:
     """Indices of the repeated parts, and of the first place of every key.
 
     With ``later_only`` all places but the first are repeated.  Otherwise all places of a key
-    are, unless they are the same place of equal texts."""
+    are, unless they are the same place of equal texts and none is known as ``shared`` with others."""
     order, begin = groups(keys, docs, places)
     sizes = np.diff(np.append(begin, len(keys)))
     if later_only:
@@ -63,7 +65,7 @@ def marked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, texts: np.nda
         repeated[begin] = False
     else:
         same = (texts[order] == np.repeat(texts[order[begin]], sizes)) & (places[order] == np.repeat(places[order[begin]], sizes))
-        repeated = np.repeat(np.add.reduceat(~same, begin) > 0 if len(begin) else same[:0], sizes)
+        repeated = np.repeat(np.add.reduceat(~same | shared[order], begin) > 0 if len(begin) else same[:0], sizes)
     return order[repeated], order[begin]
 
 
@@ -81,8 +83,10 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
             text = np.repeat(np.arange(batch.num_rows), np.diff(first))
             places = (np.arange(len(keys)) - first[text]).astype(np.int32)
             whole = tb.range_hashes(tb.prefix_hashes(tb.BYTE_VALUES[data]), offsets[:-1], offsets[1:]).view(np.int64)
-            columns = keys, batch["doc_id"].to_numpy()[text], places, whole[text]
+            shared = np.zeros(len(keys), bool)
+            columns = keys, batch["doc_id"].to_numpy()[text], places, whole[text], shared
             repeated, heads = marked(*columns, later_only)
+            shared[repeated] = True
             for settled, chosen in ((True, repeated), (False, heads)):
                 bucket = slice_of(tb.mix(columns[1][chosen].view(np.uint64)) if settled else keys[chosen], buckets)
                 order, begin = groups(bucket, chosen)
@@ -95,8 +99,8 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=ARROW) for b in batches], ARROW)
         known, rows = rows.filter(rows["settled"]), rows.filter(pc.invert(rows["settled"]))
-        keys, doc, place, text = (flat(rows[c]) for c in COLUMNS[2:])
-        repeated, _ = marked(keys, doc, place, text, later_only)
+        keys, doc, place, text, shared = (flat(rows[c]) for c in COLUMNS[2:])
+        repeated, _ = marked(keys, doc, place, text, shared, later_only)
         doc = np.concatenate([doc[repeated], flat(known["docs"])])
         place = np.concatenate([place[repeated], flat(known["places"])])
         bucket = slice_of(tb.mix(doc.view(np.uint64)), buckets)

@@ -53,3 +53,12 @@ def test_equals_plain_search(spark):
     found = {r.doc_id: tuple(r[c] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")) for r in sm.remove_repeats(docs).collect()}
     assert found == expected(rows)
     assert sm.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_quote_of_a_text_whose_copies_lie_in_other_partitions(spark):
+    rng = random.Random(5)
+    text, frame = ("".join(rng.choices("abcdefgh ", k=n)) for n in (600, 300))
+    rows = [(1, text), (50, text), (60, frame[:150] + text[200:420] + frame[150:])]
+    parts = spark.sparkContext.parallelize([rows[:1], rows[1:]], 2).flatMap(list)
+    found = sm.remove_repeats(spark.createDataFrame(parts, "doc_id long, text string")).collect()
+    assert {r.doc_id: tuple(r[c] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")) for r in found} == expected(rows)
