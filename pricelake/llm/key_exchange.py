@@ -56,13 +56,14 @@ def marked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, texts: np.nda
            later_only: bool) -> tuple[np.ndarray, np.ndarray]:
     """Indices of the repeated parts, and of the first place of every key.
 
-    With ``later_only`` all places but the first are repeated.  Otherwise all places of a key
+    With ``later_only`` all places but the first are repeated; entries with the same document and
+    place are one place.  Otherwise all places of a key
     are, unless they are the same place of equal texts and none is known as ``shared`` with others."""
     order, begin = groups(keys, docs, places)
     sizes = np.diff(np.append(begin, len(keys)))
     if later_only:
-        repeated = np.ones(len(keys), bool)
-        repeated[begin] = False
+        head = np.repeat(order[begin], sizes)
+        repeated = (docs[order] != docs[head]) | (places[order] != places[head])
     else:
         same = (texts[order] == np.repeat(texts[order[begin]], sizes)) & (places[order] == np.repeat(places[order[begin]], sizes))
         repeated = np.repeat(np.add.reduceat(~same | shared[order], begin) > 0 if len(begin) else same[:0], sizes)

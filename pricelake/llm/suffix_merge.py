@@ -18,7 +18,8 @@ suffixes that start at anchors, each with the bytes in front of it that its stri
 
 Copies of a whole text are settled by their digest before step 2.
 
-Defined results: null and empty texts have no bytes; texts shorter than ``LENGTH`` keep all theirs.
+Defined results: null and empty texts have no bytes; texts shorter than ``LENGTH`` keep all theirs;
+rows with equal ``doc_id`` and text count as one, and each of them gets its result.
 """
 
 from __future__ import annotations
@@ -232,10 +233,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     digests = materialize(docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("n_bytes")), "digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = digests.where(F.col("n_bytes") >= LENGTH).join(firsts, "digest").where("doc_id != first_id").select(
-        "doc_id", F.lit(True).alias("copy"))
+        "doc_id", F.lit(True).alias("copy")).distinct()
     marks = repeated_parts(docs, anchor_keys, later_only=False).select("doc_id", "places", F.lit(False).alias("copy")).unionByName(
         copies, allowMissingColumns=True).groupBy("doc_id").agg(F.max("places").alias("places"), F.max("copy").alias("copy"))
-    texts = materialize(docs.join(marks, "doc_id").where("not copy").select("doc_id", "text", "places"), "repeats")
+    texts = materialize(docs.join(marks, "doc_id").where("not copy").select("doc_id", "text", "places")
+                        .dropDuplicates(["doc_id"]), "repeats")
     spans = (texts.mapInArrow(lambda batches: send_runs(batches, slices), RUN_SCHEMA).repartition("slice")
              .mapInArrow(merge_slices, SPAN_SCHEMA).groupBy("doc_id")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))

@@ -60,3 +60,13 @@ def test_passages_of_fifty_words_are_cut_and_clean_texts_stay(spark):
         rows += [(i, f"{prose(rng, 83)} {passage} {prose(rng, 70)}"), (i + 1, f"{prose(rng, 41)} {passage} {prose(rng, 33)}")]
     found = ss.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert all((r.spans.n_removed > 0) == (r.doc_id % 2 == 1) for r in found)
+
+
+def test_repeated_rows_count_as_one(spark):
+    rng = random.Random(8)
+    passage = prose(rng, 60)
+    rows = [(1, f"{prose(rng, 40)} {passage}"), (2, f"{passage} {prose(rng, 40)}"), (3, prose(rng, 80))]
+    for parts in (1, 6):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows + rows, parts), "doc_id long, text string")
+        found = [(r.doc_id, r.text, r.spans.n_sentences, r.spans.n_removed) for r in ss.remove_repeated_spans(docs).collect()]
+        assert sorted(found) == sorted(2 * [(i, *result) for i, result in expected(rows).items()])

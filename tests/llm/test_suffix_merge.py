@@ -62,3 +62,13 @@ def test_quote_of_a_text_whose_copies_lie_in_other_partitions(spark):
     parts = spark.sparkContext.parallelize([rows[:1], rows[1:]], 2).flatMap(list)
     found = sm.remove_repeats(spark.createDataFrame(parts, "doc_id long, text string")).collect()
     assert {r.doc_id: tuple(r[c] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")) for r in found} == expected(rows)
+
+
+def test_repeated_rows_count_as_one(spark):
+    rng = random.Random(6)
+    text, other = ("".join(rng.choices("abcdefgh ", k=n)) for n in (500, 200))
+    rows = [(1, text), (2, other + text[100:350]), (3, text)]
+    for parts in (1, 6):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows + rows, parts), "doc_id long, text string")
+        found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in sm.remove_repeats(docs).collect()]
+        assert sorted(found) == sorted(2 * [(i, *result) for i, result in expected(rows).items()])
