@@ -4,8 +4,9 @@ The fixed kinds are ``assign`` (a name such as password or token with a value),
 (access-key ids) and ``hex`` (long lower-case hexadecimal runs).  The fourth kind, ``guess``,
 looks at values after a wider set of credential words and estimates how many guesses they
 would take: the cheapest way to cut a value into known words, dates, repeats, keyboard or
-alphabet walks and single characters, found by dynamic programming.  Placeholders and everyday
-words stay cheap and are left alone.
+alphabet walks and single characters, found by dynamic programming.  Known words are common ones
+and those of the text outside such values and fixed kinds, so that no secret makes another, or
+itself, look known.  Placeholders and everyday words stay cheap and are left alone.
 
 Defined results: null and empty texts have no spans; a value that a fixed kind already covers
 is not reported again.  Costs and time grow linearly with a value's length.
@@ -109,17 +110,22 @@ def fixed_spans(text: str) -> Iterator[sp.Span]:
 
 def hard_values(text: str, taken: list[sp.Span], least_cost: float) -> Iterator[sp.Span]:
     """Values in credential context that take at least ``10 ** least_cost`` guesses."""
-    lower, known = text.lower(), None
+    lower = text.lower()
     if not any(word in lower for word in CONTEXT_WORDS):
         return
-    for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        if any(a < end and start < b for _, a, b in taken):
-            continue
-        if known is None:  # a guesser also tries the words around
-            nearby = set(re.findall(r"[^\W\d_]{3,24}", lower[:start] + " " + lower[end:]))
-            known = dict.fromkeys(nearby, log10(len(nearby) + 1)) | {w: 2.0 for w in COMMON_WORDS}
-        if guess_cost(m[1], known) >= least_cost:
+    values = [m.span(1) for m in CONTEXT.finditer(text)]
+    open_ = [(start, end) for start, end in values if not any(a < end and start < b for _, a, b in taken)]
+    if not open_:
+        return
+    # A guesser also tries the words around.
+    around, done = [], 0
+    for start, end in sorted(values + [(a, b) for _, a, b in taken]):
+        around.append(text[done:start])
+        done = max(done, end)
+    nearby = set(re.findall(r"[^\W\d_]{3,24}", " ".join([*around, text[done:]]).lower()))
+    known = dict.fromkeys(nearby, log10(len(nearby) + 1)) | {w: 2.0 for w in COMMON_WORDS}
+    for start, end in open_:
+        if guess_cost(text[start:end], known) >= least_cost:
             yield "guess", start, end
 
 

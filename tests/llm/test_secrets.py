@@ -49,6 +49,14 @@ def test_hard_values_in_context():
     assert [k for k, _ in found("pwd=" + "x7#Kp!v2Qz" * 9_000)] == ["guess"]
 
 
+def test_values_do_not_make_each_other_known():
+    first, second = ("guess", "qzkvhwxjrm"), ("guess", "tbnwpykcvd")
+    assert found("auth: qzkvhwxjrm\nlogin: tbnwpykcvd") == [first, second]
+    assert found("auth: qzkvhwxjrm\nlogin: qzkvhwxjrm\npin: tbnwpykcvd") == [first, first, second]
+    assert found("mytoken=qzkvhwxjrm\nlogin: qzkvhwxjrm") == [("assign", "token=qzkvhwxjrm"), first]
+    assert found("the marketplace accounts: login: marketplace, auth: accounts") == []
+
+
 def test_columns(spark):
     docs = spark.createDataFrame([(1, "a passwd=abcdef1", "s"), (2, None, None)], "doc_id long, text string, spans string")
     rows = secrets.find_secrets(docs).select("doc_id", spans.as_text(F.col("spans")).alias("s")).orderBy("doc_id").collect()
