@@ -11,7 +11,9 @@ small ones.
 Documents that agree in a whole band of coordinates share a bucket.  Bucket members are not
 compared in pairs.  Each round compares them with one pivot per bucket, the member that
 shares most buckets with others, unless both are in one class already.  Rounds go on with new
-pivots until one adds no link.  A link needs a similarity (shared runs over all runs, exact) of
+pivots until one adds no link.  Members that still share a bucket with another class are then
+joined on their rarest runs: similar texts share one among the few that may differ, so this finds
+every link that is left.  A link needs a similarity (shared runs over all runs, exact) of
 at least ``threshold``; classes are the connected components.
 
 Buckets, links and candidates grow with the corpus, so their joins with large tables always sort
@@ -152,6 +154,42 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
     return shared.drop("n").join(shared.groupBy("doc_id").agg(F.sum("n").alias("weight")), "doc_id")
 
 
+def verified(pairs: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose texts are similar."""
+    common = F.size(F.array_intersect("runs", "other"))
+    return materialize(
+        pairs.hint("merge").join(runs.withColumnRenamed("doc_id", "a"), "a").hint("merge")
+        .join(runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("other")), "b")
+        .where(common >= threshold * (F.size("runs") + F.size("other") - common)).select("a", "b"), "links")
+
+
+def rare_run_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of different ``root`` that hold all similar ones of the documents in ``sets``.
+
+    Runs have one order for all documents: those within one class first, then by frequency.  The first
+    run that two similar texts share comes early in both, as only runs that the other lacks precede it:
+    at most ``1 - threshold`` of a text's runs, and ``(1 - threshold) / (1 + threshold)`` of the smaller's."""
+    each = sets.select("doc_id", "root", F.explode("runs").alias("run"))
+    mixed = each.groupBy("run").agg(F.count("*").alias("n"), F.min("root").alias("r1"), F.max("root").alias("r2")).where(
+        "r1 != r2").select("run", "n")
+    ranked = each.join(mixed.hint("merge"), "run").groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("n", "run"))).alias("mixed"))
+    early = materialize(
+        sets.select("doc_id", "root", F.size("runs").alias("size")).join(ranked.hint("merge"), "doc_id")
+        .select("doc_id", "root", "size", (F.col("size") - F.size("mixed")).alias("before"), F.posexplode("mixed").alias("at", "of"))
+        .select("doc_id", "root", "size", F.col("of.run").alias("run"), (F.col("before") + F.col("at")).alias("rank"))
+        .where(F.col("rank") <= (1 - threshold) * F.col("size") + 1e-6), "early")
+    smaller = early.where(F.col("rank") <= (1 - threshold) / (1 + threshold) * F.col("size") + 1e-6).select(
+        "run", F.col("doc_id").alias("a"), F.col("root").alias("a_root"), F.col("size").alias("a_size"),
+        F.col("rank").alias("a_rank"))
+    # Behind the first run that two texts share, both must have as many runs left as similar texts share.
+    left = F.least(F.col("size") - F.col("rank"), F.col("a_size") - F.col("a_rank"))
+    return smaller.hint("merge").join(early, "run").where(
+        (F.col("root") != F.col("a_root")) & (F.col("a_size") <= F.col("size"))
+        & (left >= threshold / (1 + threshold) * (F.col("size") + F.col("a_size")) - 1e-6)).select(
+        F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+
+
 def similar_links(docs: DataFrame, bands: DataFrame, threshold: float) -> DataFrame:
     """Links (``a``, ``b``) that join all similar ones of the documents in ``bands``."""
     members = materialize(shared_buckets(bands).withColumn("root", F.col("doc_id")), "members")
@@ -165,19 +203,18 @@ def similar_links(docs: DataFrame, bands: DataFrame, threshold: float) -> DataFr
             "bucket", (-F.col("p.low")).alias("pivot"), F.col("p.root").alias("pivot_root"))
         pairs = members.join(pivots, "bucket").where("root != pivot_root").select(
             F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-        common = F.size(F.array_intersect("runs", "other"))
-        links = materialize(
-            pairs.hint("merge").join(runs.withColumnRenamed("doc_id", "a"), "a").hint("merge")
-            .join(runs.select(F.col("doc_id").alias("b"), F.col("runs").alias("other")), "b")
-            .where(common >= threshold * (F.size("runs") + F.size("other") - common)).select("a", "b"), "links")
+        links = verified(pairs, runs, threshold)
+        left = members.join(pivots, "bucket").where("doc_id != pivot").select("bucket", "doc_id", "weight", "root")
         if links.isEmpty():
             break
         found.append(links)
         roots = connected_components(reduce(DataFrame.union, found))
-        left = members.join(pivots, "bucket").where("doc_id != pivot").select("bucket", "doc_id", "weight")
-        members = materialize(left.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        members = materialize(left.drop("root").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                               .withColumn("root", F.coalesce("root", "doc_id")), "members")
-    return reduce(DataFrame.union, found, links)
+    several = left.groupBy("bucket").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 != r2")
+    rest = left.join(several.hint("merge"), "bucket").select("doc_id", "root").distinct()
+    sets = materialize(runs.join(rest.hint("merge"), "doc_id"), "rest")
+    return reduce(DataFrame.union, found, verified(rare_run_pairs(sets, threshold), runs, threshold))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

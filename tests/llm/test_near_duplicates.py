@@ -57,6 +57,20 @@ def test_classes_equal_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(found.values()))
 
 
+def test_similar_texts_behind_a_pivot_that_matches_nobody(spark):
+    rng = random.Random(3)
+    texts = {i: t for i, t in corpus(rng).items() if t and len(t) > 100}
+    alone = max(texts) + 1
+    texts[alone] = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    # One bucket holds all; the text that is like no other shares more buckets and becomes its pivot.
+    bands = spark.createDataFrame([(i, [0, 1, 2] if i == alone else [0, 1 + i % 2] if i < 2 else [0]) for i in texts],
+                                  "doc_id long, bands array<long>")
+    links = nd.similar_links(docs, bands, 0.8)
+    roots = {r.node: r.root for r in nd.connected_components(links).collect()}
+    assert {i: roots.get(i, i) for i in texts} == expected(texts)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_classes(docs).count() == 0
