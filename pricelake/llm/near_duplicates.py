@@ -1,11 +1,11 @@
-"""Near-duplicate documents: weighted dart signatures, banded joins, exact similarity.
+"""Near-duplicate documents: dart signatures, banded joins, exact similarity.
 
-A document is the set of its runs of ``SHINGLE`` words, each weighted by one plus the logarithm
-of its count.  Every unit of weight is a region at which the same darts are thrown in every
-document; a dart has a coordinate and an arrival time.  Time is cut into intervals that double
+A document is the set of its runs of ``SHINGLE`` words, each with weight one however often it
+occurs, as in the similarity that is checked.  Every unit of weight is a region at which the same
+darts are thrown in every document; a dart has a coordinate and an arrival time.  Time is cut into intervals that double
 in length, and a document takes darts interval by interval until each coordinate has one.  The
 earliest dart per coordinate is the signature: two documents agree in a coordinate with a
-probability equal to their weighted similarity, and large documents need no more darts than
+probability equal to their similarity, and large documents need no more darts than
 small ones.
 
 Documents that agree in a whole band of coordinates share a bucket.  Bucket members are not
@@ -98,9 +98,8 @@ def signatures(hashes: np.ndarray, text: np.ndarray, weights: np.ndarray, texts:
 def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document with words: one key per band of its signature."""
     for batch in tb.blocks(batches, block_bytes=tb.BLOCK_BYTES // 2):
-        hashes, text, counts = distinct_counts(*shingles(batch["text"]))
-        weights = 1 + np.log2(counts).astype(np.int64)
-        earliest = signatures(hashes, text, weights, batch.num_rows, BANDS * ROWS)
+        hashes, text, _ = distinct_counts(*shingles(batch["text"]))
+        earliest = signatures(hashes, text, np.ones(len(hashes), np.int64), batch.num_rows, BANDS * ROWS)
         keys = np.zeros((batch.num_rows, BANDS), np.uint64)
         for row in range(ROWS):
             keys = tb.mix(keys + earliest[:, row::ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64))

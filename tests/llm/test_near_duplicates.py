@@ -71,6 +71,13 @@ def test_similar_texts_behind_a_pivot_that_matches_nobody(spark):
     assert {i: roots.get(i, i) for i in texts} == expected(texts)
 
 
+def test_runs_count_once_however_often_they_occur(spark):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(200)) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts + [f"{t} {t}" for t in texts])), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in nd.near_duplicate_classes(docs).collect()} == {i: i % 12 for i in range(24)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_classes(docs).count() == 0
