@@ -6,6 +6,7 @@ from the stored tables; nothing is collected except bounded configuration.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ from pricelake.plans import analytics, silver
 from pricelake.plans.context import HOLIDAY_COUNTRY, ListingContext
 from pricelake.session import materialize, new_shared_path
 from pricelake.sources import config, listings as listings_src
+from pricelake.streaming import messages
+from pricelake.streaming.log import MessageLog
+
+LOG = logging.getLogger(__name__)
 
 # ---------------------------------------------------------------- sources and contract
 
@@ -160,11 +165,15 @@ def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temporal.add_time_features(rows)
 
 
-def batch_silver_load(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+def batch_silver_load(spark: SparkSession, tables_dir: str, strict: bool = False, report_path: str | None = None) -> DataFrame:
     """The whole batch job: validate the files, clean every listing and store the 71-column staging table.
 
-    With ``strict`` a file that fails its validation stops the run."""
-    validate_listing_files(spark, tables_dir, strict)
+    The validation result is stored at ``report_path`` and failing files are logged; with ``strict`` they stop the run."""
+    path = report_path or new_shared_path(spark, "file-validation")
+    validate_listing_files(spark, tables_dir, strict).write.parquet(path)
+    failed = spark.read.parquet(path).where("not passed").count()
+    if failed:
+        LOG.warning("%d delivered files fail validation; see %s", failed, path)
     return silver.published_staging(ListingContext.of(spark, tables_dir).staging)
 
 
@@ -440,63 +449,71 @@ def _log_path(tables_dir: str) -> str:
     return table_path(tables_dir, "listing_messages")
 
 
-def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_messages(spark: SparkSession, tables_dir: str, log: MessageLog | None = None) -> DataFrame:
     """Contract rows of every decodable message; the others are written to a quarantine table."""
-    from pricelake.streaming import messages
-    log = messages.read_message_log(spark, _log_path(tables_dir))
-    messages.quarantined_messages(log).write.parquet(new_shared_path(spark, "quarantine"))
-    return messages.decode_messages(log)
+    log = log or MessageLog(_log_path(tables_dir))
+    stored = log.read(spark)
+    messages.quarantined_messages(stored, log.codec).write.parquet(new_shared_path(spark, "quarantine"))
+    return messages.decode_messages(stored, log.codec)
 
 
-def publish_listing_messages(spark: SparkSession, tables_dir: str, sink: str | None = None,
-                             fmt: str = "parquet") -> DataFrame:
-    """Encode every row of the valid seller files as a message and publish it; count per file.
+def publish_listing_messages(spark: SparkSession, tables_dir: str, sink: MessageLog | str | None = None) -> DataFrame:
+    """Encode every row of the valid seller files as a message, publish it to ``sink`` and count per file.
 
-    Files failing validation publish nothing and are reported with 0 messages.  ``fmt`` names the sink format
-    (``kafka`` on a cluster with the connector; Parquet files otherwise).
-    """
-    from pricelake.streaming import messages
+    Files failing validation publish nothing and are reported with 0 messages.  Only the messages
+    of this run count, whatever the sink held before."""
     ctx = ListingContext.of(spark, tables_dir)
-    report = listings_src.validate_listing_files(ctx.listings)
-    good = report.filter(F.col("passed")).select("source_file")
-    rows = listings_src.conform_contract(ctx.listings).join(good, "source_file", "left_semi")
-    encoded = messages.encode_messages(rows)
-    target = sink or new_shared_path(spark, "published-messages")
-    encoded.select("key", "value", "source_file").write.format(fmt).mode("append").save(target)
-    published = spark.read.format(fmt).load(target).groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-    return report.join(published, "source_file", "left").select("source_file", F.coalesce("n", F.lit(0)).alias("messages"))
+    sink = MessageLog.of(sink or new_shared_path(spark, "published-messages"))
+    report = materialize(listings_src.validate_listing_files(ctx.listings), "file-validation")
+    counts = report.select("source_file", F.when(F.col("passed"), F.col("rows")).otherwise(0).alias("messages"))
+    rows = listings_src.conform_contract(ctx.listings).join(report.where("passed"), "source_file", "left_semi")
+    published, expected = sink.append(messages.encode_messages(rows, sink.codec)), counts.agg(F.sum("messages")).first()[0] or 0
+    if published != expected:
+        raise RuntimeError(f"published {published} of {expected} messages")
+    return counts
+
+
+def encode_binary_log(spark: SparkSession, tables_dir: str, log: MessageLog | str | None = None,
+                      sink: MessageLog | str | None = None) -> DataFrame:
+    """Rewrite a message log with binary records as values, and return the messages of this run.
+
+    They are added to ``sink``, a new folder if none is given, whose readers find them by
+    ``MessageLog(..., codec="binary")``."""
+    source = MessageLog.of(log or _log_path(tables_dir))
+    sink = MessageLog.of(sink or new_shared_path(spark, "binary-log"))
+    encoded = materialize(messages.binary_messages(source.read(spark), source.codec), "binary-messages")
+    LOG.info("%d messages written to %s", sink.append(encoded), sink.path or sink.format)
+    return encoded
+
 
+def stream_bronze(spark: SparkSession, tables_dir: str, log: MessageLog | str | None = None, out: str | None = None,
+                  run=messages.run_available) -> DataFrame:
+    """Decoded messages of the log, appended to the bronze table under ``out``; a later run goes on where this one ends.
 
-def stream_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.streaming import messages
-    return messages.stream_bronze(spark, _log_path(tables_dir), new_shared_path(spark, "bronze"))
+    ``run`` may be ``messages.run_until_idle`` for a stream that waits for more messages."""
+    return messages.stream_bronze(spark, log or _log_path(tables_dir), out or new_shared_path(spark, "bronze"), run)
 
 
 def stream_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.streaming import messages
     return messages.stream_seller_counts(spark, _log_path(tables_dir), new_shared_path(spark, "seller-counts"))
 
 
 def stream_hourly_seller_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.streaming import messages
     return messages.stream_hourly_seller_counts(spark, _log_path(tables_dir), new_shared_path(spark, "hourly-counts"),
                                                 ListingContext.of(spark, tables_dir).profiles)
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.streaming import messages
     return messages.stream_dedup_messages(spark, _log_path(tables_dir), new_shared_path(spark, "dedup-messages"))
 
 
 def stream_product_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pricelake.streaming import messages
     return messages.stream_product_state(spark, _log_path(tables_dir), new_shared_path(spark, "product-state"),
                                          ListingContext.of(spark, tables_dir).profiles)
 
 
 def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages through the cleaning chain into the silver and staging tables, per micro-batch."""
-    from pricelake.streaming import messages
     ctx = ListingContext.of(spark, tables_dir)
 
     def clean(batch: DataFrame) -> DataFrame:
@@ -513,7 +530,6 @@ def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the log twice from one checkpoint: the first run takes everything, the second nothing."""
-    from pricelake.streaming import messages
     out = new_shared_path(spark, "drain")
     counts = []
     for run in (1, 2):
