@@ -148,3 +148,51 @@ def parse_price_text(c, minor_units: bool = False) -> Column:
         dec = F.when(~raw.contains(".") & (dec >= 10000), dec / 100).otherwise(dec)
     value = F.round(dec, 2).cast("double")
     return F.when(value != 0, value)
+
+
+# ---------------------------------------------------------------- text read with the wrong character set
+
+def _windows_characters() -> dict[int, str]:
+    """The character that Windows-1252 reads for each byte from 80 up; the five open ones keep their number."""
+    open_bytes = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
+    return {b: chr(b) if b in open_bytes else bytes([b]).decode("cp1252") for b in range(0x80, 0x100)}
+
+
+_READ_AS = _windows_characters()
+
+
+def _read_bytes(*ranges: tuple[int, int]) -> str:
+    """A character class of what the bytes in ``ranges`` are read as."""
+    return "[" + "".join(f"\\x{{{ord(_READ_AS[b]):X}}}" for first, last in ranges for b in range(first, last + 1)) + "]"
+
+
+_NEXT = _read_bytes((0x80, 0xBF))
+# Every valid UTF-8 form of one character outside ASCII.
+_MISREAD = "|".join((
+    _read_bytes((0xC2, 0xDF)) + _NEXT,
+    _read_bytes((0xE0, 0xE0)) + _read_bytes((0xA0, 0xBF)) + _NEXT,
+    _read_bytes((0xE1, 0xEC), (0xEE, 0xEF)) + _NEXT + "{2}",
+    _read_bytes((0xED, 0xED)) + _read_bytes((0x80, 0x9F)) + _NEXT,
+    _read_bytes((0xF0, 0xF0)) + _read_bytes((0x90, 0xBF)) + _NEXT + "{2}",
+    _read_bytes((0xF1, 0xF3)) + _NEXT + "{3}",
+    _read_bytes((0xF4, 0xF4)) + _read_bytes((0x80, 0x8F)) + _NEXT + "{2}",
+))
+
+
+def is_misread(c) -> Column:
+    """Whether text holds UTF-8 that was read as Windows-1252."""
+    return F.coalesce(col_of(c).rlike(_MISREAD), F.lit(False))
+
+
+def repair_text(c) -> Column:
+    """Text in which UTF-8 that was read as Windows-1252 is restored, once, and all else stays as it is."""
+    text = col_of(c)
+    moved = {character: chr(byte) for byte, character in _READ_AS.items() if character != chr(byte)}
+
+    def restore(misread: Column) -> Column:
+        as_bytes = F.encode(F.translate(misread, "".join(moved), "".join(moved.values())), "ISO-8859-1")
+        return F.decode(as_bytes, "UTF-8")
+
+    pieces = F.zip_with(F.split(text, _MISREAD, -1), F.regexp_extract_all(text, F.lit(_MISREAD), F.lit(0)),
+                        lambda sound, misread: F.concat(sound, F.coalesce(restore(misread), F.lit(""))))
+    return F.when(is_misread(text), F.array_join(pieces, "")).otherwise(text)

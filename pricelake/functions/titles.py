@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelake.functions.text import col_of, parse_price_text, strip_ws
+from pricelake.functions.text import WORD_END, WORD_START, col_of, parse_price_text, strip_ws
 
 # ---------------------------------------------------------------- URLs
 
@@ -78,10 +78,14 @@ def discount_percent(discount_text, current_text, old_text) -> Column:
 
 # ---------------------------------------------------------------- memory and storage
 
-_NOT_STORAGE = r"(?!\s*(?:ssd|hdd|nvme|storage|rom))"
+_STORAGE_WORD = rf"\s*(?:ssd|hdd|nvme|storage|rom){WORD_END}"
+_NOT_STORAGE = f"(?!{_STORAGE_WORD})"
 # A figure starts where no digit touches it and no "2 x" multiplies it.
 _FIGURE = r"(?<![\d.])(?<!\d\s?x\s?)"
-_NOT_GRAPHICS = r"(?<!gpu\s)(?<!gpu)(?<!vram\s)(?<!vram)(?<!graphics\s)(?<!graphics)"
+_NOT_GRAPHICS = rf"(?<!{WORD_START}(?:gpu|vram|graphics)[\s:]{{0,3}})"
+_IS_MEMORY = rf"\s*(?:ddr\d\w*\s*)?{WORD_START}(?:ram|memory){WORD_END}"
+# RAM in front of a figure marks it, unless it belongs to the figure before: '8GB RAM 256GB'.
+_OWN_RAM = rf"(?<!\dgb\s{{0,3}})(?<!\d\sgb\s{{0,3}})(?<!gb\s{{0,3}}ddr\d\w{{0,3}}\s{{0,3}}){WORD_START}ram"
 
 
 def _numbers(text: Column, pattern: str) -> Column:
@@ -94,8 +98,8 @@ def ram_gb(title) -> Column:
     kits = F.transform(
         F.regexp_extract_all(t, F.lit(_NOT_GRAPHICS + r"(\d+\s*x\s*\d+)\s*gb" + _NOT_STORAGE), 1),
         lambda k: F.split(k, r"\s*x\s*")[0].try_cast("int") * F.split(k, r"\s*x\s*")[1].try_cast("int"))
-    before = _numbers(t, _NOT_GRAPHICS + _FIGURE + r"(\d+)\s*gb\s*(?:ddr\d\w*\s*)?(?:ram|memory)")
-    after = _numbers(t, r"(?:ram|memory)\s*:?\s*(\d+)\s*gb" + _NOT_STORAGE)
+    before = _numbers(t, _NOT_GRAPHICS + _FIGURE + r"(\d+)\s*gb" + _IS_MEMORY)
+    after = _numbers(t, _OWN_RAM + r"\s*:?\s*(\d+)\s*gb" + _NOT_STORAGE)
     pair = _numbers(t, _NOT_GRAPHICS + r"(?<![\d/])(\d+)\s*/\s*\d+(?:\s*gb)?" + _NOT_STORAGE)
     allc = F.filter(F.concat(kits, before, after, pair), lambda x: x.between(2, 256))
     return F.array_max(allc)
@@ -105,8 +109,8 @@ def storage_gb(title) -> Column:
     """Largest storage capacity in GB (TB x 1024, 32 to 65536) named in a title, RAM figures excluded."""
     t = F.lower(F.coalesce(col_of(title), F.lit("")))
     caps = F.regexp_extract_all(
-        t, F.lit(r"(?:(?<!ram)(?<!ram\s)|(?=[\d.]+\s*(?:gb|tb)\s*(?:ssd|hdd|nvme|storage|rom)))" + _FIGURE
-                 + r"(\d+(?:\.\d+)?\s*(?:gb|tb))(?!\s*(?:ddr\w*\s*)?(?:ram|memory))"), 1)
+        t, F.lit(rf"(?:(?<!{_OWN_RAM}\s{{0,3}}:?\s{{0,3}})|(?=[\d.]+\s*(?:gb|tb){_STORAGE_WORD}))" + _FIGURE
+                 + rf"(\d+(?:\.\d+)?\s*(?:gb|tb))(?!{_IS_MEMORY})"), 1)
     sizes = F.transform(caps, lambda c: F.when(
         c.endswith("tb"), F.regexp_extract(c, r"([\d.]+)", 1).try_cast("double") * 1024)
         .otherwise(F.regexp_extract(c, r"([\d.]+)", 1).try_cast("double")))

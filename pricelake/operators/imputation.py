@@ -14,15 +14,16 @@ from __future__ import annotations
 import json
 import logging
 import re
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import class_key, is_null_like, name_key
-from pricelake.session import stored_version
+from pricelake.session import materialize, stored_version
 
 log = logging.getLogger(__name__)
 
@@ -144,25 +145,58 @@ def read_reply(reply: str, asked: list[str]) -> dict[str, str]:
     return answers
 
 
-def ask_predictor(keys: DataFrame, predictor: Predictor, batch_size: int = 50) -> DataFrame:
-    """Answers for (target, key) rows, asked on the executors with at most ``batch_size`` keys of one target.
+def fail_always(target: str, keys: list[str]) -> str:
+    """A stand-in for a model that is out of reach."""
+    raise ConnectionError("no answer")
+
+
+def last_word_of_even(target: str, keys: list[str]) -> str:
+    """A stand-in that answers only keys with an even number of characters."""
+    return last_word(target, [k for k in keys if len(k) % 2 == 0])
+
+
+STAND_INS = (fail_always, last_word_of_even, last_word)
+
+
+def request(predictor: Predictor, target: str, asked: list[str], attempts: int, wait_seconds: float) -> dict[str, str]:
+    """Answers to one request, sent up to ``attempts`` times; none, and a line in the log, if it fails for good."""
+    for attempt in range(1, attempts + 1):
+        try:
+            return read_reply(predictor(target, asked), asked)
+        except Exception as error:
+            if attempt == attempts:
+                log.warning("no predictions of %s for %d keys from %r on: %r", target, len(asked), asked[0], error)
+            elif wait_seconds:
+                time.sleep(wait_seconds * 2 ** (attempt - 1))
+    return {}
+
 
-    A request that fails or whose reply cannot be read is logged and adds nothing; its keys stay
-    open for the next run."""
+def ask_predictors(keys: DataFrame, predictors: Sequence[Predictor], batch_size: int = 50, attempts: int = 3,
+                   wait_seconds: float = 0) -> DataFrame:
+    """(``target``, ``input_key``, ``predicted_value``, ``predictor``): answers for (target, key) rows.
+
+    Executors ask for at most ``batch_size`` keys of one target at a time.  Only keys without an answer go
+    to the next predictor; ``predictor`` is the position of the one that answered.  Failed requests stop nothing."""
     def run(batches):
         for pdf in batches:
             rows = []
             for target, group in pdf.groupby("target"):
-                found = group["key"].tolist()
-                for start in range(0, len(found), batch_size):
-                    asked = found[start:start + batch_size]
-                    try:
-                        rows += [(target, k, v) for k, v in read_reply(predictor(target, asked), asked).items()]
-                    except Exception:
-                        log.exception("no predictions of %s for %d keys from %r on", target, len(asked), asked[0])
-            yield pd.DataFrame(rows, columns=["target", "input_key", "predicted_value"])
+                left = group["key"].tolist()
+                for number, predictor in enumerate(predictors):
+                    found = {}
+                    for start in range(0, len(left), batch_size):
+                        found |= request(predictor, target, left[start:start + batch_size], attempts, wait_seconds)
+                    rows += [(target, key, value, number) for key, value in found.items()]
+                    left = [key for key in left if key not in found]
+            yield pd.DataFrame(rows, columns=["target", "input_key", "predicted_value", "predictor"])
+
+    return keys.select("target", "key").mapInPandas(
+        run, "target string, input_key string, predicted_value string, predictor int")
 
-    return keys.select("target", "key").mapInPandas(run, "target string, input_key string, predicted_value string")
+
+def ask_predictor(keys: DataFrame, predictor: Predictor, batch_size: int = 50) -> DataFrame:
+    """Answers of one predictor, asked once; open keys are left to the next run."""
+    return ask_predictors(keys, [predictor], batch_size, attempts=1).drop("predictor")
 
 
 def extended_cache(cache: DataFrame, additions: str | None) -> DataFrame:
@@ -181,6 +215,20 @@ def extend_cache(rows: DataFrame, cache: DataFrame, predictor: Predictor, additi
     return rows.sparkSession.read.parquet(run)
 
 
+def predict_with_failover(rows: DataFrame, cache: DataFrame, predictors: Sequence[Predictor], additions: str,
+                          attempts: int = 3) -> DataFrame:
+    """One row per key of ``rows`` without a cached answer, with the answer and the predictor that gave it, if any.
+
+    The answers are appended to the cache first, so a run that is repeated asks only for what is still open."""
+    keys = materialize(unseen_keys(rows, cache_lookup(extended_cache(cache, additions))), "open-keys")
+    path = f"{additions}/run={uuid.uuid4().hex}"
+    answers = ask_predictors(keys, predictors, attempts=attempts).withColumns({
+        "predicted_value": F.lower(F.trim("predicted_value")), "cached_at": F.current_timestamp()})
+    answers.write.parquet(path)
+    stored = rows.sparkSession.read.schema(answers.schema).parquet(path).withColumnRenamed("input_key", "key")
+    return keys.join(stored, ["target", "key"], "left").select("target", "key", "predictor", "predicted_value")
+
+
 def compact_cache(cache: DataFrame) -> DataFrame:
     """One row per (target, input_key): the latest answer, ties by the smallest value (nulls last)."""
     order = F.struct((-F.unix_micros("cached_at")).alias("t"), F.col("predicted_value").isNull().alias("n"),

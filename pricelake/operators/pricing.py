@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions.text import PLAIN_NUMBER, col_of, first_number, is_null_like, null_if_null_like, plain_number, strip_ws
+from pricelake.functions.text import PLAIN_NUMBER, WORD_END, col_of, first_number, is_null_like, plain_number, strip_ws
 
 # Words naming the currency in a discount label; such a label states an amount.
 CURRENCY_WORDS = ("egp", "pound", "pounds", "جنيه", "جنيهات")
@@ -146,32 +146,29 @@ MEASURES = {
 PIECE = "Piece"
 
 
-def measure_of(word: Column, measures: dict | None = None) -> Column:
-    """The measuring unit that a word names; another word in title case; pieces without a word."""
-    named = F.lit(None).cast("string")
-    for measure, words in (measures or MEASURES).items():
-        named = F.when(word.isin(*words), measure).otherwise(named)
-    return F.coalesce(named, F.initcap(word), F.lit(PIECE))
-
-
 def add_units(df: DataFrame, weight_col: str = "product_weight", title_col: str = "title",
               measures: dict | None = None) -> DataFrame:
     """Add ``measuring_unit``, ``weight_value`` and ``count_value``.
 
-    A filled weight text gives the quantity: its first number and first word.  Else the first
-    number in the title that a known unit follows does.  Pieces are counted, all else is weighed.
-    """
-    known = "|".join(w for words in (measures or MEASURES).values() for w in words)
-    in_title = rf"(?i)(\d+(?:\.\d+)?)\s*({known})\b"
-    text, title = F.col(weight_col), F.col(title_col)
-    word = F.lower(F.regexp_substr(text, F.lit("[A-Za-z]+")))
-    weighed = F.struct(first_number(text).alias("n"), null_if_null_like(word).alias("word"))
-    titled = F.struct(F.regexp_extract(title, in_title, 1).try_cast("double").alias("n"),
-                      F.lower(F.regexp_extract(title, in_title, 2)).alias("word"))
-    df = df.withColumn("_amount", F.when(~is_null_like(text), weighed).when(title.rlike(in_title), titled))
-    df = df.withColumn("measuring_unit", measure_of(F.col("_amount.word"), measures))
+    A quantity is a number with a unit word behind it.  A filled weight text gives it, and there any word may
+    be the unit, or none; else the first quantity with a known unit in the title does.  Pieces are counted,
+    all else is weighed."""
+    named = {word: measure for measure, words in (measures or MEASURES).items() for word in words}
+
+    def quantity(text: Column, unit: str) -> Column:
+        """(number, unit word) of the first match; both empty if there is none."""
+        pattern = rf"(?i)(\d+(?:\.\d+)?)\s*({unit}){WORD_END}"
+        return F.struct(F.regexp_extract(text, pattern, 1).alias("n"), F.lower(F.regexp_extract(text, pattern, 2)).alias("word"))
+
+    weight, title = F.col(weight_col), F.col(title_col)
+    in_weight, bare = quantity(weight, r"\p{L}+"), F.struct(F.regexp_substr(weight, F.lit(r"\d+(?:\.\d+)?")).alias("n"), F.lit("").alias("word"))
+    df = df.withColumn("_amount", F.when(is_null_like(weight), quantity(title, "|".join(named)))
+                       .when(in_weight["n"] != "", in_weight).otherwise(bare))
+    number, word = F.col("_amount.n").try_cast("double"), F.col("_amount.word")
+    units = F.create_map(*[F.lit(x) for pair in named.items() for x in pair])
+    df = df.withColumn("measuring_unit", F.coalesce(F.try_element_at(units, word), F.initcap(F.nullif(word, F.lit(""))), F.lit(PIECE)))
     counted = F.col("measuring_unit") == PIECE
     return df.withColumns({
-        "weight_value": F.when(counted, 0.0).otherwise(F.coalesce("_amount.n", F.lit(0.0))),
-        "count_value": F.when(counted, F.coalesce("_amount.n", F.lit(1.0))).otherwise(1.0),
+        "weight_value": F.when(counted, 0.0).otherwise(F.coalesce(number, F.lit(0.0))),
+        "count_value": F.when(counted, F.coalesce(number, F.lit(1.0))).otherwise(1.0),
     }).drop("_amount")

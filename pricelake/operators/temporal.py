@@ -40,6 +40,19 @@ def time_id_of(local: Column) -> Column:
     return (F.hour(local) * 10000 + F.minute(local) * 100 + F.second(local)).cast("int")
 
 
+def limit_dates(df: DataFrame, as_of=None, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Every date and time column of the table, with values outside the years 1 to 9999 as ``as_of``.
+
+    Such values can't be stored in most warehouses.  Wall-clock columns get ``as_of`` in the local zone."""
+    utc = as_of_literal(as_of)
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), utc))
+    instead = {"date": local.cast("date"), "timestamp_ntz": local, "timestamp": instant}
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema}
+    return df.withColumns({name: F.when(F.year(F.col(f"`{name}`")).between(1, 9999) | F.col(f"`{name}`").isNull(), F.col(f"`{name}`"))
+                           .otherwise(instead[kind]) for name, kind in kinds.items() if kind in instead})
+
+
 def add_local_time(df: DataFrame, text_col: str = "scraping_time", as_of=None,
                    out: str = "local_time", zone: str = LOCAL_ZONE, known: str | None = None) -> DataFrame:
     """Add the local wall-clock scrape time; null, unparsable or future times become ``as_of``.

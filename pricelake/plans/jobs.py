@@ -177,6 +177,17 @@ def batch_silver_load(spark: SparkSession, tables_dir: str, strict: bool = False
     return silver.published_staging(ListingContext.of(spark, tables_dir).staging)
 
 
+def load_warehouse_table(spark: SparkSession, tables_dir: str, table: str = "pricelake.listings", fmt: str = "parquet",
+                         mode: str = "replace") -> DataFrame:
+    """Load the de-duplicated listings into one catalogue table, seller by seller, and return the table.
+
+    With ``mode`` 'append' the rows are added to what the table holds."""
+    from pricelake.sources import warehouse
+    rows = temporal.limit_dates(dedup_listings(spark, tables_dir))
+    warehouse.load_by_seller(materialize(rows, "warehouse-rows"), table, fmt, mode)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------- imputation
 
 
@@ -837,6 +848,16 @@ def extend_prediction_cache(spark: SparkSession, tables_dir: str, predictor=impu
     return answers.select("target", "input_key", "predicted_value")
 
 
+def predict_with_failover(spark: SparkSession, tables_dir: str, predictors=imputation.STAND_INS, attempts: int = 3,
+                          additions: str | None = None) -> DataFrame:
+    """Ask the predictors in order for every key without a cached answer; each gets what the earlier ones left open.
+
+    Answers are appended to the cache under ``additions``, which later runs read too."""
+    ctx = ListingContext.of(spark, tables_dir)
+    return imputation.predict_with_failover(_row_attributes(ctx), ctx.table("prediction_cache"), predictors,
+                                            additions or new_shared_path(spark, "predictions"), attempts)
+
+
 def impute_attributes(spark: SparkSession, tables_dir: str, predictor=None, additions: str | None = None) -> DataFrame:
     """Fill category, subcategory and brand from the cache, new predictions, then fallbacks.
 
@@ -864,50 +885,33 @@ def product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A 'parent > child' category path per product payload from ordered keyword rules."""
-    from pricelake.operators import extract, taxonomy
+    """A 'parent > child' category path per product payload: that of the longest known keyword in its
+    product type, tags or title, else by the registry's ordered rules."""
+    from pricelake.operators import extract, keywords, taxonomy
     ctx = ListingContext.of(spark, tables_dir)
     p = extract.product_payloads(_docs(spark, tables_dir))
-    text = F.lower(F.concat_ws(" ", F.col("p.product_type"), F.array_join(F.col("p.tags"), " "), F.col("p.title")))
-    rows = p.select("doc_id", "site", F.col("p.id").alias("product_id"), F.col("p.title").alias("title"),
-                    text.alias("_kw"))
-    parent = taxonomy.first_rule_match(ctx.registry.category_rules, "_kw")
+    texts = F.concat(F.array("p.product_type", "p.title"), F.coalesce("p.tags", F.array().cast("array<string>")))
+    rows = p.select("doc_id", "site", F.col("p.id").alias("product_id"), F.col("p.title").alias("title"), texts.alias("_texts"))
+    rows = rows.withColumns({"_path": keywords.keyword_path(F.col("_texts"), ctx.table("category_keywords")),
+                             "_kw": F.lower(F.array_join("_texts", " "))})
+    parent = F.coalesce(taxonomy.first_rule_match(ctx.registry.category_rules, "_kw"), F.lit("general"))
     child = taxonomy.first_rule_match(ctx.registry.subcategory_rules, "_kw")
-    rows = rows.withColumns({"parent": F.coalesce(parent, F.lit("general")), "child": child})
     return rows.select("doc_id", "site", "product_id", "title",
-                       F.when(F.col("child").isNotNull(), F.concat_ws(" > ", "parent", "child"))
-                       .otherwise(F.col("parent")).alias("category_path"))
+                       F.coalesce("_path", F.concat_ws(" > ", parent, child)).alias("category_path"))
 
 
 def dictionary_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand per distinct (title, vendor): vendor unless generic, else the longest known brand in the title,
-    else the title's first token.
-
-    Known brands are the matching forms of the brand column and the registry's brand names.
-    Titles are cut into runs of as many words as the longest brand has, and equi-joined to that
-    dictionary, so no pair of rows is compared.
-    """
-    from pricelake.functions.text import is_null_like, normalize_label
-    from pricelake.operators.taxonomy import first_token_brand
+    else the title's first token.  Known brands are those of ``brand_names`` and of the registry; an alias gives
+    the name it stands for."""
+    from pricelake.operators import keywords
     ctx = ListingContext.of(spark, tables_dir)
-    l = ctx.listings
-    generic = ("generic", "default vendor", "no brand", "brand", "vendor")
-    noise = ctx.table("taxonomy_rules").where("rule_set = 'brand_noise'").select(normalize_label("match").alias("b"))
-    known = materialize(l.select(normalize_label("product_brand").alias("b")).union(noise)
-                        .where((F.col("b") != "") & ~F.col("b").isin(*generic)).distinct(), "known-brands")
-    longest = known.agg(F.max(F.size(F.split("b", " ")))).first()[0] or 1
-    pairs = l.select("title", F.col("product_brand").alias("vendor")).distinct()
-    words = pairs.select("title").distinct().select("title", F.split(normalize_label("title"), " ").alias("w"))
-    runs = words.select("title", "w", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("n")).where("size(w) >= n")
-    grams = runs.select("title", F.explode(F.expr(
-        "array_distinct(transform(sequence(1, size(w) - n + 1), i -> concat_ws(' ', slice(w, i, n))))")).alias("b"))
-    hits = grams.join(known, "b").groupBy("title").agg(
-        F.max_by("b", F.struct(F.length("b"), F.col("b"))).alias("dict_brand"))
-    v = normalize_label(F.col("vendor"))
-    from_vendor = F.when(~is_null_like(F.col("vendor")) & ~v.isin(*generic), F.trim(F.col("vendor")))
-    out = pairs.join(hits, "title", "left")
-    brand = F.coalesce(from_vendor, F.initcap(F.col("dict_brand")), first_token_brand(F.col("title")))
-    return out.select("title", "vendor", brand.alias("brand"))
+    names = ctx.table("brand_names").select("name", "alias_of")
+    others = ctx.table("taxonomy_rules").where("rule_set = 'brand_noise'").select(
+        F.initcap(F.trim("match")).alias("name"), F.lit(None).cast("string").alias("alias_of")).distinct()
+    known = names.unionByName(others.join(names.select(F.lower("name").alias("n")), F.lower("name") == F.col("n"), "left_anti"))
+    pairs = ctx.listings.select("title", F.col("product_brand").alias("vendor")).distinct()
+    return pairs.select("title", "vendor", keywords.dictionary_brand("vendor", "title", known).alias("brand"))
 
 
 def extract_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,10 @@ INPUT_TABLES = (
     "holiday_payloads",
     "catalog_responses",
     "payload_fields",
+    "shop_products",
+    "brand_names",
+    "category_keywords",
+    "page_states",
 )
 
 
