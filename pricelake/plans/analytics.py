@@ -335,17 +335,33 @@ def approx_price_quantiles(rf: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("product_current_price", 0.9, accuracy).alias("p90"))
 
 
+# Flags and measures that reports read without minding gaps or how they are stored.
+REPORT_FLAGS = ("product_has_discount", "product_availability", "product_is_marketplace_seller", "product_has_image_url",
+                "product_has_ram", "product_has_storage", "is_weekend")
+REPORT_MEASURES = ("product_current_price", "product_old_price", "product_discount_amount", "product_discount_percentage",
+                   "product_count", "product_weight")
+TRUE_TEXTS = ("1", "true", "t", "yes", "y")
+
+
+def coerce_view(df: DataFrame) -> DataFrame:
+    """Flags as booleans, false where unknown, and measures as numbers, 0 where missing."""
+    flag = {c: F.coalesce(F.lower(strip_ws(F.col(c).cast("string"))).isin(*TRUE_TEXTS), F.lit(False)) for c in REPORT_FLAGS}
+    measure = {c: F.coalesce(F.col(c).cast("string").try_cast("double"), F.lit(0.0)) for c in REPORT_MEASURES}
+    return df.withColumns({c: v for c, v in (flag | measure).items() if c in df.columns})
+
+
 def listing_view(marts: Marts) -> DataFrame:
-    """Every fact joined to its product, seller, date and time rows, with report labels."""
+    """Every fact joined to its product, seller, date and time rows, with clean labels, flags and measures."""
     prod = marts.product.drop("product_url").withColumnRenamed("product_sk", "_psk")
     f = marts.fact.join(prod, marts.fact["product_sk"] == prod["_psk"], "left").drop("_psk")
     f = f.join(marts.seller, "seller_sk", "left")
     f = f.join(marts.date, "date_id", "left")
     f = f.join(marts.time.drop("timestamp_timezone"), "time_id", "left")
-    return f.withColumns({
+    labelled = f.withColumns({
         "category": _label(F.col("product_category"), UNKNOWN_CATEGORY),
         "brand": _label(F.col("product_brand"), UNBRANDED),
         "seller": _label(F.col("product_seller"), UNKNOWN_SELLER_LABEL),
         "is_marketplace_source": marketplace_source(F.col("product_is_marketplace_seller"),
                                                     F.col("product_seller"), marts.marketplace),
     })
+    return coerce_view(labelled)
