@@ -9,12 +9,11 @@ probability equal to their similarity, and large documents need no more darts th
 small ones.
 
 Documents that agree in a whole band of coordinates share a bucket.  Bucket members are not
-compared in pairs.  Each round compares them with one pivot per bucket, the member that
-shares most buckets with others, unless both are in one class already.  Rounds go on with new
-pivots until one adds no link.  Members that still share a bucket with another class are then
-joined on their rarest runs: similar texts share one among the few that may differ, so this finds
-every link that is left.  A link needs a similarity (shared runs over all runs, exact) of
-at least ``threshold``; classes are the connected components.
+compared in pairs, but with one pivot per bucket, the member that shares most buckets with others.
+Members that still share a bucket with another class are then joined on their rarest runs: similar
+texts share one among the few that may differ, so this finds every link that is left.  A link needs
+a similarity (shared runs over all runs, exact) of at least ``threshold``; classes are the connected
+components.
 
 Buckets, links and candidates grow with the corpus, so their joins with large tables always sort
 and merge; a plan that broadcasts them on small inputs would say nothing about large ones.
@@ -28,7 +27,6 @@ compared, and have no class.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -189,31 +187,28 @@ def rare_run_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
 
 
-def similar_links(docs: DataFrame, bands: DataFrame, threshold: float) -> DataFrame:
-    """Links (``a``, ``b``) that join all similar ones of the documents in ``bands``."""
-    members = materialize(shared_buckets(bands).withColumn("root", F.col("doc_id")), "members")
+def similar_classes(docs: DataFrame, bands: DataFrame, threshold: float) -> DataFrame:
+    """(``node``, ``root``): classes of the documents in ``bands`` that have similar ones among them."""
+    members = materialize(shared_buckets(bands), "members")
     runs = materialize(docs.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
                        .mapInArrow(shingle_sets, "doc_id bigint, runs array<bigint>"), "runs")
-    found: list[DataFrame] = []
-    while True:
-        pivots = members.groupBy("bucket").agg(
-            F.max(F.struct("weight", (-F.col("doc_id")).alias("low"), "root")).alias("p"),
-            F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 != r2").select(
-            "bucket", (-F.col("p.low")).alias("pivot"), F.col("p.root").alias("pivot_root"))
-        pairs = members.join(pivots, "bucket").where("root != pivot_root").select(
-            F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
-        links = verified(pairs, runs, threshold)
-        left = members.join(pivots, "bucket").where("doc_id != pivot").select("bucket", "doc_id", "weight", "root")
-        if links.isEmpty():
-            break
-        found.append(links)
-        roots = connected_components(reduce(DataFrame.union, found))
-        members = materialize(left.drop("root").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                              .withColumn("root", F.coalesce("root", "doc_id")), "members")
-    several = left.groupBy("bucket").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 != r2")
-    rest = left.join(several.hint("merge"), "bucket").select("doc_id", "root").distinct()
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("low"))).alias("p")).select(
+        "bucket", (-F.col("p.low")).alias("pivot"))
+    pairs = members.join(pivots, "bucket").where("doc_id != pivot").select(
+        F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
+    roots = connected_components(verified(pairs, runs, threshold))
+    members = materialize(members.select("bucket", "doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                          .withColumn("root", F.coalesce("root", "doc_id")), "members")
+    several = members.groupBy("bucket").agg(F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 != r2")
+    rest = members.join(several.hint("merge"), "bucket").select("doc_id", "root").distinct()
     sets = materialize(runs.join(rest.hint("merge"), "doc_id"), "rest")
-    return reduce(DataFrame.union, found, verified(rare_run_pairs(sets, threshold), runs, threshold))
+    found = verified(rare_run_pairs(sets, threshold), runs, threshold)
+    # The links left are few and join whole classes, so only the classes' roots are looked at again.
+    known = members.select("doc_id", "root").distinct()
+    between = found.join(known.select(F.col("doc_id").alias("a"), F.col("root").alias("ra")), "a").join(
+        known.select(F.col("doc_id").alias("b"), F.col("root").alias("rb")), "b").select(F.col("ra").alias("a"), F.col("rb").alias("b"))
+    joined = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("new_root"))
+    return known.join(joined, "root", "left").select(F.col("doc_id").alias("node"), F.coalesce("new_root", "root").alias("root"))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -225,8 +220,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     firsts = materialize(copies.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "firsts")
     later = copies.join(firsts, "digest").where("doc_id != first_id").select("doc_id", "first_id")
     bands = materialize(docs.mapInArrow(band_keys, "doc_id bigint, bands array<bigint>"), "bands")
-    links = similar_links(docs, bands.join(later, "doc_id", "left_anti"), threshold)
-    roots = connected_components(links).withColumnRenamed("node", "first_id")
+    roots = similar_classes(docs, bands.join(later, "doc_id", "left_anti"), threshold).withColumnRenamed("node", "first_id")
     return (copies.join(firsts, "digest").join(roots, "first_id", "left")
             .select("doc_id", F.coalesce("root", "first_id").alias("class_id")))
 

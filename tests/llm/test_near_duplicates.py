@@ -66,8 +66,7 @@ def test_similar_texts_behind_a_pivot_that_matches_nobody(spark):
     # One bucket holds all; the text that is like no other shares more buckets and becomes its pivot.
     bands = spark.createDataFrame([(i, [0, 1, 2] if i == alone else [0, 1 + i % 2] if i < 2 else [0]) for i in texts],
                                   "doc_id long, bands array<long>")
-    links = nd.similar_links(docs, bands, 0.8)
-    roots = {r.node: r.root for r in nd.connected_components(links).collect()}
+    roots = {r.node: r.root for r in nd.similar_classes(docs, bands, 0.8).collect()}
     assert {i: roots.get(i, i) for i in texts} == expected(texts)
 
 
