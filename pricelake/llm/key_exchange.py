@@ -73,8 +73,9 @@ def marked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, texts: np.nda
 def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFrame:
     """(``doc_id``, ``places``): which keys of each document occur elsewhere too.
 
-    ``keys_of`` turns a block's bytes and text offsets into keys and the texts' first keys.  Places
-    count from 0 within a document and come in rising order; documents without any are left out."""
+    ``keys_of`` turns a block's bytes and text offsets into keys and the texts' first keys; key 0 is none.
+    Places count from 0 within a document and come in rising order.  Documents without any are left out, and
+    so are those without an id."""
     buckets = slice_count(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,8 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
             places = (np.arange(len(keys)) - first[text]).astype(np.int32)
             whole = tb.range_hashes(tb.prefix_hashes(tb.BYTE_VALUES[data]), offsets[:-1], offsets[1:]).view(np.int64)
             shared = np.zeros(len(keys), bool)
-            columns = keys, batch["doc_id"].to_numpy()[text], places, whole[text], shared
+            columns = [c[keys != 0] for c in (keys, batch["doc_id"].to_numpy()[text], places, whole[text], shared)]
+            keys, shared = columns[0], columns[4]
             repeated, heads = marked(*columns, later_only)
             shared[repeated] = True
             for settled, chosen in ((True, repeated), (False, heads)):
@@ -121,6 +123,6 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
         begin = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[:len(doc)])
         yield pa.RecordBatch.from_arrays([pa.array(doc[begin]), lists(place, np.append(begin, len(doc)))], ["doc_id", "places"])
 
-    sent = docs.select("doc_id", "text").mapInArrow(send, SCHEMA).repartition("bucket")
+    sent = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(send, SCHEMA).repartition("bucket")
     met = sent.mapInArrow(meet, "bucket int, docs array<bigint>, places array<int>").repartition("bucket")
     return met.mapInArrow(gather, "doc_id bigint, places array<int>")

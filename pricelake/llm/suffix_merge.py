@@ -7,7 +7,8 @@ Not every suffix has to be sorted.  Each string has one *anchor*: the place in i
 ``GRAM`` bytes hash lowest.  Equal strings have the same anchor, so it is enough to sort the
 suffixes that start at anchors, each with the bytes in front of it that its strings reach back to.
 
-1. Anchors whose bytes occur in one place only are ruled out by an exchange of hashes.
+1. Anchors are ruled out by an exchange of hashes.  Equal strings agree in ``MARGIN`` bytes on one side of
+   their anchor at least, so an anchor is left out if its bytes with those on either side occur only once.
 2. Tasks sort the remaining suffixes of their texts and send them as front-coded runs: the length
    of the prefix shared with the suffix before, and the rest.  Suffixes that are equal in full
    within a task go on as one; the later ones are settled there.
@@ -18,7 +19,7 @@ suffixes that start at anchors, each with the bytes in front of it that its stri
 
 Copies of a whole text are settled by their digest before step 2.
 
-Defined results: null and empty texts have no bytes; texts shorter than ``LENGTH`` keep all theirs;
+Defined results: rows without an id keep their text and match nothing; null and empty texts have no bytes; texts shorter than ``LENGTH`` keep all theirs;
 rows with equal ``doc_id`` and text count as one, and each of them gets its result.
 """
 
@@ -40,6 +41,7 @@ from pricelake.session import materialize
 
 LENGTH, GRAM = 100, 32
 REACH = LENGTH - GRAM  # bytes that a string may have before its anchor
+MARGIN = REACH // 2  # every string has as many on one side of its anchor's bytes
 PLACE_BITS = np.uint64(31)
 RUN_SCHEMA = ("slice int, settled boolean, shared binary, tails binary, sizes array<int>, fronts binary, "
               "docs array<bigint>, anchors array<bigint>, first array<int>, last array<int>")
@@ -69,8 +71,14 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def anchor_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    _, start, _, hashes = anchors(data, offsets)
-    return hashes, np.searchsorted(start, offsets)
+    """Two keys for each anchor: its bytes with ``MARGIN`` more in front, and behind; 0 where no string has them."""
+    place, first, last, _ = anchors(data, offsets)
+    prefix = tb.prefix_hashes(tb.BYTE_VALUES[data])
+    keys = np.zeros((len(place), 2), np.uint64)
+    for side, chosen, before in ((0, place - first >= MARGIN, MARGIN), (1, place - last <= MARGIN, 0)):
+        at = place[chosen] - before
+        keys[chosen, side] = tb.mix(tb.range_hashes(prefix, at, at + GRAM + MARGIN) + np.uint64(side))
+    return keys.ravel(), 2 * np.searchsorted(first, offsets)
 
 
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -136,7 +144,9 @@ def send_runs(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[pa.Rec
         base = np.searchsorted(start, offsets)
         listed = pc.fill_null(batch["places"], [])
         text = np.repeat(np.arange(batch.num_rows), pc.list_value_length(listed).to_numpy(zero_copy_only=False))
-        chosen = base[text] + listed.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        chosen = base[text] + listed.flatten().to_numpy(zero_copy_only=False).astype(np.int64) // 2
+        new = np.diff(chosen, prepend=-1) > 0  # both keys of an anchor may be listed
+        text, chosen = text[new], chosen[new]
         doc, raw = batch["doc_id"].to_numpy()[text], data.tobytes()
         place, start, end, zero = place[chosen], start[chosen], end[chosen], offsets[text]
         part = slice_of(hashes[chosen], slices)

@@ -72,3 +72,10 @@ def test_repeated_rows_count_as_one(spark):
         docs = spark.createDataFrame(spark.sparkContext.parallelize(rows + rows, parts), "doc_id long, text string")
         found = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in sm.remove_repeats(docs).collect()]
         assert sorted(found) == sorted(2 * [(i, *result) for i, result in expected(rows).items()])
+
+
+def test_rows_without_an_id_keep_their_text(spark):
+    text = "".join(random.Random(7).choices("abcdefgh ", k=400))
+    docs = spark.createDataFrame([(None, text), (1, text), (None, None), (2, "x" + text)], "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in sm.remove_repeats(docs).collect())
+    assert found == [(0, 0, 0), (0, 400, 0), (1, 400, 0), (2, 401, 400)]
