@@ -77,6 +77,12 @@ def with_curve(docs: DataFrame, columns: list[str], bits: int) -> DataFrame:
     return docs.withColumn("cell", cell.cast("int")).join(F.broadcast(table), "cell").drop("cell")
 
 
+def shard_and_slot(place: str, shards: int, total: int) -> tuple[Column, Column]:
+    """Shard and place within it of the row at ``place`` (from 0) of ``total``; counts differ by one at most."""
+    shard = f"((bigint({place}) + 1) * {shards} - 1) div {max(1, total)}"
+    return F.expr(f"int({shard})"), F.expr(f"{place} - ({shard}) * {total} div {shards}")
+
+
 def curve_shards(docs: DataFrame, columns: list[str], shards: int, bits: int = 4) -> DataFrame:
     """Add ``curve``, ``shard`` and ``slot`` (place within the shard, from 0), replacing columns of those names."""
     docs = with_curve(docs.drop("curve", "shard", "slot", "cell"), columns, bits)
@@ -86,12 +92,11 @@ def curve_shards(docs: DataFrame, columns: list[str], shards: int, bits: int = 4
     rows = docs.join(F.broadcast(cells), "curve").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
     parts = rows.groupBy("curve", "part").agg(F.count("*").alias("rows")).select(
         "curve", "part", (F.sum("rows").over(Window.partitionBy("curve").orderBy("part")) - F.col("rows")).alias("part_start"))
-    total = docs.count()
+    shard, slot = shard_and_slot("place", shards, docs.count())
     place = F.row_number().over(Window.partitionBy("curve", "part").orderBy("doc_id")) - 1
     return (rows.withColumn("place", F.col("cell_start") + place).join(parts, ["curve", "part"])
             .withColumn("place", F.col("place") + F.col("part_start"))
-            .withColumn("shard", F.expr(f"int(((place + 1) * {shards} - 1) div {max(1, total)})"))
-            .withColumn("slot", F.expr(f"place - shard * {total} div {shards}"))
+            .withColumns({"shard": shard, "slot": slot})
             .drop("part", "parts", "place", "cell_start", "part_start"))
 
 

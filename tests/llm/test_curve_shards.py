@@ -1,6 +1,7 @@
 """The curve itself, and shards of small tables."""
 
 from itertools import product
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,3 +38,22 @@ def test_files_cover_narrow_ranges_of_each_column(spark, tmp_path):
     assert sum(r[1] * r[2] for r in spans) < 2.5 * 4096 ** 2 and max(max(r[1:]) for r in spans) < 2500
     cs.write_shards(sharded, f"{tmp_path}/out", 32)
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4096
+
+
+@pytest.mark.parametrize("total", [7, 200_000_000, 3 * 10 ** 12])
+def test_shards_of_very_many_rows(spark, total):
+    starts = [-(-s * total // 24) if s * total % 24 else s * total // 24 for s in range(24)]
+    places = sorted({0, total - 1, total // 2, total // 3 * 2, *(p for s in starts for p in (s - 1, s) if 0 <= p < total)})
+    df = spark.createDataFrame([(p,) for p in places], "place long").select("place", *cs.shard_and_slot("place", 24, total)).toDF("place", "shard", "slot")
+    for r in df.collect():
+        first = r.shard * total // 24
+        assert first <= r.place < (r.shard + 1) * total // 24 and r.slot == r.place - first
+
+
+def test_report_describes_every_text(spark, tmp_path):
+    """Sizes and checksums worked out in Python."""
+    texts = ["Ünï text", None, "", "plain"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.size, r.text_crc32, r.law, r.grown_shard) for r in cs.shard_report(spark, str(tmp_path)).collect()}
+    assert found == {i: (len((t or "").encode()) + 8, crc32((t or "").encode()), "rows", None) for i, t in enumerate(texts)}
