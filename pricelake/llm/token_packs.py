@@ -10,13 +10,15 @@ than 65,536 ids, filled up with the end id), the cumulative segment lengths (``s
 ``positions``, which start anew with every segment.  ``doc_ids`` and ``doc_starts`` tell which ids of
 which document a segment holds; ``unpack`` puts the documents together again.
 
-Defined results: null and empty texts consist of the end id alone.
+Defined results: null and empty texts consist of the end id alone.  Rows without an id are packed too, with
+a null in ``doc_ids``.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,8 @@ from pricelake.llm import text_blocks as tb
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's training text was cut into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of which the word pattern can't take any amount at once.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 BLOCK_BYTES = 8 << 20
 PACKS = pa.schema([("ids", pa.binary()), ("segment_ends", pa.list_(pa.int32())), ("positions", pa.binary()),
                    ("doc_ids", pa.list_(pa.int64())), ("doc_starts", pa.list_(pa.int64()))])
@@ -40,6 +44,24 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
 
 
+class Coder:
+    """Byte-level ids of whole texts."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        import tiktoken
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """White space is one word, but for its last character if a word follows; long ones are cut out that way first."""
+        ids, done = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids += self.words.encode_ordinary(text[done:space.start()]) + self.spaces.encode_ordinary(text[space.start():end])
+            done = end
+        return ids + self.words.encode_ordinary(text[done:])
+
+
 class RoomTree:
     """Segment tree over the room in open rows: finds the smallest sufficient room."""
 
@@ -113,12 +135,11 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], length: int = 2048) -> DataFr
     kind = np.uint16 if end_id < 1 << 16 else np.uint32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-        coder = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        coder = Coder(shared.value)
         for batch in tb.blocks(batches, block_bytes=BLOCK_BYTES):
-            lists = [np.array([*coder.encode_ordinary(x or ""), end_id], kind) for x in batch["text"].to_pylist()]
+            lists = [np.array([*coder.encode(x or ""), end_id], kind) for x in batch["text"].to_pylist()]
             first = np.cumsum([0, *map(len, lists)])
-            rows = pack_block(np.concatenate(lists), first, batch["doc_id"].to_numpy(), length, end_id, kind)
+            rows = pack_block(np.concatenate(lists), first, np.array(batch["doc_id"].to_pylist(), object), length, end_id, kind)
             yield pa.RecordBatch.from_pylist(list(rows), PACKS)
 
     return docs.select("doc_id", "text").mapInArrow(run, PACK_SCHEMA)

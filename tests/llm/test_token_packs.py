@@ -32,6 +32,19 @@ def test_best_fit_equals_plain_search():
             assert sorted(sum(sizes[r]) for r in rows) == sorted(map(sum, plain_best_fit(sizes.tolist(), length)))
 
 
+def test_long_white_space_is_one_word():
+    coder = tp.Coder(RANKS)
+    for text in ("a" + " " * 12_000 + "b", "a" + "\n" * 12_000 + "b", " \n" * 9_000 + "'s" + "\t" * 11_000, "\u00a0" + " " * 10_000 + "x"):
+        assert coder.encode(text) == CODER.encode_ordinary(text)
+    for text in ("a" + " " * 1_000_000 + "b", " " * 1_000_000):
+        assert b"".join(map(coder.words.decode_single_token_bytes, coder.encode(text))) == text.encode()
+
+
+def test_rows_without_an_id_are_packed(spark):
+    rows = tp.pack(spark.createDataFrame([(None, "a b"), (3, None)], "doc_id long, text string"), RANKS, 16).collect()
+    assert sorted((x is None, x) for r in rows for x in r.doc_ids)[-1] == (True, None) and sum(len(r.doc_ids) for r in rows) == 2
+
+
 def test_documents_survive_packing(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choices(["alpha", "beta", "Ünï", "9", "\n"], k=rng.choice([0, 3, 40, 900]))) for _ in range(50)]
