@@ -105,7 +105,10 @@ def cut_runs(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.Record
 
 
 def remove_repeated_spans(docs: DataFrame, name: str = "spans") -> DataFrame:
-    """``docs`` without repeated sentences, and the struct ``name`` with ``n_sentences`` and ``n_removed``."""
+    """``docs`` without repeated sentences, and the struct ``name`` with ``n_sentences`` and ``n_removed``.
+
+    If ``docs`` has such a column, the new one gets an underscore.  Rows without an id keep all sentences."""
+    name = tb.free_name(docs, name)
     found = repeated_parts(docs, run_keys, later_only=True)
     found = found.withColumnRenamed("places", name)
     counts = T.StructType([T.StructField(c, T.LongType()) for c in ("n_sentences", "n_removed")])

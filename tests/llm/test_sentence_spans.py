@@ -70,3 +70,10 @@ def test_repeated_rows_count_as_one(spark):
         docs = spark.createDataFrame(spark.sparkContext.parallelize(rows + rows, parts), "doc_id long, text string")
         found = [(r.doc_id, r.text, r.spans.n_sentences, r.spans.n_removed) for r in ss.remove_repeated_spans(docs).collect()]
         assert sorted(found) == sorted(2 * [(i, *result) for i, result in expected(rows).items()])
+
+
+def test_rows_without_an_id_and_a_column_of_the_same_name(spark):
+    passage = prose(random.Random(4), 80)
+    docs = spark.createDataFrame([(1, passage, 7), (None, passage, 8), (2, passage, 9)], "doc_id long, text string, spans int")
+    found = {r.spans: (r.text, r.spans_.n_removed > 0) for r in ss.remove_repeated_spans(docs).collect()}
+    assert found[7] == found[8] == (passage, False) and found[9][1]
