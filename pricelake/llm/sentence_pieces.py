@@ -1,9 +1,11 @@
 """SentencePiece BPE encoding and decoding by vectorised merge rounds.
 
 A block's texts are cut before each run of spaces, since no piece reaches across such a cut,
-and only distinct words are encoded.  Their characters lie in one flat array.  Each round finds
+and only distinct words are encoded.  Long words are also cut wherever no piece that occurs in them
+reaches across.  Their characters lie in one flat array.  Each round finds
 the best-ranked pair of every word with a segmented minimum, merges it leftmost first in all
-words at once, and closes the gaps; words without a mergeable pair leave the array.
+words at once, and closes the gaps; words without a mergeable pair leave the array.  In long words a pair
+only has to be the best for as far as the longest piece reaches: a merge further off can't touch it first.
 
 Ids equal those of the sentencepiece library for BPE models with byte fallback and without
 normalisation rules, user-defined or unused pieces; other models are refused.
@@ -27,10 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pricelake.llm import text_blocks as tb
+from pricelake.llm.sentence_spans import sliding_min
 
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 BLOCK_IDS = 1 << 19  # decoded at a time
+LONG_WORD = 256  # bytes
 MODEL_FILE = "piece_bpe_32k.model"
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -64,6 +68,11 @@ class PieceCodec:
                 self.character[ord(piece)] = i
         self.character[ord(" ")] = self.character[ord(SPACE)]
         self._build_pairs(normal)
+        spelled = [np.frombuffer(p.replace(SPACE, " ").encode(), np.uint8) for p in normal]
+        self.piece_sizes = sorted({len(p) for p in spelled} - {1})
+        self.reach = max(map(len, normal))
+        self.piece_hashes = tb.HashFilter(np.concatenate([
+            tb.range_hashes(tb.prefix_hashes(tb.BYTE_VALUES[p]), np.array([0]), np.array([len(p)])) for p in spelled]))
         self.bytes = np.zeros(256, np.int64)
         texts = [p.piece.replace(SPACE, " ").encode() for p in proto.pieces]
         for i, kind in enumerate(kinds):
@@ -117,15 +126,22 @@ class PieceCodec:
             best = np.repeat(np.minimum.reduceat(rank, starts), sizes)
             over = best == NONE
             done.append((symbols[over], words[over]))
-            chosen = (rank == best) & ~over
+            if sizes.max() > LONG_WORD:
+                edge = np.full(self.reach, NONE, np.int32)
+                nearby = sliding_min(np.concatenate([edge, rank, edge]), 2 * self.reach + 1)[:len(rank)]
+                best = np.where(np.repeat(sizes > LONG_WORD, sizes), nearby, best)
+            chosen = (rank == best) & (rank < NONE)
             at = np.flatnonzero(chosen)
             if not len(at):
                 break
             # Of overlapping equal pairs every second one merges, counted from the left.
             run_start = np.flatnonzero(np.diff(at, prepend=-2) > 1)
-            place = np.arange(len(at)) - np.repeat(run_start, np.diff(np.append(run_start, len(at))))
-            leftmost = np.diff(words[at], prepend=-1) > 0
-            at = at[np.where(self.at_once[piece[at]], place % 2 == 0, leftmost)]
+            run_sizes = np.diff(np.append(run_start, len(at)))
+            place = np.arange(len(at)) - np.repeat(run_start, run_sizes)
+            leftmost = (np.diff(words[at], prepend=-1) > 0) | (np.diff(at, prepend=-self.reach - 1) > self.reach)
+            head = at[run_start]  # a run that goes on to the left of what was chosen has to wait
+            whole = (head == 0) | (rank[head - 1] != rank[head]) | (words[head - 1] != words[head])
+            at = at[np.where(self.at_once[piece[at]], place % 2 == 0, leftmost) & np.repeat(whole, run_sizes)]
             symbols[at] = piece[at]
             left = ~over
             left[at + 1] = False
@@ -151,6 +167,19 @@ class PieceCodec:
             symbols[spelled] = self.bytes[np.frombuffer(b"".join(raws), np.uint8)]
         return symbols, np.searchsorted(words, np.arange(len(start) + 1))
 
+    def _cuts(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Places within long words across which no piece of the vocabulary lies, so none is ever merged there."""
+        long = end - start > LONG_WORD
+        at = take_ranges(start[long], end[long])
+        raw = data[at]
+        prefix, covered = tb.prefix_hashes(tb.BYTE_VALUES[raw]), np.zeros(len(raw) + 1, np.int64)
+        for size in self.piece_sizes:
+            first = np.arange(max(0, len(raw) - size + 1))
+            found = first[self.piece_hashes.find(tb.range_hashes(prefix, first, first + size))]
+            covered[found + 1] += 1
+            covered[found + size] -= 1
+        return at[(np.cumsum(covered[:-1]) == 0) & ((raw & 0xC0) != 0x80)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids start."""
         texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
@@ -164,6 +193,9 @@ class PieceCodec:
         begins[1:] &= ~space[:-1]
         begins[offsets[offsets < len(data)]] = True
         start = np.flatnonzero(begins)
+        cuts = self._cuts(data, start, np.append(start[1:], len(data)))
+        if len(cuts):
+            start = np.union1d(start, cuts)
         end = np.append(start[1:], len(data))
         codes, distinct = pd.factorize(tb.range_hashes(tb.prefix_hashes(tb.BYTE_VALUES[data]), start, end))
         sample = np.empty(len(distinct), np.int64)

@@ -35,6 +35,13 @@ def test_long_and_repetitive_texts():
            "".join(rng.choices(" aehinrst", k=50_000)), "▁x ▁▁", "<s> </s> <unk> <0x41>", "\0\x01"])
 
 
+def test_very_long_words():
+    rng = random.Random(5)
+    check(["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000)), "".join(rng.choices(["der", "die", "und", "schaft", "lich"], k=30_000)),
+           "".join(rng.choices("的一是不了人我", k=20_000)), "".join(rng.choices("ab", k=20_000)), "".join(rng.choices("aaaaaaaeint", k=20_000)),
+           "".join(rng.choices(["aaa", "ing", "tion", "é", "==", "0"], k=20_000))])
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 31999), max_size=12) | st.lists(st.integers(3, 258), max_size=12))
 def test_decoding_any_ids(ids):
