@@ -1,4 +1,4 @@
-"""Jobs that follow listings over time: staging by delivery day, and price indices."""
+"""Jobs that follow listings over time: staging by delivery day, price indices and claimed discounts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelake.functions.text import strip_ws
-from pricelake.operators import pricing, temporal
+from pricelake.operators import history, pricing, temporal
 from pricelake.plans import silver
 from pricelake.plans.context import ListingContext
 from pricelake.session import new_shared_path, stored_version
@@ -83,3 +83,21 @@ def category_price_index(spark: SparkSession, tables: str) -> DataFrame:
     return price_index(priced.select(
         F.coalesce("category", F.lit("unknown")).alias("category"), F.struct("seller_slug", "url", strip_ws("title").alias("title")).alias("product"),
         F.trunc("local_time", "month").alias("month"), F.col("cur_price").alias("price")))
+
+
+def real_discounts(spark: SparkSession, tables: str, days: int = 30) -> DataFrame:
+    """Every claimed discount beside the lowest price that the seller charged for the product in the ``days`` before.
+
+    Rows without an address, a price or a readable scrape time are left out.  Rows of the same moment are one
+    observation: the lowest price, with the highest old price beside it."""
+    ctx = ListingContext.of(spark, tables)
+    rows = pricing.add_price_features(silver.keyed_rows(ctx.listings, ctx.profiles, ctx.as_of, known_time="timed"))
+    rows = rows.withColumns({"product_url": strip_ws("product_url"), "title": strip_ws("title")})
+    best = F.min(F.struct("cur_price", F.col("old_price").isNull(), -F.col("old_price"), "old_price"))
+    seen = (rows.where("timed and product_url != '' and cur_price > 0")
+            .groupBy("seller_slug", "product_url", "title", "local_time").agg(best.alias("best"))
+            .select("seller_slug", "product_url", "title", "local_time", F.col("best.cur_price").alias("price"), "best.old_price"))
+    current, old, low = F.col("price"), F.col("old_price"), F.col("lowest_before")
+    return history.lowest_before(seen, days).where(old > current).select(
+        "seller_slug", "product_url", "title", "local_time", current.alias("product_current_price"), old.alias("product_old_price"),
+        ((old - current) / old * 100).alias("claimed_pct"), "earlier", "lowest_before", ((low - current) / low * 100).alias("real_pct"))

@@ -25,3 +25,17 @@ def test_changes_equal_plain_walk(spark):
     order = repr
     assert sorted((tuple(r[:5]) for r in found), key=order) == sorted(wanted, key=order)
     assert all(r.pct_change is None or r.previous_price for r in found)
+
+
+def test_lowest_price_of_the_days_before(spark):
+    rng, start = random.Random(4), dt.datetime(2026, 1, 1)
+    rows = {(s, t, start + dt.timedelta(minutes=rng.choice([0, 7, 600]), days=rng.randrange(80))): float(rng.randint(1, 99))
+            for s in "ab" for t in ("x", None) for _ in range(60)}
+    rows |= {("a", "x", start + dt.timedelta(days=d, seconds=s)): 50.0 - d for d in (0, 30) for s in range(5)}
+    df = spark.createDataFrame([(s, "u", t, at, p) for (s, t, at), p in rows.items()],
+                               "seller_slug string, product_url string, title string, local_time timestamp_ntz, price double")
+    found = {(r.seller_slug, r.title, r.local_time): (r.earlier, r.lowest_before) for r in history.lowest_before(df).collect()}
+    assert found.keys() == rows.keys()
+    for (s, t, at), result in found.items():
+        earlier = [p for (s2, t2, at2), p in rows.items() if (s2, t2) == (s, t) and at - dt.timedelta(days=30) <= at2 < at]
+        assert result == (len(earlier), min(earlier, default=None))
