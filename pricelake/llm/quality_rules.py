@@ -163,9 +163,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> list
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     stats = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
         "doc_id", "quality", statistics(F.col("text")).alias("stats"))
-    rows = (stats.where(~base_failed(F.col("stats")))
-            .select("quality", *(x.alias(name) for name, x in features(F.col("stats")).items()), "doc_id").collect())
-    rows.sort(key=lambda r: r.doc_id)
+    # The base rules apply afterwards: as a filter here, Spark would work out the statistics of all documents for them.
+    rows = stats.select("quality", *(x.alias(name) for name, x in features(F.col("stats")).items()), "doc_id",
+                        base_failed(F.col("stats")).alias("failed")).collect()
+    rows = sorted((r for r in rows if not r.failed), key=lambda r: r.doc_id)
     names = list(features(F.col("stats")))
     values = {name: np.array([r[name] for r in rows], float) for name in names}
     return cover(values, np.array([r.quality == 0 for r in rows], bool))
