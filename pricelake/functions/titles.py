@@ -84,8 +84,10 @@ _NOT_STORAGE = f"(?!{_STORAGE_WORD})"
 _FIGURE = r"(?<![\d.])(?<!\d\s?x\s?)"
 _NOT_GRAPHICS = rf"(?<!{WORD_START}(?:gpu|vram|graphics)[\s:]{{0,3}})"
 _IS_MEMORY = rf"\s*(?:ddr\d\w*\s*)?{WORD_START}(?:ram|memory){WORD_END}"
-# RAM in front of a figure marks it, unless it belongs to the figure before: '8GB RAM 256GB'.
-_OWN_RAM = rf"(?<!\dgb\s{{0,3}})(?<!\d\sgb\s{{0,3}})(?<!gb\s{{0,3}}ddr\d\w{{0,3}}\s{{0,3}}){WORD_START}ram"
+# RAM in front of a figure marks it, unless it belongs to the figure before, as in '8GB RAM 256GB'.  A figure of graphics
+# memory has no RAM.
+_OWN_RAM = (r"(?:(?<!gb\s{0,3})(?<!gb\s{0,3}ddr\d\w{0,3}\s{0,3})"
+            rf"|(?<={WORD_START}(?:gpu|vram|graphics)[\s:]{{0,3}}\d{{1,3}}\s{{0,3}}gb\s{{0,3}})){WORD_START}ram")
 
 
 def _numbers(text: Column, pattern: str) -> Column:

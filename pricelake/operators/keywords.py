@@ -84,6 +84,24 @@ def resolve_aliases(names: dict[str, str | None]) -> dict[str, str]:
     return resolved
 
 
+def brand_targets(names: DataFrame) -> DataFrame:
+    """(``form``, ``stands_for``): each name of ``names`` in lower case, and the name it stands for in the end."""
+    rows = collect_bounded(names.select("name", "alias_of").where("name is not null"), MAX_KEYWORDS, "the table of brand names")
+    found = {name.lower(): brand for name, brand in sorted(resolve_aliases(dict(map(tuple, rows))).items(), reverse=True)}
+    return names.sparkSession.createDataFrame(list(found.items()), "form string, stands_for string")
+
+
+def longest_known_label(titles: DataFrame, labels: DataFrame) -> DataFrame:
+    """(``title``, ``label``): the longest of ``labels`` in each title that has one, for any number of labels.
+
+    Both come as matching forms, ``words`` and ``label``.  Titles meet labels by the label's first word, at one row
+    per word of the title, however long labels are."""
+    known = labels.select("label", F.split("label", " ").alias("parts")).withColumn("first", F.col("parts")[0])
+    places = titles.select("title", "words", F.posexplode("words").alias("at", "first"))
+    found = places.join(known, "first").where(F.slice("words", F.col("at") + 1, F.size("parts")) == F.col("parts"))
+    return found.groupBy("title").agg(F.max_by("label", F.struct(F.length("label"), F.col("label"))).alias("label"))
+
+
 def dictionary_brand(vendor, title, names: DataFrame) -> Column:
     """The vendor unless generic, else the longest known name in the title, else the title's first token.
 

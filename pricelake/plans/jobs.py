@@ -16,7 +16,7 @@ from pricelake.functions.text import class_key, name_key, normalize_label, strip
 from pricelake.operators import imputation, temporal
 from pricelake.plans import analytics, silver
 from pricelake.plans.context import HOLIDAY_COUNTRY, ListingContext
-from pricelake.session import materialize, new_shared_path
+from pricelake.session import materialize, new_shared_path, stored_version
 from pricelake.sources import config, listings as listings_src
 from pricelake.streaming import messages
 from pricelake.streaming.log import MessageLog
@@ -902,16 +902,28 @@ def keyword_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dictionary_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brand per distinct (title, vendor): vendor unless generic, else the longest known brand in the title,
-    else the title's first token.  Known brands are those of ``brand_names`` and of the registry; an alias gives
-    the name it stands for."""
+    else the title's first token.
+
+    Known brands are the labels of the brand column and the registry's brand names.  If the folder has a table
+    ``brand_names``, a brand that it lists gives the name it stands for."""
+    from pricelake.functions.text import is_null_like
     from pricelake.operators import keywords
+    from pricelake.operators.taxonomy import first_token_brand
+    from pricelake.sources.tables import table_path
     ctx = ListingContext.of(spark, tables_dir)
-    names = ctx.table("brand_names").select("name", "alias_of")
-    others = ctx.table("taxonomy_rules").where("rule_set = 'brand_noise'").select(
-        F.initcap(F.trim("match")).alias("name"), F.lit(None).cast("string").alias("alias_of")).distinct()
-    known = names.unionByName(others.join(names.select(F.lower("name").alias("n")), F.lower("name") == F.col("n"), "left_anti"))
+    noise = ctx.table("taxonomy_rules").where("rule_set = 'brand_noise'").select(normalize_label("match").alias("label"))
+    labels = ctx.listings.select(normalize_label("product_brand").alias("label")).union(noise).where(
+        (F.col("label") != "") & ~F.col("label").isin(*keywords.GENERIC_VENDORS)).distinct()
     pairs = ctx.listings.select("title", F.col("product_brand").alias("vendor")).distinct()
-    return pairs.select("title", "vendor", keywords.dictionary_brand("vendor", "title", known).alias("brand"))
+    titles = pairs.select("title").distinct().select("title", F.split(normalize_label("title"), " ").alias("words"))
+    stated = ~is_null_like(F.col("vendor")) & ~normalize_label("vendor").isin(*keywords.GENERIC_VENDORS)
+    found = pairs.join(keywords.longest_known_label(titles, labels), "title", "left").select("title", "vendor", F.coalesce(
+        F.when(stated, F.trim("vendor")), F.initcap("label"), first_token_brand("title")).alias("brand"))
+    if stored_version(spark, table_path(tables_dir, "brand_names")) is None:
+        return found
+    targets = F.broadcast(keywords.brand_targets(ctx.table("brand_names")))
+    return found.join(targets, F.lower("brand") == F.col("form"), "left").select(
+        "title", "vendor", F.coalesce("stands_for", "brand").alias("brand"))
 
 
 def extract_listings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
