@@ -12,21 +12,34 @@ from pricelake.plans.context import ListingContext
 from pricelake.session import new_shared_path, stored_version
 
 
-def delivered_listings(rows: DataFrame) -> DataFrame:
+def latest_of_day(rows: DataFrame, ties: tuple = (), carry: tuple = ()) -> DataFrame:
     """One row per delivery day, seller and dedup value; ``merged`` counts the input rows it stands for.
 
-    ``rows`` have profile, local time, dedup value and prices.  The latest observation wins, then the
-    smallest title and the lowest prices, nulls last; the choice is one partial aggregation."""
+    ``rows`` have profile, local time, dedup value and prices.  The latest observation wins, then the smallest
+    title, the lowest prices and the smallest ``ties``, nulls last; the choice is one partial aggregation.
+    Columns in ``ties`` and ``carry`` come along."""
     day = F.regexp_extract("source_file", r"_(\d{8})_", 1)
     ranked = [-temporal.local_micros(F.col("local_time"))]
-    for c in ("title", "cur_price", "old_price"):
+    for c in ("title", "cur_price", "old_price", *ties):
         ranked += [F.col(c).isNull(), F.col(c)]
     order = [c.alias(f"o{i}") for i, c in enumerate(ranked)]
+    kept = ["local_time", "title", "cur_price", "old_price", *ties, *carry]
     picked = (rows.withColumns({"title": strip_ws("title"), "delivery_date": F.when(day != "", F.try_to_date(day, "yyyyMMdd"))})
               .where(F.col("dedup_value").isNotNull()).groupBy("delivery_date", "seller_slug", "dedup_value")
-              .agg(F.min(F.struct(*order, "local_time", "title", "cur_price", "old_price")).alias("w"), F.count("*").alias("merged")))
-    return picked.select("delivery_date", "seller_slug", "dedup_value", "w.title", "w.local_time",
-                         F.col("w.cur_price").alias("product_current_price"), F.col("w.old_price").alias("product_old_price"), "merged")
+              .agg(F.min(F.struct(*order, *kept)).alias("w"), F.count("*").alias("merged")))
+    return picked.select("delivery_date", "seller_slug", "dedup_value", "merged", *(f"w.{c}" for c in kept))
+
+
+def delivered_listings(rows: DataFrame) -> DataFrame:
+    """The staging rows of each delivery day: title, time and prices of the latest observation."""
+    return latest_of_day(rows).select(
+        "delivery_date", "seller_slug", "dedup_value", "title", "local_time", F.col("cur_price").alias("product_current_price"),
+        F.col("old_price").alias("product_old_price"), "merged")
+
+
+def newest_load(spark: SparkSession, table: str) -> int:
+    """Number of the last load of the table, 0 before the first."""
+    return spark.read.parquet(table).agg(F.max("load")).first()[0] if stored_version(spark, table) else 0
 
 
 def load_days(delivered: DataFrame, table: str) -> None:
@@ -34,20 +47,27 @@ def load_days(delivered: DataFrame, table: str) -> None:
 
     Each load is a new folder, partitioned by day.  ``read_days`` takes a day from its newest load,
     so loading a day again replaces that day only, and nothing stored is touched."""
-    spark = delivered.sparkSession
-    loads = 0
-    if stored_version(spark, table):
-        loads = spark.read.parquet(table).agg(F.max("load")).first()[0]
-    delivered.write.partitionBy("delivery_date").parquet(f"{table}/load={loads + 1}")
+    load = newest_load(delivered.sparkSession, table) + 1
+    delivered.write.partitionBy("delivery_date").parquet(f"{table}/load={load}")
+
+
+def read_loads(spark: SparkSession, table: str, part: str, kind: str) -> DataFrame:
+    """All loads of a table.  The partition column gets its type here: folder names alone don't tell it."""
+    rows = spark.read.parquet(table)
+    return rows.select(F.col(part).cast(kind), *(c for c in rows.columns if c != part))
+
+
+def read_newest(spark: SparkSession, table: str, part: str, kind: str) -> DataFrame:
+    """A table written in loads, with every value of the partition column ``part`` as last loaded."""
+    rows = read_loads(spark, table, part, kind)
+    newest = rows.groupBy(part).agg(F.max("load").alias("newest"))
+    same = rows[part].eqNullSafe(newest[part]) & (rows["load"] == newest["newest"])
+    return rows.join(newest, same, "left_semi").drop("load")
 
 
 def read_days(spark: SparkSession, table: str) -> DataFrame:
     """The staging table: every delivery day as last loaded."""
-    rows = spark.read.parquet(table)
-    newest = rows.groupBy("delivery_date").agg(F.max("load").alias("newest"))
-    same = rows["delivery_date"].eqNullSafe(newest["delivery_date"]) & (rows["load"] == newest["newest"])
-    return rows.join(newest, same, "left_semi").select(
-        F.col("delivery_date").cast("date"), *(c for c in rows.columns if c not in ("delivery_date", "load")))
+    return read_newest(spark, table, "delivery_date", "date")
 
 
 def daily_staging_load(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:

@@ -129,8 +129,8 @@ def dedup_survivors(enriched: DataFrame, payload: list[str] | None = None) -> Da
 
 
 def staging_table(survivors: DataFrame, cache_lookup: DataFrame | None, holidays: DataFrame | None,
-                  holiday_country: str | None = None) -> DataFrame:
-    """The 71-column staging table from de-duplicated, enriched rows.
+                  holiday_country: str | None = None, carry: tuple = ()) -> DataFrame:
+    """The 71-column staging table from de-duplicated, enriched rows, followed by their columns in ``carry``.
 
     Missing category, subcategory and brand are filled from cached
     predictions, then from fallback words; calendar and clock columns are
@@ -163,7 +163,7 @@ def staging_table(survivors: DataFrame, cache_lookup: DataFrame | None, holidays
         "local_time",
     ]
     date_time = list(DATE_COLUMNS) + list(TIME_COLUMNS)
-    return staged.selectExpr(*product, *date_time)
+    return staged.selectExpr(*product, *date_time, *carry)
 
 
 # The staging table as published: 24 product, 29 date and 18 time columns.
