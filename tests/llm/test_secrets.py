@@ -62,3 +62,44 @@ def test_columns(spark):
     rows = secrets.find_secrets(docs).select("doc_id", spans.as_text(F.col("spans")).alias("s")).orderBy("doc_id").collect()
     assert [r.s for r in rows] == ["assign:2:16", ""]
     assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_everyday_words_of_the_corpus_are_no_secrets(spark):
+    plain = ["The secret is patience", "auth is mandatory here", "Your login is successful"]
+    prose = ["patience pays", "a mandatory, successful test of patience"] * 2 + ["successful and mandatory"]
+    planted = ["the secret is qzkvhwxjrm", "the login is qzkvhwxjrm"]  # two documents share it, both as a value
+    texts = plain + prose + planted
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = secrets.find_secrets(docs).collect()
+    assert {texts[r.doc_id]: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in rows if r.spans} == {
+        text: ["qzkvhwxjrm"] for text in planted}
+    known = secrets.dictionary(docs, most=1)
+    assert known["patience"] == 0 and "successful" not in known and "qzkvhwxjrm" not in known
+
+
+def test_guess_cost_equals_cheapest_of_all_segmentations():
+    known = {"dragon": 1.0, "rag": 0.5, "on1": 0.2}
+
+    def piece(text):
+        """Cost of a text as one piece, stated by its form."""
+        costs = [secrets.character_cost(text)] if len(text) == 1 else []
+        if text.lower() in known:
+            costs.append(known[text.lower()] + 0.3 * (text != text.lower()))
+        if len(text) >= 3 and all(pair in secrets.NEIGHBOURS for pair in zip(text.lower(), text.lower()[1:])):
+            costs.append(secrets.log10(50 * len(text)))
+        for size in (1, 2, 3, 4):
+            if len(text) >= max(3, 2 * size) and all(a == b for a, b in zip(text, text[size:])):
+                costs.append(sum(map(secrets.character_cost, text[:size])) + secrets.log10(len(text)))
+        if (date := secrets.DATE.match(text)) and date.end() == len(text):
+            costs.append(secrets.log10(36600))
+        return min(costs, default=float("inf"))
+
+    def cheapest(text):
+        return min((piece(text[:k]) + cheapest(text[k:]) for k in range(1, len(text) + 1)), default=0.0)
+
+    rng = random.Random(9)
+    for _ in range(300):
+        value = "".join(rng.choices(["dragon", "Rag", "on1", "a", "b", "12", "qwe", "abab", "x", "2019"], k=rng.randint(1, 5)))[:11]
+        assert secrets.guess_cost(value, known) >= cheapest(value) - 1e-9
+        if len(set(value)) > 1 and not re.search("qwe|12|ab|(.)\\1|19|20", value.lower()):
+            assert abs(secrets.guess_cost(value, known) - cheapest(value)) < 1e-9
