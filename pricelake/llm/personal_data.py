@@ -7,10 +7,11 @@ chain potential, and distant tokens with the same digits or letters share a skip
 Loopy message passing then makes the labels of a document agree.  Tokens that it is sure of and
 no pattern covers become spans of kind ``address`` or ``number``.
 
-The field is fitted by pseudo-likelihood on at most ``sample_docs`` documents (those with the
-lowest hashed ids), with the patterns' matches as labels.
+The field is fitted by pseudo-likelihood on at most ``sample_docs`` documents, with the patterns'
+matches as labels: half of them from all documents, half from those with a match, each time those
+with the lowest hashed ids.
 
-Defined results: null and empty texts have no spans; where the sample has no match of any
+Defined results: null and empty texts have no spans; where no document with an id has a match of any
 pattern there is no field, and the fixed patterns alone decide.
 """
 
@@ -176,9 +177,20 @@ def labelled_graph(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return *graph.arrays(), np.array(labels, np.int64)
 
 
+def with_matches(docs: DataFrame) -> DataFrame:
+    """Ids of the documents in which a pattern matches."""
+    def run(batches: Iterator[tb.pa.RecordBatch]) -> Iterator[tb.pa.RecordBatch]:
+        for batch in tb.blocks(batches):
+            yield batch.filter(tb.pa.array([bool(pattern_spans(x)) for x in batch["text"].to_pylist()], tb.pa.bool_())).select(["doc_id"])
+
+    return docs.select("doc_id", "text").where("text rlike '[0-9@]'").mapInArrow(run, docs.select("doc_id").schema)
+
+
 def learn_field(docs: DataFrame, sample_docs: int = 5_000) -> Field | None:
     """Fit the field on the bounded sample; only stretches around candidate tokens reach the driver."""
-    ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+    docs = docs.where("doc_id is not null")
+    halves = [part.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs // 2) for part in (docs, with_matches(docs))]
+    ids = halves[0].union(halves[1])
     keep = F.regexp_replace("text", r"(?<!\S)[^\s0-9@]++(?!\S)", "_")  # words that can't be candidates
     rows = docs.join(F.broadcast(ids), "doc_id", "left_semi").where("text rlike '[0-9@]'").select("doc_id", keep.alias("text"))
     features, edges, labels = labelled_graph([r.text for r in sorted(rows.collect(), key=lambda r: r.doc_id)])

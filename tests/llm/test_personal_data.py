@@ -71,3 +71,11 @@ def test_masking_keeps_rows_and_columns(spark):
     assert out.columns == docs.columns
     assert {r.doc_id: r.text for r in out.collect()} == {1: "mail <EMAIL> or <IP>!", 2: None, 3: "", 4: "nothing here"}
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_rare_matches_reach_the_sample(spark):
+    rows = [(i, f"order {i} of item {i + 7}") for i in range(300)] + [(300, "mail a@b.org"), (None, "mail c@d.org"), (301, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in personal_data.with_matches(docs.where("doc_id is not null")).collect()] == [300]
+    assert personal_data.learn_field(docs, sample_docs=4) is not None
+    assert personal_data.learn_field(docs.where("doc_id < 300"), sample_docs=4) is None
