@@ -47,19 +47,20 @@ def take_in(staged: DataFrame, folder: str) -> None:
 
 def refresh_observations(spark: SparkSession, folder: str) -> None:
     """Rewrite the observations of all scrape dates that staging loads since the last refresh touch."""
-    staging, seen = f"{folder}/staging", f"{folder}/observations"
-    loads = over_time.read_loads(spark, staging, "delivery_date", "date")
+    seen = f"{folder}/observations"
+    loads = over_time.read_loads(spark, f"{folder}/staging", "delivery_date", "date")
     days = loads.where(F.col("load") > over_time.newest_load(spark, seen)).select(F.col("delivery_date").alias("changed_day")).distinct()
     # Earlier versions of a day count too: what only they held must go.
     dates = loads.join(days, F.col("delivery_date").eqNullSafe(F.col("changed_day")), "left_semi").select("date_id").distinct()
-    fresh = observations(over_time.read_days(spark, staging).join(dates, "date_id", "left_semi"))
+    fresh = observations(over_time.newest_rows(loads, "delivery_date").join(dates, "date_id", "left_semi"))
     # A row with nothing but the date replaces earlier loads even where no observation is left.
     (fresh.unionByName(dates, allowMissingColumns=True).hint("rebalance", "date_id")
-     .write.partitionBy("date_id").parquet(f"{seen}/load={over_time.newest_load(spark, staging)}"))
+     .write.partitionBy("date_id").parquet(f"{seen}/load={loads.agg(F.max('load')).first()[0]}"))
 
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
-    return over_time.read_newest(spark, f"{folder}/observations", "date_id", "long").where("product_url is not null")
+    return over_time.newest_rows(
+        over_time.read_loads(spark, f"{folder}/observations", "date_id", "long"), "date_id").where("product_url is not null")
 
 
 def read_marts(spark: SparkSession, folder: str, holidays: DataFrame | None = None, marketplace: tuple = ()) -> marts.Marts:

@@ -57,17 +57,16 @@ def read_loads(spark: SparkSession, table: str, part: str, kind: str) -> DataFra
     return rows.select(F.col(part).cast(kind), *(c for c in rows.columns if c != part))
 
 
-def read_newest(spark: SparkSession, table: str, part: str, kind: str) -> DataFrame:
+def newest_rows(loads: DataFrame, part: str) -> DataFrame:
     """A table written in loads, with every value of the partition column ``part`` as last loaded."""
-    rows = read_loads(spark, table, part, kind)
-    newest = rows.groupBy(part).agg(F.max("load").alias("newest"))
-    same = rows[part].eqNullSafe(newest[part]) & (rows["load"] == newest["newest"])
-    return rows.join(newest, same, "left_semi").drop("load")
+    newest = loads.groupBy(part).agg(F.max("load").alias("newest"))
+    same = loads[part].eqNullSafe(newest[part]) & (loads["load"] == newest["newest"])
+    return loads.join(newest, same, "left_semi").drop("load")
 
 
 def read_days(spark: SparkSession, table: str) -> DataFrame:
     """The staging table: every delivery day as last loaded."""
-    return read_newest(spark, table, "delivery_date", "date")
+    return newest_rows(read_loads(spark, table, "delivery_date", "date"), "delivery_date")
 
 
 def daily_staging_load(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
