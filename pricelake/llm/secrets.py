@@ -165,7 +165,9 @@ def dictionary(docs: DataFrame, most: int = 50_000) -> dict[str, float]:
             yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
     counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    ranked = counted.where("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()
+    # In one partition, a task picks the words; otherwise each partition would send the driver as many as are wanted.
+    top = counted.where("n > 1").orderBy(F.desc("n"), "word").limit(most).repartition(1).collect()
+    ranked = sorted(top, key=lambda row: (-row.n, row.word))
     return {row.word: log10(rank) for rank, row in enumerate(ranked, 1)} | PASSWORD_WORDS
 
 
