@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from pricelake.functions import text, titles
@@ -68,3 +70,13 @@ def test_quantity_text(spark):
     assert one(spark, titles.quantity_text, "Cola 6 x 330ml") == "1980 ml"
     assert one(spark, titles.quantity_text, "Chair set of 4") == "4 pcs"
     assert one(spark, titles.quantity_text, "Chair") is None
+
+
+def test_colour_of_very_long_titles(spark):
+    assert one(spark, titles.colour, "White shoe, black laces - Red") == "Red"
+    assert one(spark, titles.colour, "White shoe, black laces - size 4") == "Black"
+    assert one(spark, titles.colour, "Redder قميص أزرق") == "Blue"
+    assert one(spark, titles.colour, "goldfish") is None
+    start = time.monotonic()
+    assert one(spark, titles.colour, "long name " * 5_000 + "gray") == "Grey"
+    assert time.monotonic() - start < 10
