@@ -9,7 +9,7 @@ from pricelake.functions.text import strip_ws
 from pricelake.operators import history, pricing, temporal
 from pricelake.plans import silver
 from pricelake.plans.context import ListingContext
-from pricelake.session import new_shared_path, stored_version
+from pricelake.session import materialize, new_shared_path, stored_version
 
 
 def latest_of_day(rows: DataFrame, ties: tuple = (), carry: tuple = ()) -> DataFrame:
@@ -110,12 +110,15 @@ def real_discounts(spark: SparkSession, tables: str, days: int = 30) -> DataFram
     Rows without an address, a price or a readable scrape time are left out.  Rows of the same moment are one
     observation: the lowest price, with the highest old price beside it."""
     ctx = ListingContext.of(spark, tables)
-    rows = pricing.add_price_features(silver.keyed_rows(ctx.listings, ctx.profiles, ctx.as_of, known_time="timed"))
+    rows = pricing.add_price_features(silver.keyed_rows(ctx.portions, ctx.profiles, ctx.as_of, known_time="timed"))
     rows = rows.withColumns({"product_url": strip_ws("product_url"), "title": strip_ws("title")})
-    best = F.min(F.struct("cur_price", F.col("old_price").isNull(), -F.col("old_price"), "old_price"))
-    seen = (rows.where("timed and product_url != '' and cur_price > 0")
-            .groupBy("seller_slug", "product_url", "title", "local_time").agg(best.alias("best"))
+    # As part of the aggregate, not as a filter before it, the condition reads each time and price once.
+    best = F.min(F.when(F.expr("timed and cur_price > 0"),
+                        F.struct("cur_price", F.col("old_price").isNull(), -F.col("old_price"), "old_price")))
+    seen = (rows.where("product_url != ''")
+            .groupBy("seller_slug", "product_url", "title", "local_time").agg(best.alias("best")).where("best is not null")
             .select("seller_slug", "product_url", "title", "local_time", F.col("best.cur_price").alias("price"), "best.old_price"))
+    seen = materialize(seen, "observations")
     current, old, low = F.col("price"), F.col("old_price"), F.col("lowest_before")
     return history.lowest_before(seen, days).where(old > current).select(
         "seller_slug", "product_url", "title", "local_time", current.alias("product_current_price"), old.alias("product_old_price"),
