@@ -97,7 +97,7 @@ def longest_known_label(titles: DataFrame, labels: DataFrame) -> DataFrame:
     Both come as matching forms, ``words`` and ``label``.  Titles meet labels by the label's first word, at one row
     per word of the title, however long labels are."""
     known = labels.select("label", F.split("label", " ").alias("parts")).withColumn("first", F.col("parts")[0])
-    places = titles.select("title", "words", F.posexplode("words").alias("at", "first"))
+    places = titles.select("title", "words", F.posexplode_outer("words").alias("at", "first"))
     found = places.join(known, "first").where(F.slice("words", F.col("at") + 1, F.size("parts")) == F.col("parts"))
     return found.groupBy("title").agg(F.max_by("label", F.struct(F.length("label"), F.col("label"))).alias("label"))
 
