@@ -44,3 +44,13 @@ def test_cleaning_takes_small_portions(spark, sf001, monkeypatch):
     ctx = context.ListingContext(spark, sf001)
     assert ctx.portions.rdd.getNumPartitions() > 15
     assert ctx.portions.count() == ctx.listings.count()
+
+
+def test_shuffled_steps_keep_small_portions(spark, sf001, monkeypatch):
+    names = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, during = [spark.conf.get(n) for n in names], []
+    monkeypatch.setattr(context, "PORTION_BYTES", 20_000)
+    monkeypatch.setattr(context, "materialize", lambda df, label: during.extend(int(spark.conf.get(n)) for n in names) or df)
+    assert context.ListingContext(spark, sf001).staging.columns
+    assert during[0] > 15 and during[1] == 20_000
+    assert [spark.conf.get(n) for n in names] == before
