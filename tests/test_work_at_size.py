@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from pricelake.operators import imputation
-from pricelake.plans import context, jobs, over_time
+from pricelake.plans import context, jobs, over_time, silver
+from pricelake.sources import listings
 
 
 def stored_steps(df) -> set:
@@ -54,3 +55,14 @@ def test_shuffled_steps_keep_small_portions(spark, sf001, monkeypatch):
     assert context.ListingContext(spark, sf001).staging.columns
     assert during[0] > 15 and during[1] == 20_000
     assert [spark.conf.get(n) for n in names] == before
+
+
+def test_deduplication_carries_only_the_listing(spark, sf001):
+    ctx = context.ListingContext(spark, sf001)
+    rows = listings.conform_contract(ctx.listings)
+    kept, keyed = silver.keyed_survivors(rows, ctx.profiles), silver.dedup_survivors(silver.keyed_rows(rows, ctx.profiles))
+    assert set(kept.columns) == set(keyed.columns)
+    assert kept.select(keyed.columns).exceptAll(keyed).isEmpty() and keyed.exceptAll(kept.select(keyed.columns)).isEmpty()
+    plan = kept._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    sorted_rows = next(line for line in plan if "Aggregate [seller_slug" in line)
+    assert "product_url" in sorted_rows and "date_id" not in sorted_rows and "price_strategy" not in sorted_rows
