@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame
 from pricelake.llm import text_blocks as tb
 
 KeysOf = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-COLUMNS = ["bucket", "settled", "keys", "docs", "places", "texts", "shared"]
-SCHEMA = ("bucket int, settled boolean, keys array<bigint>, docs array<bigint>, places array<int>, texts array<bigint>, "
-          "shared array<boolean>")
+COLUMNS = ["bucket", "settled", "keys", "docs", "places", "shared"]
+SCHEMA = "bucket int, settled boolean, keys array<bigint>, docs array<bigint>, places array<int>, shared array<boolean>"
 ARROW = pa.schema([("bucket", pa.int32()), ("settled", pa.bool_()), ("keys", pa.list_(pa.int64())),
-                   ("docs", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("texts", pa.list_(pa.int64())),
-                   ("shared", pa.list_(pa.bool_()))])
+                   ("docs", pa.list_(pa.int64())), ("places", pa.list_(pa.int32())), ("shared", pa.list_(pa.bool_()))])
 
 
 def flat(column: pa.ChunkedArray) -> np.ndarray:
@@ -52,21 +50,18 @@ def groups(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
 
 
-def marked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, texts: np.ndarray, shared: np.ndarray,
+def marked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, shared: np.ndarray,
            later_only: bool) -> tuple[np.ndarray, np.ndarray]:
     """Indices of the repeated parts, and of the first place of every key.
 
-    With ``later_only`` all places but the first are repeated; entries with the same document and
-    place are one place.  Otherwise all places of a key
-    are, unless they are the same place of equal texts and none is known as ``shared`` with others."""
+    Entries with the same document and place are one place.  With ``later_only`` all places but the first are
+    repeated.  Otherwise all places of a key are, if it has several or one is known as ``shared`` with others."""
     order, begin = groups(keys, docs, places)
     sizes = np.diff(np.append(begin, len(keys)))
-    if later_only:
-        head = np.repeat(order[begin], sizes)
-        repeated = (docs[order] != docs[head]) | (places[order] != places[head])
-    else:
-        same = (texts[order] == np.repeat(texts[order[begin]], sizes)) & (places[order] == np.repeat(places[order[begin]], sizes))
-        repeated = np.repeat(np.add.reduceat(~same | shared[order], begin) > 0 if len(begin) else same[:0], sizes)
+    head = np.repeat(order[begin], sizes)
+    repeated = (docs[order] != docs[head]) | (places[order] != places[head])
+    if not later_only and len(begin):
+        repeated = np.repeat(np.logical_or.reduceat(repeated | shared[order], begin), sizes)
     return order[repeated], order[begin]
 
 
@@ -84,10 +79,9 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
             keys, first = keys_of(data, offsets)
             text = np.repeat(np.arange(batch.num_rows), np.diff(first))
             places = (np.arange(len(keys)) - first[text]).astype(np.int32)
-            whole = tb.range_hashes(tb.prefix_hashes(tb.BYTE_VALUES[data]), offsets[:-1], offsets[1:]).view(np.int64)
             shared = np.zeros(len(keys), bool)
-            columns = [c[keys != 0] for c in (keys, batch["doc_id"].to_numpy()[text], places, whole[text], shared)]
-            keys, shared = columns[0], columns[4]
+            columns = [c[keys != 0] for c in (keys, batch["doc_id"].to_numpy()[text], places, shared)]
+            keys, shared = columns[0], columns[3]
             repeated, heads = marked(*columns, later_only)
             shared[repeated] = True
             for settled, chosen in ((True, repeated), (False, heads)):
@@ -102,8 +96,8 @@ def repeated_parts(docs: DataFrame, keys_of: KeysOf, later_only: bool) -> DataFr
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=ARROW) for b in batches], ARROW)
         known, rows = rows.filter(rows["settled"]), rows.filter(pc.invert(rows["settled"]))
-        keys, doc, place, text, shared = (flat(rows[c]) for c in COLUMNS[2:])
-        repeated, _ = marked(keys, doc, place, text, shared, later_only)
+        keys, doc, place, shared = (flat(rows[c]) for c in COLUMNS[2:])
+        repeated, _ = marked(keys, doc, place, shared, later_only)
         doc = np.concatenate([doc[repeated], flat(known["docs"])])
         place = np.concatenate([place[repeated], flat(known["places"])])
         bucket = slice_of(tb.mix(doc.view(np.uint64)), buckets)

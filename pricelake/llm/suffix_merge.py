@@ -17,7 +17,7 @@ suffixes that start at anchors, each with the bytes in front of it that its stri
 4. Strings are equal if the suffixes around their anchors share enough bytes, by those prefixes,
    and the bytes before the anchors agree.  All but the first are removed.
 
-Copies of a whole text are settled by their digest before step 2.
+Copies of a whole text are settled by their digest before step 1.
 
 Defined results: rows without an id keep their text and match nothing; null and empty texts have no bytes; texts shorter than ``LENGTH`` keep all theirs;
 rows with equal ``doc_id`` and text count as one, and each of them gets its result.
@@ -242,16 +242,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     digests = materialize(docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").cast("long").alias("n_bytes")), "digests")
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = digests.where(F.col("n_bytes") >= LENGTH).join(firsts, "digest").where("doc_id != first_id").select(
-        "doc_id", F.lit(True).alias("copy")).distinct()
-    marks = repeated_parts(docs, anchor_keys, later_only=False).select("doc_id", "places", F.lit(False).alias("copy")).unionByName(
-        copies, allowMissingColumns=True).groupBy("doc_id").agg(F.max("places").alias("places"), F.max("copy").alias("copy"))
-    texts = materialize(docs.join(marks, "doc_id").where("not copy").select("doc_id", "text", "places")
-                        .dropDuplicates(["doc_id"]), "repeats")
-    spans = (texts.mapInArrow(lambda batches: send_runs(batches, slices), RUN_SCHEMA).repartition("slice")
+    copies = materialize(digests.where(F.col("n_bytes") >= LENGTH).join(firsts, "digest").where("doc_id != first_id").select(
+        "doc_id", F.lit(True).alias("copy")).distinct(), "copies")
+    # All three joins below deal the same columns of the same rows by doc_id, so Spark shuffles the texts once.
+    docs = docs.where("doc_id is not null")
+    places = repeated_parts(docs.join(copies, "doc_id", "left_anti"), anchor_keys, later_only=False)
+    spans = (docs.join(places, "doc_id").dropDuplicates(["doc_id"])
+             .mapInArrow(lambda batches: send_runs(batches, slices), RUN_SCHEMA).repartition("slice")
              .mapInArrow(merge_slices, SPAN_SCHEMA).groupBy("doc_id")
              .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")))
-    return (digests.join(copies, "doc_id", "left").join(texts.drop("places").join(spans, "doc_id"), "doc_id", "left"))
+    return digests.join(copies, "doc_id", "left").join(docs.join(spans, "doc_id").dropDuplicates(["doc_id"]), "doc_id", "left")
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import re
 
 from pricelake.llm import suffix_merge as sm
+from pricelake.session import settings
 
 
 def expected(texts, length=sm.LENGTH):
@@ -79,3 +81,11 @@ def test_rows_without_an_id_keep_their_text(spark):
     docs = spark.createDataFrame([(None, text), (1, text), (None, None), (2, "x" + text)], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in sm.remove_repeats(docs).collect())
     assert found == [(0, 0, 0), (0, 400, 0), (1, 400, 0), (2, 401, 400)]
+
+
+def test_texts_are_shuffled_once(spark):
+    text = "".join(random.Random(8).choices("abcdefgh ", k=400))
+    docs = spark.createDataFrame([(1, text), (2, "x" + text), (3, text)], "doc_id long, text string")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = sm.find_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L?, text#\d+\]", plan)) == 2
